@@ -174,7 +174,7 @@ def build_local_facts(merged: DataFrame, departments: DataFrame, towns: DataFram
     facts = resolve_town_ids(dated, departments, towns).select(
         "date", F.col("local_count").alias("number"), "town_id")
     stored = local_daily.where(F.col("date").between(span.getField("lo"), span.getField("hi")))
-    return missing_keys(facts, stored, ["date", "town_id"])
+    return missing_keys(facts, stored, ["date", "town_id"]).select("date", "number", "town_id")
 
 
 def build_national_facts(merged: DataFrame, national_daily: DataFrame, country: DataFrame,
