@@ -182,13 +182,16 @@ def boxplot_stats(df: DataFrame, measures: Sequence[str], k: float = 1.5) -> Dat
     Whiskers are the furthest observed values inside the fences; outliers are
     counted beyond them.  Measures with no values give no row.
     """
-    quart = _quartile_agg(df, measures, False, 0).select(
-        F.struct(*[F.col(f"_q{i}") for i in range(len(measures))]).alias("q")
-    ).scalar()
+    quart_row = _quartile_agg(df, measures, False, 0)
+    quart_scalar = quart_row.select(
+        F.struct(*[F.col(f"_q{i}") for i in range(len(measures))]).alias("q")).scalar()
+    # Quartiles bound once as a struct column: one scalar subquery in the plan.
+    with_q = df.select(*[_d(c).alias(f"_x{i}") for i, c in enumerate(measures)],
+                       quart_scalar.alias("_quart"))
     aggs = []
     for i, c in enumerate(measures):
-        x = _d(c)
-        q = quart.getField(f"_q{i}")
+        x = F.col(f"_x{i}")
+        q = F.col(f"_quart._q{i}")
         q1, q3 = q[0], q[2]
         lo, hi = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
         aggs += [
@@ -197,10 +200,11 @@ def boxplot_stats(df: DataFrame, measures: Sequence[str], k: float = 1.5) -> Dat
             F.max(F.when(x <= hi, x)).alias(f"_uw{i}"),
             F.count_if((x < lo) | (x > hi)).alias(f"_o{i}"),
         ]
-    row = df.agg(*aggs)
+    aggs.append(F.first("_quart").alias("_quart"))
+    row = with_q.agg(*aggs)
     structs = []
     for i, c in enumerate(measures):
-        q = quart.getField(f"_q{i}")
+        q = F.col(f"_quart._q{i}")
         structs.append(F.struct(
             F.lit(c).alias("column_name"), q[0].alias("q1"), q[1].alias("median"),
             q[2].alias("q3"), F.col(f"_lw{i}").alias("lower_whisker"),
@@ -229,7 +233,9 @@ def iqr_filter(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
         (F.col("q")[0] - k * (F.col("q")[1] - F.col("q")[0])).alias("lo"),
         (F.col("q")[1] + k * (F.col("q")[1] - F.col("q")[0])).alias("hi"),
     )).scalar()
-    return df.where(_d(column).between(fences.getField("lo"), fences.getField("hi")))
+    cols = df.columns
+    bound = df.select("*", fences.alias("_fences"))
+    return bound.where(_d(column).between(F.col("_fences.lo"), F.col("_fences.hi"))).select(*cols)
 
 
 # ---------------------------------------------------------------- histograms
@@ -247,55 +253,79 @@ def _bounds_row(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     return raw.select(*cols)
 
 
-def bin_index(x: Column, lo: Column, hi: Column, bins: int) -> Column:
-    """Bin 1..bins of ``x`` on equal-width edges ``lo + i * w``: bins are
-    left-closed, the last also includes ``hi``, and a value on an inner edge goes
-    to the upper bin even where ``(x - lo) / w`` rounds below it."""
-    w = (hi - lo) / bins
-    guess = F.least(F.greatest(F.floor((x - lo) / w).cast("int") + 1, F.lit(1)), F.lit(bins))
-    return (F.when(x.isNull(), F.lit(None).cast("int"))
-            .when(x < lo + (guess - 1) * w, guess - 1)
+def bin_guess(x: Column, lo: Column, w: Column, bins: int) -> Column:
+    """``floor((x - lo) / w) + 1`` clipped to 1..bins; may be one off at an edge."""
+    return F.least(F.greatest(F.floor((x - lo) / w).cast("int") + 1, F.lit(1)), F.lit(bins))
+
+
+def bin_fix(x: Column, guess: Column, lo: Column, w: Column, bins: int) -> Column:
+    """Moves a guess to the bin whose edges ``lo + i * w`` hold ``x``: bins are
+    left-closed, the last also holds the maximum, and a value on an inner edge
+    goes to the upper bin even where ``(x - lo) / w`` rounded below it."""
+    return (F.when(x < lo + (guess - 1) * w, guess - 1)
             .when((guess < bins) & (x >= lo + guess * w), guess + 1)
             .otherwise(guess))
 
 
-def _binned(df: DataFrame, measures: Sequence[str], bins: int):
+def bin_index(x: Column, lo: Column, hi: Column, bins: int) -> Column:
+    """Bin 1..bins of ``x`` on equal-width edges from ``lo`` to ``hi``."""
+    w = (hi - lo) / bins
+    return bin_fix(x, bin_guess(x, lo, w, bins), lo, w, bins)
+
+
+def _binned(df: DataFrame, measures: Sequence[str], bins: int) -> DataFrame:
+    """Bin columns ``_b{i}`` plus the bounds struct ``_b`` (fields ``_lo{i}``,
+    ``_hi{i}``).  The bounds are one scalar subquery bound once per row, so the
+    plan evaluates it once however often an edge is used; the first guess of
+    each bin is its own column, so the edge check reuses it."""
     bounds_row = _bounds_row(df, measures)
-    b = bounds_row.select(F.struct(*bounds_row.columns)).scalar()
-    binned = df.select(*[
-        bin_index(_d(c), b.getField(f"_lo{i}"), b.getField(f"_hi{i}"), bins).alias(f"_b{i}")
-        for i, c in enumerate(measures)
+    n = len(measures)
+    with_bounds = df.select(*[_d(c).alias(f"_x{i}") for i, c in enumerate(measures)],
+                            bounds_row.select(F.struct(*bounds_row.columns)).scalar().alias("_b"))
+    widths = with_bounds.select(
+        "_b", *[F.col(f"_x{i}") for i in range(n)],
+        *[((F.col(f"_b._hi{i}") - F.col(f"_b._lo{i}")) / bins).alias(f"_w{i}") for i in range(n)])
+    guesses = widths.select(
+        "_b", *[F.col(f"_x{i}") for i in range(n)], *[F.col(f"_w{i}") for i in range(n)],
+        *[bin_guess(F.col(f"_x{i}"), F.col(f"_b._lo{i}"), F.col(f"_w{i}"), bins).alias(f"_g{i}")
+          for i in range(n)])
+    return guesses.select("_b", *[
+        bin_fix(F.col(f"_x{i}"), F.col(f"_g{i}"), F.col(f"_b._lo{i}"), F.col(f"_w{i}"),
+                bins).alias(f"_b{i}")
+        for i in range(n)
     ])
-    return bounds_row, binned
 
 
 def histogram(df: DataFrame, measures: Sequence[str], bins: int = 10) -> DataFrame:
     """``(column_name, bin, bin_lo, bin_hi, n)``: ``bins`` equal-width bins from
     each measure's min to max, all listed even when empty; nulls dropped; no rows
-    for a measure without values."""
-    bounds_row, binned = _binned(df, measures, bins)
-    counts = (
-        binned.unpivot([], [f"_b{i}" for i in range(len(measures))], "_m", "bin")
-        .where(F.col("bin").isNotNull())
-        .groupBy("_m", "bin").agg(F.count(F.lit(1)).alias("n"))
-    )
-    # At most len(measures) * bins rows on either side.
-    edges = _inline(bounds_row, [
-        F.struct(F.lit(c).alias("column_name"), F.lit(f"_b{i}").alias("_m"),
-                 F.col(f"_lo{i}").alias("_lo"), F.col(f"_hi{i}").alias("_hi"))
+    for a measure without values.
+
+    Two passes over the input: the bounds (one global aggregate) and the bin
+    counts (partial aggregation, at most measures x bins groups per task).
+    Empty bins are filled from the measures that have counts, on the same edges.
+    """
+    binned = _binned(df, measures, bins)
+    long = binned.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.lit(c).alias("column_name"),
+                 F.col(f"_b{i}").alias("bin"), F.col(f"_b._lo{i}").alias("_lo"),
+                 F.col(f"_b._hi{i}").alias("_hi"))
         for i, c in enumerate(measures)
-    ]).where(F.col("_lo").isNotNull())
+    ])))
+    counts = (long.where(F.col("bin").isNotNull())
+              .groupBy("_i", "column_name", "bin")
+              .agg(F.count(F.lit(1)).alias("n"), F.first("_lo").alias("_lo"),
+                   F.first("_hi").alias("_hi")))
+    # At most measures x bins rows on either side of this join.
+    present = counts.groupBy("_i", "column_name").agg(
+        F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"))
+    grid = present.select("_i", "column_name", "_lo", "_hi",
+                          F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     w = (F.col("_hi") - F.col("_lo")) / bins
-    grid = edges.select(
-        "column_name", "_m", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"),
-        "_lo", "_hi",
-    ).select(
-        "column_name", "_m", "bin",
+    return grid.join(counts.select("_i", "bin", "n"), ["_i", "bin"], "left").select(
+        "column_name", F.col("bin").cast("int").alias("bin"),
         (F.col("_lo") + (F.col("bin") - 1) * w).alias("bin_lo"),
         (F.col("_lo") + F.col("bin") * w).alias("bin_hi"),
-    )
-    return grid.join(counts, ["_m", "bin"], "left").select(
-        "column_name", F.col("bin").cast("int").alias("bin"), "bin_lo", "bin_hi",
         F.coalesce(F.col("n"), F.lit(0)).alias("n"),
     )
 
@@ -305,7 +335,7 @@ def pairwise_density(df: DataFrame, measures: Sequence[str], bins: int = 10) ->
     measures and every bin pair holding a row with both values, on the same bins
     as :func:`histogram`.  Partial aggregation keeps at most
     pairs * bins^2 groups per task before the shuffle."""
-    _, binned = _binned(df, measures, bins)
+    binned = _binned(df, measures, bins)
     pairs = [(i, j) for i in range(len(measures)) for j in range(len(measures)) if i != j]
     long = binned.select(F.inline(F.array(*[
         F.struct(F.lit(measures[i]).alias("col_x"), F.lit(measures[j]).alias("col_y"),
