@@ -122,19 +122,20 @@ def unpivot_days(lines: DataFrame, days: list[DayHeader], keep: list[str]) -> Da
     """One row per line and kept day column: ``keep`` columns, day_header,
     day_index, date (null for a header naming no day) and raw (the cell text).
 
-    An ``unpivot`` (Expand) over structs carries each header's index and date
-    as literals, so no lookup join is needed.
+    An ``unpivot`` (Expand) over structs carries each header's index as a
+    literal; the date is then read from a constant array by that index, which
+    Catalyst folds to one literal, so no lookup join is needed.
     """
     cells = [
-        F.struct(F.lit(h.index).alias("day_index"),
-                 F.lit(h.date).cast("date").alias("date"),
-                 F.col(f"`{h.name}`").alias("raw")).alias(h.name)
+        F.struct(F.lit(h.index).alias("day_index"), F.col(f"`{h.name}`").alias("raw")).alias(h.name)
         for h in days
     ]
     wide = lines.select(*keep, *cells)
     long = wide.unpivot(keep, [h.name for h in days], "day_header", "_cell")
+    dates = F.array(*[F.lit(h.date).cast("date") for h in days])
     return long.select(*keep, "day_header", F.col("_cell.day_index").alias("day_index"),
-                       F.col("_cell.date").alias("date"), F.col("_cell.raw").alias("raw"))
+                       F.element_at(dates, F.col("_cell.day_index")).alias("date"),
+                       F.col("_cell.raw").alias("raw"))
 
 
 def clean_local_feed(feed: DataFrame, year: str = "2020", order_col: str = "line_no") -> DataFrame:
