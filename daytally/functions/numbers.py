@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Plain decimal notation: optional sign, digits with an optional fraction, optional
@@ -25,9 +25,59 @@ def parse_decimal(c: Column) -> Column:
     return F.when(c.rlike(NUMBER_PATTERN), c.try_cast(_WIDE_DECIMAL))
 
 
+def integer_of_decimal(d: Column) -> Column:
+    """A parsed decimal as a 64-bit integer when it equals one within range, else null.
+
+    Pass a column reference, not an expression: ``d`` is used three times.
+    """
+    ok = d.isNotNull() & (d == F.floor(d)) & d.between(F.lit(_LONG_MIN), F.lit(_LONG_MAX))
+    return F.when(ok, d.cast("bigint"))
+
+
+def count_of_integer(v: Column) -> Column:
+    """A parsed integer as a count: itself when non-negative, else 0 (null too)."""
+    return F.when(v >= 0, v).otherwise(F.lit(0).cast("bigint"))
+
+
+def outcome_of_integer(raw: Column, v: Column) -> Column:
+    """``null``, ``invalid``, ``negative`` or ``valid`` from the cell and its integer."""
+    return (
+        F.when(raw.isNull(), F.lit("null"))
+        .when(v.isNull(), F.lit("invalid"))
+        .when(v < 0, F.lit("negative"))
+        .otherwise(F.lit("valid"))
+    )
+
+
+def with_counts(df: DataFrame, cells: dict[str, Column], keep: list[str] | None = None,
+                outcomes: bool = False) -> DataFrame:
+    """Adds one coerced count per entry of ``cells`` (output name -> text cell).
+
+    The cell is parsed once into a column, tested once into an integer column,
+    then clamped, in separate projections, so the regex and the decimal parse
+    run once per cell (``CASE`` branches would otherwise repeat them).  With
+    ``outcomes``, each output is the outcome label instead of the count.  With
+    ``keep``, only those columns and the outputs are returned.
+    """
+    names = list(cells)
+    staged = df.withColumns({f"_raw_{n}": cells[n] for n in names})
+    staged = staged.withColumns(
+        {f"_dec_{n}": parse_decimal(F.col(f"_raw_{n}")) for n in names})
+    staged = staged.withColumns(
+        {f"_int_{n}": integer_of_decimal(F.col(f"_dec_{n}")) for n in names})
+    if outcomes:
+        final = {n: outcome_of_integer(F.col(f"_raw_{n}"), F.col(f"_int_{n}")) for n in names}
+    else:
+        final = {n: count_of_integer(F.col(f"_int_{n}")) for n in names}
+    out = staged.withColumns(final).drop(
+        *[f"_{stage}_{n}" for n in names for stage in ("raw", "dec", "int")])
+    return out if keep is None else out.select(*keep, *names)
+
+
 def integer_value(c: Column) -> Column:
     """The text as a 64-bit integer when it is a decimal number equal to an integer
-    within the 64-bit range (``6.0`` and ``1e1`` qualify); null otherwise."""
+    within the 64-bit range (``6.0`` and ``1e1`` qualify); null otherwise.
+    For many cells prefer :func:`with_counts`, which parses each cell once."""
     d = parse_decimal(c)
     ok = d.isNotNull() & (d == F.floor(d)) & d.between(F.lit(_LONG_MIN), F.lit(_LONG_MAX))
     return F.when(ok, d.cast("bigint"))
@@ -36,17 +86,10 @@ def integer_value(c: Column) -> Column:
 def coerce_count(c: Column) -> Column:
     """A count cell as a non-negative integer: valid integers stay exact, and
     negatives, fractions, other text and nulls all become 0."""
-    v = integer_value(c)
-    return F.when(v >= 0, v).otherwise(F.lit(0).cast("bigint"))
+    return count_of_integer(integer_value(c))
 
 
 def count_outcome(c: Column) -> Column:
     """How :func:`coerce_count` treats a cell: ``null``, ``invalid``, ``negative``
     or ``valid``."""
-    v = integer_value(c)
-    return (
-        F.when(c.isNull(), F.lit("null"))
-        .when(v.isNull(), F.lit("invalid"))
-        .when(v < 0, F.lit("negative"))
-        .otherwise(F.lit("valid"))
-    )
+    return outcome_of_integer(c, integer_value(c))

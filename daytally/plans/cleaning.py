@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import in_year, parse_date_text, parse_day_header
-from daytally.functions.numbers import coerce_count, count_outcome
+from daytally.functions.numbers import coerce_count, with_counts
 from daytally.functions.text import (
     drop_columns,
     has_digit,
     is_na_token,
+    MISDECODED_BOM,
     lowercase_columns,
     null_na_tokens,
-    strip_misdecoded_bom,
 )
 from daytally.operators.ordering import first_order_value, keep_first
 from daytally.sources.feeds import normalize_feed
@@ -113,29 +113,52 @@ def kept_town_lines(feed: DataFrame, year: str = "2020", order_col: str = "line_
     lines = f.select(
         F.col(order_col), null_na_tokens(F.col(DEPARTMENT)).alias("department"),
         null_na_tokens(F.col(TOWN)).alias("town"), F.col(POPULATION),
-        *[F.col(f"`{h.name}`") for h in days],
+        *[h.name for h in days],
     ).where(_valid_name(F.col("department")) & _valid_name(F.col("town")))
+    # Each kept line later fans out into one row per day column, so the shuffle
+    # that groups lines by town keeps the session's full partition count
+    # (an explicit count, which adaptive execution does not coalesce on the
+    # small pre-fan-out size).  The window reuses this partitioning.
+    parts = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = lines.repartition(parts, "department", "town")
     return keep_first(lines, ["department", "town"], [order_col]), days
 
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def unpivot_days(lines: DataFrame, days: list[DayHeader], keep: list[str]) -> DataFrame:
     """One row per line and kept day column: ``keep`` columns, day_header,
     day_index, date (null for a header naming no day) and raw (the cell text).
 
-    An ``unpivot`` (Expand) over structs carries each header's index as a
-    literal; the date is then read from a constant array by that index, which
-    Catalyst folds to one literal, so no lookup join is needed.
+    Each line becomes an array of one struct per day column, with the header,
+    its index and its date as literals, and ``inline`` emits the structs as
+    rows: one generator pass per line, no lookup join.  The expression is
+    written as one SQL string: hundreds of day columns built call by call from
+    Python would cost a driver round trip each.
     """
-    cells = [
-        F.struct(F.lit(h.index).alias("day_index"), F.col(f"`{h.name}`").alias("raw")).alias(h.name)
-        for h in days
-    ]
-    wide = lines.select(*keep, *cells)
-    long = wide.unpivot(keep, [h.name for h in days], "day_header", "_cell")
-    dates = F.array(*[F.lit(h.date).cast("date") for h in days])
-    return long.select(*keep, "day_header", F.col("_cell.day_index").alias("day_index"),
-                       F.element_at(dates, F.col("_cell.day_index")).alias("date"),
-                       F.col("_cell.raw").alias("raw"))
+    structs = []
+    for h in days:
+        date = f"DATE'{h.date.isoformat()}'" if h.date else "CAST(NULL AS DATE)"
+        structs.append(
+            f"named_struct('day_header', {_sql_text(h.name)}, 'day_index', {h.index}, "
+            f"'date', {date}, 'raw', {_sql_name(h.name)})")
+    return lines.select(*keep, F.expr(f"inline(array({', '.join(structs)}))"))
+
+
+def town_days(lines: DataFrame, days: list[DayHeader], keep: list[str]) -> DataFrame:
+    """Kept lines as one row per day column with counts coerced: ``keep``
+    columns, population, day_header, day_index, date and count.  Population is
+    coerced once per line, before the fan-out to day rows."""
+    with_pop = with_counts(lines, {"population": null_na_tokens(F.col(POPULATION))})
+    long = unpivot_days(with_pop, days, [*keep, "population"])
+    return with_counts(long, {"count": null_na_tokens(F.col("raw"))},
+                       keep=[*keep, "population", "day_header", "day_index", "date"])
 
 
 def clean_local_feed(feed: DataFrame, year: str = "2020", order_col: str = "line_no") -> DataFrame:
@@ -143,11 +166,8 @@ def clean_local_feed(feed: DataFrame, year: str = "2020", order_col: str = "line
     line and kept day column, counts and population coerced to non-negative
     integers (invalid text and negatives become 0)."""
     lines, days = kept_town_lines(feed, year, order_col)
-    long = unpivot_days(lines, days, ["department", "town", POPULATION])
-    return long.select(
-        "department", "town", coerce_count(null_na_tokens(F.col(POPULATION))).alias("population"),
-        "day_header", coerce_count(null_na_tokens(F.col("raw"))).alias("count"),
-    )
+    return town_days(lines, days, ["department", "town"]).select(
+        "department", "town", "population", "day_header", "count")
 
 
 def local_feed_rejects(feed: DataFrame, order_col: str = "line_no") -> DataFrame:
@@ -176,10 +196,11 @@ def local_feed_cell_audit(feed: DataFrame, year: str = "2020", order_col: str =
     """``(field, outcome, cells)``: how cleaning treats the population and day
     cells of kept lines (null, invalid, negative or valid)."""
     lines, days = kept_town_lines(feed, year, order_col)
-    pop = lines.select(F.lit("population").alias("field"),
-                       count_outcome(null_na_tokens(F.col(POPULATION))).alias("outcome"))
-    counts = unpivot_days(lines, days, [order_col]).select(
-        F.lit("count").alias("field"), count_outcome(null_na_tokens(F.col("raw"))).alias("outcome"))
+    pop = with_counts(lines, {"outcome": null_na_tokens(F.col(POPULATION))}, keep=[],
+                      outcomes=True).select(F.lit("population").alias("field"), "outcome")
+    counts = with_counts(unpivot_days(lines, days, [order_col]),
+                         {"outcome": null_na_tokens(F.col("raw"))}, keep=[],
+                         outcomes=True).select(F.lit("count").alias("field"), "outcome")
     return pop.unionByName(counts).groupBy("field", "outcome").agg(
         F.count(F.lit(1)).alias("cells"))
 
@@ -209,9 +230,11 @@ def _national_rules(f: DataFrame, keys: list[str], year: int, order_col: str) ->
     f = f.withColumn("_date", parse_date_text(F.col("date_reported")))
     f = f.where(F.col("_date").isNotNull() & in_year(F.col("_date"), year))
     f = keep_first(f, [*keys, "_date"], [order_col])
-    return f.select(*keys, F.col("_date").alias("date_reported"), "country",
-                    coerce_count(F.col("new_deaths")).alias("new_deaths"),
-                    coerce_count(F.col("cumulative_deaths")).alias("cumulative_deaths"))
+    picked = f.select(*keys, F.col("_date").alias("date_reported"), "country",
+                      "new_deaths", "cumulative_deaths")
+    return with_counts(picked, {"new_deaths": F.col("new_deaths"),
+                                "cumulative_deaths": F.col("cumulative_deaths")},
+                       keep=[*keys, "date_reported", "country"])
 
 
 def same_country(country: str) -> Column:
@@ -273,13 +296,14 @@ def raw_feed_profile(tables: dict[str, DataFrame], strip_bom: dict[str, bool]) -
     """
     parts = []
     for name, df in tables.items():
-        cols = []
+        exprs = []
         for f in df.schema.fields:
-            c = F.col(f"`{f.name}`").cast("string")
+            c = f"CAST({_sql_name(f.name)} AS STRING)"
             if strip_bom.get(name, False):
-                c = strip_misdecoded_bom(c)
-            cols.append(c.alias(f.name))
-        text = df.select(*cols)
+                c = f"replace({c}, {_sql_text(MISDECODED_BOM)}, '')"
+            exprs.append(f"{c} AS {_sql_name(f.name)}")
+        # One SQL string per column keeps the driver to one call per table.
+        text = df.selectExpr(*exprs)
         long = text.unpivot([], text.columns, "column_name", "v")
         na = is_na_token(F.col("v"))
         filled = F.col("v").isNotNull() & ~na

@@ -13,18 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.numbers import coerce_count
-from daytally.functions.text import null_na_tokens
 from daytally.operators.batches import batch_of, batch_status, row_status, rows_in_batches
 from daytally.operators.keys import missing_keys, next_ids, single_id, unique_lookup
 from daytally.operators.ordering import with_positions
 from daytally.plans.cleaning import (
-    POPULATION,
     DayHeader,
     clean_national_feed,
     kept_town_lines,
     read_national_feed,
-    unpivot_days,
+    town_days,
 )
 from daytally.sources.tables import (
     WAREHOUSE_TABLES,
@@ -48,13 +45,8 @@ def merge_lines(lines: DataFrame, days: list[DayHeader], national: DataFrame,
     The cleaned national series has one row per day of one year, at most 366
     rows, so it is broadcast and the town rows never shuffle for this join.
     """
-    long = unpivot_days(lines, days, [*keep, "department", "town", POPULATION])
-    local = long.select(
-        *keep, "department", "town",
-        coerce_count(null_na_tokens(F.col(POPULATION))).alias("population"),
-        "date", coerce_count(null_na_tokens(F.col("raw"))).alias("local_count"),
-        "day_header", "day_index",
-    )
+    local = town_days(lines, days, [*keep, "department", "town"]).withColumnRenamed(
+        "count", "local_count")
     nat = national.select(F.col("date_reported"),
                           F.col("new_deaths").alias("national_count"),
                           F.col("cumulative_deaths").alias("national_cumulative"))
