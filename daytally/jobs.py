@@ -397,6 +397,11 @@ def build_national_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of retrying the earlier load's rejected rows against the stored
     dimensions, without writing."""
+    return _replayed(spark, tables_dir).select("reject_id", "attempt", "status", "reason",
+                                               "town_id")
+
+
+def _replayed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loading.replay_statuses(read_table(spark, tables_dir, "rejected_rows"),
                                    read_table(spark, tables_dir, "department"),
                                    read_table(spark, tables_dir, "town"),
@@ -406,7 +411,7 @@ def replay_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blocks and rows per load attempt and outcome."""
     ensure_checkpoint_dir(spark)
-    statuses = replay_statuses(spark, tables_dir).checkpoint()
+    statuses = _replayed(spark, tables_dir).checkpoint()
     return loading.load_audit(read_table(spark, tables_dir, "rejected_rows"), statuses)
 
 
