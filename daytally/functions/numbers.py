@@ -93,3 +93,12 @@ def count_outcome(c: Column) -> Column:
     """How :func:`coerce_count` treats a cell: ``null``, ``invalid``, ``negative``
     or ``valid``."""
     return outcome_of_integer(c, integer_value(c))
+
+
+def cast_strict(c: Column, dtype: str) -> Column:
+    """Strict conversion, for columns already known to be clean: unlike
+    ``try_cast``, a value that does not convert fails the query (Spark's ANSI
+    cast).  Use it where bad input means a broken upstream, not dirty data."""
+    return F.when(c.isNull(), F.lit(None).cast(dtype)).otherwise(
+        F.coalesce(c.try_cast(dtype), F.raise_error(F.concat(
+            F.lit(f"cannot convert to {dtype}: "), c.cast("string")))))

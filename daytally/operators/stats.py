@@ -74,17 +74,20 @@ def column_profile(df: DataFrame, with_distinct: bool = True) -> DataFrame:
 
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``(column_name, distinct_estimate)`` from HyperLogLog++ sketches: one pass,
-    fixed memory per column, merged across tasks."""
+    fixed memory per column, merged across tasks.
+
+    The columns are stacked into ``(column_name, 64-bit hash)`` pairs and
+    sketched per column, so each aggregation buffer holds one sketch rather than
+    one per column.  Hashing first keeps the sketched values fixed-width.
+    """
     cols = df.columns
-    row = df.agg(*[
-        F.approx_count_distinct(F.col(f"`{c}`"), rsd=rsd).alias(f"_a{i}")
-        for i, c in enumerate(cols)
-    ])
-    return _inline(row, [
-        F.struct(F.lit(c).alias("column_name"),
-                 F.col(f"_a{i}").cast("double").alias("distinct_estimate"))
-        for i, c in enumerate(cols)
-    ])
+    args = ", ".join(f"'{c}', CASE WHEN `{c}` IS NOT NULL THEN xxhash64(`{c}`) END" for c in cols)
+    long = df.select(F.expr(f"stack({len(cols)}, {args}) AS (column_name, h)"))
+    sketched = long.groupBy("column_name").agg(
+        F.approx_count_distinct("h", rsd=rsd).cast("double").alias("distinct_estimate"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(sketched, "column_name", "left").select(
+        "column_name", F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate"))
 
 
 # ---------------------------------------------------------------- moments and quantiles

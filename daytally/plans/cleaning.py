@@ -136,19 +136,18 @@ def unpivot_days(lines: DataFrame, days: list[DayHeader], keep: list[str]) -> Da
     """One row per line and kept day column: ``keep`` columns, day_header,
     day_index, date (null for a header naming no day) and raw (the cell text).
 
-    Each line becomes an array of one struct per day column, with the header,
-    its index and its date as literals, and ``inline`` emits the structs as
-    rows: one generator pass per line, no lookup join.  The expression is
-    written as one SQL string: hundreds of day columns built call by call from
-    Python would cost a driver round trip each.
+    One ``stack`` generator emits, per line, the header, its index and its date
+    as literals next to the cell: a single pass per line with generated code,
+    and no lookup join.  The expression is written as one SQL string, since
+    hundreds of day columns built call by call from Python would cost a driver
+    round trip each.
     """
-    structs = []
+    args = []
     for h in days:
         date = f"DATE'{h.date.isoformat()}'" if h.date else "CAST(NULL AS DATE)"
-        structs.append(
-            f"named_struct('day_header', {_sql_text(h.name)}, 'day_index', {h.index}, "
-            f"'date', {date}, 'raw', {_sql_name(h.name)})")
-    return lines.select(*keep, F.expr(f"inline(array({', '.join(structs)}))"))
+        args += [_sql_text(h.name), str(h.index), date, _sql_name(h.name)]
+    stack = f"stack({len(days)}, {', '.join(args)}) AS (day_header, day_index, date, raw)"
+    return lines.select(*keep, F.expr(stack))
 
 
 def town_days(lines: DataFrame, days: list[DayHeader], keep: list[str]) -> DataFrame:
@@ -296,15 +295,15 @@ def raw_feed_profile(tables: dict[str, DataFrame], strip_bom: dict[str, bool]) -
     """
     parts = []
     for name, df in tables.items():
-        exprs = []
+        args = []
         for f in df.schema.fields:
             c = f"CAST({_sql_name(f.name)} AS STRING)"
             if strip_bom.get(name, False):
                 c = f"replace({c}, {_sql_text(MISDECODED_BOM)}, '')"
-            exprs.append(f"{c} AS {_sql_name(f.name)}")
-        # One SQL string per column keeps the driver to one call per table.
-        text = df.selectExpr(*exprs)
-        long = text.unpivot([], text.columns, "column_name", "v")
+            args += [_sql_text(f.name), c]
+        # One stack generator per table, written as one SQL string: a single
+        # driver call however many columns the feed has.
+        long = df.select(F.expr(f"stack({len(df.columns)}, {', '.join(args)}) AS (column_name, v)"))
         na = is_na_token(F.col("v"))
         filled = F.col("v").isNotNull() & ~na
         stats = long.groupBy("column_name").agg(

@@ -235,3 +235,20 @@ events AS (SELECT attempt, 'quarantined' AS status, batch_id FROM rejected_rows
 SELECT CAST(attempt AS INTEGER) AS attempt, status,
        CAST(count(DISTINCT batch_id) AS BIGINT) AS batches, CAST(count(*) AS BIGINT) AS rows
 FROM events GROUP BY attempt, status"""
+
+
+def _profile_of(table: str, strip_bom: bool) -> str:
+    cell = "COLUMNS(*)::VARCHAR"
+    if strip_bom:
+        cell = f"replace({cell}, '{MISDECODED_BOM}', '')"
+    return f"""SELECT '{table}' AS table_name, column_name, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE v IN ({_TOKENS})) AS BIGINT) AS na_tokens,
+       CAST(count(*) FILTER (WHERE v IS NOT NULL AND v NOT IN ({_TOKENS})) AS BIGINT) AS non_null,
+       CAST(count(DISTINCT v) FILTER (WHERE v NOT IN ({_TOKENS})) AS BIGINT) AS distinct_count
+FROM (SELECT * FROM (SELECT {cell} FROM {table})
+      UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))))
+GROUP BY column_name"""
+
+
+RAW_FEED_PROFILE_SQL = (_profile_of("town_feed", False) + "\nUNION ALL\n"
+                        + _profile_of("country_feed", True))

@@ -231,7 +231,6 @@ def load_feeds(spark: SparkSession, town_feed: DataFrame, country_feed: DataFram
         ).drop("_bad")
     else:
         raise ValueError(f"unknown scope {settings.scope!r}")
-    flagged = flagged.checkpoint()
 
     quarantine = flagged.where(F.col("status") == "quarantined").select(
         "batch_id", F.lit(1).alias("attempt"), "reason",

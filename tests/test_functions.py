@@ -76,3 +76,17 @@ def test_lowercase_columns_rejects_collisions(spark):
     except ValueError:
         return
     raise AssertionError("collision not detected")
+
+
+def test_strict_cast_fails_on_bad_text(spark):
+    from daytally.functions.numbers import cast_strict
+
+    ok = spark.createDataFrame([("12",), (None,)], "s string")
+    assert [r[0] for r in ok.select(cast_strict(F.col("s"), "bigint")).collect()] == [12, None]
+    bad = spark.createDataFrame([("x",)], "s string")
+    try:
+        bad.select(cast_strict(F.col("s"), "bigint")).collect()
+    except Exception as exc:
+        assert "cannot convert" in str(exc)
+        return
+    raise AssertionError("bad text passed a strict cast")

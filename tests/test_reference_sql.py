@@ -44,6 +44,7 @@ CASES = {
                                   c.WAREHOUSE_INTEGRITY_CHECK_SQL),
     "load_audit": (jobs.load_audit, c.LOAD_AUDIT_SQL),
     "replay_statuses": (jobs.replay_statuses, c.REPLAY_STATUSES_SQL),
+    "raw_feed_profile": (jobs.raw_feed_profile, c.RAW_FEED_PROFILE_SQL),
 }
 
 
