@@ -101,10 +101,11 @@ def day_headers(columns: list[str], year: str = "2020", order_col: str = "line_n
 def kept_town_lines(feed: DataFrame, year: str = "2020", order_col: str = "line_no"):
     """The town lines cleaning keeps, still wide and as text, and their day columns.
 
-    Names are NA-nulled; the first line (lowest ``order_col``) per (department,
-    town) wins, two nulls counting as equal; lines whose department or town is
-    null or holds a digit are dropped.  The name test depends only on the key,
-    so it runs before the deduplication and keeps bad keys out of the shuffle.
+    Names are NA-nulled; the first line (lowest ``order_col``, which must be
+    unique) per (department, town) wins, two nulls counting as equal; lines
+    whose department or town is null or holds a digit are dropped.  The name
+    test depends only on the key, so it runs before the deduplication and keeps
+    bad keys out of the shuffle.
     Returns ``(lines, days)`` where lines has ``order_col, department, town,
     poblacion`` and one text column per kept day.
     """
@@ -115,13 +116,17 @@ def kept_town_lines(feed: DataFrame, year: str = "2020", order_col: str = "line_
         null_na_tokens(F.col(TOWN)).alias("town"), F.col(POPULATION),
         *[h.name for h in days],
     ).where(_valid_name(F.col("department")) & _valid_name(F.col("town")))
-    # Each kept line later fans out into one row per day column, so the shuffle
-    # that groups lines by town keeps the session's full partition count
-    # (an explicit count, which adaptive execution does not coalesce on the
-    # small pre-fan-out size).  The window reuses this partitioning.
+    # The first line per town comes from a min aggregate over three narrow
+    # columns (partial aggregation, so a town repeated on a third of all lines
+    # costs no more than any other), and a semi join on the unique line number
+    # picks those lines.  The wide lines are hash-partitioned by line number to
+    # the session's full partition count: an explicit count, which adaptive
+    # execution does not coalesce on the small size before each line fans out
+    # into one row per day column.  A sort-merge semi join reuses this layout.
+    firsts = lines.groupBy("department", "town").agg(F.min(order_col).alias(order_col)).select(
+        order_col)
     parts = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = lines.repartition(parts, "department", "town")
-    return keep_first(lines, ["department", "town"], [order_col]), days
+    return lines.repartition(parts, order_col).join(firsts, order_col, "left_semi"), days
 
 
 def _sql_text(text: str) -> str:

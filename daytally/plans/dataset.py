@@ -25,11 +25,12 @@ def dataset_facts(local_daily: DataFrame, national_daily: DataFrame, town: DataF
     its department.
 
     A day stored twice nationally doubles its rows; facts with a null or unknown
-    town drop out (Spark adds ``isnotnull(town_id)`` to the scan).  The national
-    table holds one row per day, so it is broadcast; town and department are
-    left to the planner, which broadcasts them while their scans are below
-    ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles the facts
-    once by town (with AQE splitting a hot town).
+    town drop out (Spark adds ``isnotnull(town_id)`` to the scan).  No side is
+    forced into a broadcast: the planner broadcasts the national series, towns
+    and departments while their scans are below
+    ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution re-checks with
+    the sizes it measures) and otherwise shuffles the facts by key, splitting a
+    hot town across tasks.
     """
     facts = local_daily.select("date", F.col("number").alias("local_count"), "town_id")
     national = national_daily.select(
@@ -39,7 +40,7 @@ def dataset_facts(local_daily: DataFrame, national_daily: DataFrame, town: DataF
                         "population", "department_id")
     departments = department.select(F.col("id").alias("department_id"),
                                     F.col("name").alias("department"))
-    return (facts.join(F.broadcast(national), "date")
+    return (facts.join(national, "date")
             .join(towns, "town_id")
             .join(departments, "department_id"))
 

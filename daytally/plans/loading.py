@@ -350,9 +350,12 @@ def integrity_check(country: DataFrame, department: DataFrame, town: DataFrame,
             F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("violations"))
 
     def orphans(child: DataFrame, fk: str, parent: DataFrame) -> DataFrame:
+        # Null keys are counted directly, so they never crowd one join partition.
+        nulls = child.where(F.col(fk).isNull()).agg(F.count(F.lit(1)).alias("n"))
         ids = parent.select(F.col("id").alias(fk)).distinct()
-        missing = child.select(fk).join(ids, fk, "left_anti")  # null keys never match
-        return missing.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
+        unknown = child.where(F.col(fk).isNotNull()).select(fk).join(ids, fk, "left_anti").agg(
+            F.count(F.lit(1)).alias("n"))
+        return nulls.unionByName(unknown).agg(F.sum("n").cast("bigint").alias("violations"))
 
     checks = [
         ("department_duplicate_name", beyond_first(department, ["name"])),
