@@ -18,7 +18,7 @@ from daytally.operators import rankings, stats
 from daytally.operators.batches import rows_in_batches
 from daytally.operators.ordering import top_k
 from daytally.plans import cleaning, dataset, loading
-from daytally.sources.tables import ensure_checkpoint_dir, read_table, work_dir
+from daytally.sources.tables import ensure_checkpoint_dir, persist_table, read_table, work_dir
 
 # The project's home country and study year: the town feed and the warehouse
 # belong to this country.
@@ -56,9 +56,8 @@ def analysis_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trim_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dataset with local counts 5..20 and population inside the 1.5 IQR
-    fences, checkpointed for the analyses that read it."""
-    ensure_checkpoint_dir(spark)
-    return dataset.trim_outliers(_dataset(spark, tables_dir)).checkpoint()
+    fences, written once to the shared folder for the analyses that read it."""
+    return persist_table(spark, dataset.trim_outliers(_dataset(spark, tables_dir)), "trimmed")
 
 
 def local_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,10 +256,9 @@ def clean_national_all_countries(spark: SparkSession, tables_dir: str) -> DataFr
 def merge_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per cleaned town-day with that day's national figures,
     checkpointed once for batching, validation and loading."""
-    ensure_checkpoint_dir(spark)
-    return loading.merge_sources(_town_feed(spark, tables_dir),
-                                 read_table(spark, tables_dir, "country_feed"), HOME_COUNTRY,
-                                 STUDY_YEAR).checkpoint()
+    return persist_table(spark, loading.merge_sources(
+        _town_feed(spark, tables_dir), read_table(spark, tables_dir, "country_feed"),
+        HOME_COUNTRY, STUDY_YEAR), "merged")
 
 
 def local_feed_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -321,8 +319,8 @@ def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row-scope validation; quarantined rows are written to a quarantine table
     with attempt 1 and their reason."""
     ensure_checkpoint_dir(spark)
-    batched = _batched(spark, tables_dir).checkpoint()
-    status = loading.quarantine_invalid_rows(batched).checkpoint()
+    batched = persist_table(spark, _batched(spark, tables_dir), "load-blocks")
+    status = loading.quarantine_invalid_rows(batched)
     quarantined = batched.join(status.where(F.col("status") == "quarantined"),
                                ["line_no", "day_header", "batch_id"], "left_semi")
     quarantined.select("batch_id", F.lit(1).alias("attempt"), F.lit("bad_date").alias("reason"),
@@ -335,8 +333,8 @@ def quarantine_failed_batches(spark: SparkSession, tables_dir: str) -> DataFrame
     """Block-scope validation; every row of a quarantined block is written to a
     quarantine table."""
     ensure_checkpoint_dir(spark)
-    batched = _batched(spark, tables_dir).checkpoint()
-    blocks = loading.quarantine_failed_batches(batched).checkpoint()
+    batched = persist_table(spark, _batched(spark, tables_dir), "load-blocks")
+    blocks = loading.quarantine_failed_batches(batched)
     rows_in_batches(batched, blocks, "quarantined").select(
         "batch_id", F.lit(1).alias("attempt"), F.lit("failed_batch").alias("reason"),
         *loading.MERGED_COLUMNS).write.mode("overwrite").parquet(
@@ -346,9 +344,9 @@ def quarantine_failed_batches(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return loading.merge_sources(_town_feed(spark, tables_dir),
-                                 read_table(spark, tables_dir, "country_feed"), HOME_COUNTRY,
-                                 STUDY_YEAR).checkpoint()
+    return persist_table(spark, loading.merge_sources(
+        _town_feed(spark, tables_dir), read_table(spark, tables_dir, "country_feed"),
+        HOME_COUNTRY, STUDY_YEAR), "merged")
 
 
 def build_departments(spark: SparkSession, tables_dir: str) -> DataFrame:

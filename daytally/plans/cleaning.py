@@ -23,7 +23,7 @@ from daytally.functions.text import (
     lowercase_columns,
     null_na_tokens,
 )
-from daytally.operators.ordering import first_order_value, keep_first
+from daytally.operators.ordering import first_order_value, keep_first, with_positions
 from daytally.sources.feeds import normalize_feed
 
 # Column names of the town feed after lower-casing.
@@ -98,7 +98,8 @@ def day_headers(columns: list[str], year: str = "2020", order_col: str = "line_n
 # ---------------------------------------------------------------- town feed: lines
 
 
-def kept_town_lines(feed: DataFrame, year: str = "2020", order_col: str = "line_no"):
+def kept_town_lines(feed: DataFrame, year: str = "2020", order_col: str = "line_no",
+                    rank_name: str | None = None):
     """The town lines cleaning keeps, still wide and as text, and their day columns.
 
     Names are NA-nulled; the first line (lowest ``order_col``, which must be
@@ -107,7 +108,9 @@ def kept_town_lines(feed: DataFrame, year: str = "2020", order_col: str = "line_
     test depends only on the key, so it runs before the deduplication and keeps
     bad keys out of the shuffle.
     Returns ``(lines, days)`` where lines has ``order_col, department, town,
-    poblacion`` and one text column per kept day.
+    poblacion`` and one text column per kept day, plus, with ``rank_name``, the
+    line's rank 1..K among kept lines in ``order_col`` order (computed on the
+    narrow key table only).
     """
     f = drop_columns(lowercase_columns(feed), *CODE_COLUMNS)
     days = day_headers(f.columns, year, order_col)
@@ -126,7 +129,13 @@ def kept_town_lines(feed: DataFrame, year: str = "2020", order_col: str = "line_
     firsts = lines.groupBy("department", "town").agg(F.min(order_col).alias(order_col)).select(
         order_col)
     parts = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return lines.repartition(parts, order_col).join(firsts, order_col, "left_semi"), days
+    wide = lines.repartition(parts, order_col)
+    if rank_name is None:
+        return wide.join(firsts, order_col, "left_semi"), days
+    # Both sides carry the same explicit layout, so whichever side the planner
+    # streams (the other may be broadcast when small) fans out at full width.
+    ranked = with_positions(firsts, [order_col], name=rank_name).repartition(parts, order_col)
+    return wide.join(ranked, order_col), days
 
 
 def _sql_text(text: str) -> str:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from daytally.operators.batches import batch_of, batch_status, row_status, rows_in_batches
 from daytally.operators.keys import missing_keys, next_ids, single_id, unique_lookup
-from daytally.operators.ordering import with_positions
 from daytally.plans.cleaning import (
     DayHeader,
     clean_national_feed,
@@ -27,6 +26,7 @@ from daytally.sources.tables import (
     WAREHOUSE_TABLES,
     append_table,
     ensure_checkpoint_dir,
+    persist_table,
     read_table,
 )
 
@@ -74,8 +74,7 @@ def assign_load_batches(town_feed: DataFrame, country_feed: DataFrame, country:
     window); the ordinal of each of the K x days rows then follows without
     sorting them.
     """
-    lines, days = kept_town_lines(town_feed, str(year))
-    ranked = with_positions(lines, ["line_no"], name="line_rank")
+    ranked, days = kept_town_lines(town_feed, str(year), rank_name="line_rank")
     kept = ranked.agg(F.max("line_rank").cast("bigint").alias("k")).scalar()
     national = clean_national_feed(read_national_feed(country_feed), country, year)
     merged = merge_lines(ranked, days, national, keep=("line_no", "line_rank"))
@@ -194,9 +193,13 @@ class LoadSettings:
     scope: str = "row"  # "row": set aside bad rows; "batch": set aside whole blocks
 
 
-def _checkpointed_count(df: DataFrame) -> tuple[DataFrame, int]:
-    frozen = df.checkpoint()
-    return frozen, frozen.count()
+def _append_counted(spark: SparkSession, df: DataFrame, warehouse: str, name: str) -> int:
+    """Appends ``df`` and returns how many rows the table gained.  Counting the
+    table before and after reads Parquet footers only, so the new rows are
+    computed and written once; the load assumes a single writer."""
+    before = read_table(spark, warehouse, name).count()
+    append_table(df, warehouse, name)
+    return read_table(spark, warehouse, name).count() - before
 
 
 def load_feeds(spark: SparkSession, town_feed: DataFrame, country_feed: DataFrame,
@@ -214,8 +217,9 @@ def load_feeds(spark: SparkSession, town_feed: DataFrame, country_feed: DataFram
     ensure_checkpoint_dir(spark)
     before = {t: read_table(spark, warehouse, t).count() for t in WAREHOUSE_TABLES}
 
-    batched = assign_load_batches(town_feed, country_feed, settings.country, settings.year,
-                                  settings.block_size).checkpoint()
+    batched = persist_table(spark, assign_load_batches(
+        town_feed, country_feed, settings.country, settings.year, settings.block_size),
+        "load-blocks")
     if settings.scope == "row":
         flagged = row_status(batched, F.when(F.col("date").isNull(), F.lit("bad_date")))
     elif settings.scope == "batch":
@@ -235,7 +239,8 @@ def load_feeds(spark: SparkSession, town_feed: DataFrame, country_feed: DataFram
     quarantine = flagged.where(F.col("status") == "quarantined").select(
         "batch_id", F.lit(1).alias("attempt"), "reason",
         F.current_timestamp().cast("timestamp_ntz").alias("rejected_at"), *MERGED_COLUMNS)
-    quarantine, n_quarantine = _checkpointed_count(quarantine)
+    # A filter over the checkpointed rows: counting it rescans, never recomputes.
+    n_quarantine = quarantine.count()
     quarantine.write.mode("append").parquet(quarantine_path)
 
     accepted = flagged.where(F.col("status") == "accepted").select(*MERGED_COLUMNS)
@@ -252,27 +257,26 @@ def load_feeds(spark: SparkSession, town_feed: DataFrame, country_feed: DataFram
         country = read_table(spark, warehouse, "country")
 
     department = read_table(spark, warehouse, "department")
-    new_deps, appended["department"] = _checkpointed_count(
-        build_departments(accepted, department, country, settings.country))
-    append_table(new_deps, warehouse, "department")
+    appended["department"] = _append_counted(
+        spark, build_departments(accepted, department, country, settings.country),
+        warehouse, "department")
     department = read_table(spark, warehouse, "department")
 
     town = read_table(spark, warehouse, "town")
-    no_new = new_deps.limit(0)
-    new_towns, appended["town"] = _checkpointed_count(
-        build_towns(accepted, department, no_new, town))
-    append_table(new_towns, warehouse, "town")
+    no_new = department.limit(0)
+    appended["town"] = _append_counted(
+        spark, build_towns(accepted, department, no_new, town), warehouse, "town")
     town = read_table(spark, warehouse, "town")
 
     local_daily = read_table(spark, warehouse, "local_daily")
-    new_local, appended["local_daily"] = _checkpointed_count(
-        build_local_facts(accepted, department, town, local_daily))
-    append_table(new_local, warehouse, "local_daily")
+    appended["local_daily"] = _append_counted(
+        spark, build_local_facts(accepted, department, town, local_daily), warehouse,
+        "local_daily")
 
     national_daily = read_table(spark, warehouse, "national_daily")
-    new_national, appended["national_daily"] = _checkpointed_count(
-        build_national_facts(accepted, national_daily, country, settings.country))
-    append_table(new_national, warehouse, "national_daily")
+    appended["national_daily"] = _append_counted(
+        spark, build_national_facts(accepted, national_daily, country, settings.country),
+        warehouse, "national_daily")
 
     rows = [(t, before[t], appended[t], before[t] + appended[t]) for t in WAREHOUSE_TABLES]
     rows.append(("quarantine", 0, n_quarantine, n_quarantine))

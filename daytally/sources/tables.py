@@ -49,3 +49,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run's tables."""
     return f"{shared_dir(spark)}/daytally/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def persist_table(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Writes ``df`` as Parquet to a new folder under the shared folder and
+    returns it read back: the lineage is cut, the rows survive lost executors,
+    and later steps read columnar, compressed files.  For large intermediate
+    tables that several steps read."""
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

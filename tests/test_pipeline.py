@@ -132,3 +132,19 @@ def test_replay_loads_rows_whose_town_now_exists(spark, scratch):
                  rejected, read_table(spark, scratch, "department"),
                  read_table(spark, scratch, "town"), facts)).collect()}
     assert audit[(1, "quarantined")] == (2, 4)
+
+
+def test_load_order_matches_a_full_sort(spark, data_dir):
+    import os
+
+    folder = os.path.join(data_dir, "sf0.001")
+    feed = read_table(spark, folder, "town_feed")
+    batched = loading.assign_load_batches(feed, read_table(spark, folder, "country_feed"),
+                                          "Tierra Alta", 2020, 97)
+    got = batched.select("line_no", "day_header", "batch_id").toPandas()
+    headers = [c.lower() for c in feed.columns]
+    got["pos"] = got["day_header"].map(headers.index)
+    expected = got.sort_values(["pos", "line_no"]).reset_index(drop=True)
+    expected["want"] = expected.index // 97 + 1
+    assert (expected["batch_id"] == expected["want"]).all()
+    assert got.groupby(["line_no", "day_header"]).size().max() == 1
