@@ -30,16 +30,16 @@ COUNTRY_COLUMNS = ["line_no", "Date_reported", "Country_code", "Country", "WHO_r
                    "New_cases", "Cumulative_cases", "New_deaths", "Cumulative_deaths"]
 
 COUNTRY_LINES = [
-    (1, "3/14/2020", "HN", "Honduras", "AMRO", "1", "1", "99", "99"),
-    (2, "3/14/2020", "GT", "Guatemala", "AMRO", "1", "1", "12", "12"),
-    (3, "3/14/2020", "GT", "Guatemala", "AMRO", "1", "1", "77", "77"),
-    (4, "ï»¿3/15/2020", "GT", "GUATEMALA", "AMRO", "1", "1", "-4", "30"),
-    (5, "bad", "GT", "Guatemala", "AMRO", "1", "1", "1", "1"),
-    (6, "", "GT", "Guatemala", "AMRO", "1", "1", "1", "1"),
-    (7, "1/1/2021", "GT", "Guatemala", "AMRO", "1", "1", "1", "1"),
+    (1, "3/14/2020", "RV", "Rio Verde", "AMRO", "1", "1", "99", "99"),
+    (2, "3/14/2020", "MC", "Monte Claro", "AMRO", "1", "1", "12", "12"),
+    (3, "3/14/2020", "MC", "Monte Claro", "AMRO", "1", "1", "77", "77"),
+    (4, "ï»¿3/15/2020", "MC", "MONTE CLARO", "AMRO", "1", "1", "-4", "30"),
+    (5, "bad", "MC", "Monte Claro", "AMRO", "1", "1", "1", "1"),
+    (6, "", "MC", "Monte Claro", "AMRO", "1", "1", "1", "1"),
+    (7, "1/1/2021", "MC", "Monte Claro", "AMRO", "1", "1", "1", "1"),
 ]
 
-COUNTRY = "Guatemala"
+COUNTRY = "Monte Claro"
 
 
 def town_feed(spark: SparkSession) -> DataFrame:

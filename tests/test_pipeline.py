@@ -31,8 +31,8 @@ def test_local_rejects_cover_every_dropped_line(spark):
 def test_clean_national_feed(spark):
     national = cleaning.read_national_feed(country_feed(spark))
     rows = sorted(cleaning.clean_national_feed(national, COUNTRY, 2020).collect())
-    assert [tuple(r) for r in rows] == [(d("2020-03-14"), "Guatemala", 12, 12),
-                                        (d("2020-03-15"), "GUATEMALA", 0, 30)]
+    assert [tuple(r) for r in rows] == [(d("2020-03-14"), "Monte Claro", 12, 12),
+                                        (d("2020-03-15"), "MONTE CLARO", 0, 30)]
     rejects = {r["line_no"]: r["reason"]
                for r in cleaning.national_feed_rejects(national, COUNTRY, 2020).collect()}
     assert rejects == {3: "duplicate_text", 5: "bad_date", 6: "null_key", 7: "other_year"}
