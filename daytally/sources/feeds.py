@@ -44,10 +44,13 @@ def read_feed_csv(spark: SparkSession, path: str, order_column: str = "line_no")
     Spark splits large files across tasks and keeps no line index, so the order
     is taken from each row's file, split start and position within the split,
     then turned into exact line numbers without a single-partition window.
-    Header names lose any BOM, real or mis-decoded.
+    Header names lose any BOM, real or mis-decoded.  Spaces around values are
+    kept: a trailing space can tell two names apart.
     """
-    raw = spark.read.option("header", True).option("escape", '"').csv(path)
-    clean_names = [n.replace(MISDECODED_BOM, "").replace("﻿", "") for n in raw.columns]
+    raw = (spark.read.option("header", True).option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(path))
+    clean_names = [n.replace(MISDECODED_BOM, "").replace("\ufeff", "") for n in raw.columns]
     raw = raw.toDF(*clean_names)
     ordered = raw.select(
         "*",

@@ -13,7 +13,7 @@ from daytally.streaming import feeds as streams
 
 def test_csv_feed_keeps_file_order_and_text(spark, scratch):
     path = os.path.join(scratch, "national.csv")
-    lines = ["﻿Date_reported,Country,New_deaths"]
+    lines = ["\ufeffDate_reported,Country,New_deaths"]
     lines += [f"2020-01-{i % 28 + 1:02d},ï»¿X,{'6.0' if i == 3 else i}" for i in range(1, 301)]
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("\n".join(lines) + "\n")
