@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daytally.sources.tables import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -56,6 +58,7 @@ def with_positions(
     numbered rows are checkpointed so the ids are fixed before they are used
     twice.  Ties in ``order`` are numbered in an arbitrary but fixed way.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     part_cols = list(partition_by)
     order_cols = _cols(order)
     sort_cols = [F.col(c) for c in part_cols] + order_cols
