@@ -174,17 +174,27 @@ r AS (SELECT line_no,
 SELECT line_no, reason, department, town FROM r WHERE reason IS NOT NULL"""
 
 
-def merge_sources_sql() -> str:
-    return f"""WITH {_town_lines_cte()}, {_NATIONAL_CTE},
+def merged_rows_cte() -> str:
+    """CTEs ending in ``merged``: one row per kept line and day column, with
+    line_no, day_header and the merged columns."""
+    return f"""{_town_lines_cte()}, {_NATIONAL_CTE},
 national AS (SELECT d, {_count('new_deaths')} AS national_count,
                     {_count('cumulative_deaths')} AS national_cumulative
              FROM in_year WHERE country_key = lower('Tierra Alta')),
-local AS (SELECT department, town, {_count(_na('poblacion'))} AS population,
+local AS (SELECT line_no, day_header, department, town,
+                 {_count(_na('poblacion'))} AS population,
                  {_header_date('day_header')} AS date, {_count(_na('raw'))} AS local_count
-          FROM cells)
-SELECT l.department, l.town, l.population, l.date, l.local_count, n.d AS date_reported,
-       n.national_count, n.national_cumulative
-FROM local l LEFT JOIN national n ON l.date = n.d"""
+          FROM cells),
+merged AS (SELECT l.line_no, l.day_header, l.department, l.town, l.population, l.date,
+                  l.local_count, n.d AS date_reported, n.national_count, n.national_cumulative
+           FROM local l LEFT JOIN national n ON l.date = n.d)"""
+
+
+def merge_sources_sql() -> str:
+    return f"""WITH {merged_rows_cte()}
+SELECT department, town, population, date, local_count, date_reported, national_count,
+       national_cumulative
+FROM merged"""
 
 
 WAREHOUSE_INTEGRITY_CHECK_SQL = """

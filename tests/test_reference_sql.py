@@ -10,6 +10,7 @@ from oracle_compare import compare
 from daytally import jobs
 from daytally.plans import cleaning_sql as c
 from daytally.plans import dataset_sql as d
+from daytally.plans import loading_sql as b
 
 CASES = {
     "analysis_dataset": (jobs.analysis_dataset, d.ANALYSIS_DATASET_SQL),
@@ -45,6 +46,11 @@ CASES = {
     "load_audit": (jobs.load_audit, c.LOAD_AUDIT_SQL),
     "replay_statuses": (jobs.replay_statuses, c.REPLAY_STATUSES_SQL),
     "raw_feed_profile": (jobs.raw_feed_profile, c.RAW_FEED_PROFILE_SQL),
+    "local_feed_header_audit": (jobs.local_feed_header_audit, b.LOCAL_FEED_HEADER_AUDIT_SQL),
+    "assign_load_batches": (jobs.assign_load_batches, b.ASSIGN_LOAD_BATCHES_SQL),
+    "quarantine_invalid_rows": (jobs.quarantine_invalid_rows, b.QUARANTINE_INVALID_ROWS_SQL),
+    "quarantine_failed_batches": (jobs.quarantine_failed_batches,
+                                  b.QUARANTINE_FAILED_BATCHES_SQL),
 }
 
 
