@@ -58,3 +58,53 @@ SELECT batch_id, CAST(count(*) AS BIGINT) AS rows,
        CASE WHEN count(*) FILTER (WHERE date IS NULL OR date_reported IS NULL) > 0
             THEN 'quarantined' ELSE 'accepted' END AS status
 FROM blocks GROUP BY batch_id"""
+
+
+_NEW_DIMENSIONS = f"""{merged_rows_cte()},
+home AS (SELECT id FROM country WHERE name = 'Tierra Alta'),
+new_departments AS (
+  SELECT (SELECT coalesce(max(id), 0) FROM department)
+         + row_number() OVER (ORDER BY name) AS id,
+         name, (SELECT id FROM home) AS country_id
+  FROM (SELECT DISTINCT department AS name FROM merged WHERE department IS NOT NULL) n
+  WHERE name NOT IN (SELECT name FROM department)),
+all_departments AS (SELECT id, name FROM department UNION ALL
+                    SELECT id, name FROM new_departments),
+pairs AS (SELECT m.department, m.town, min(m.population) AS population, d.id AS department_id
+          FROM merged m JOIN all_departments d ON d.name = m.department
+          GROUP BY m.department, m.town, d.id),
+new_towns AS (
+  SELECT (SELECT coalesce(max(id), 0) FROM town)
+         + row_number() OVER (ORDER BY p.department_id, p.town) AS id,
+         p.town AS name, p.population, p.department_id
+  FROM pairs p
+  WHERE NOT EXISTS (SELECT 1 FROM town t
+                    WHERE t.department_id = p.department_id AND t.name = p.town)),
+all_towns AS (SELECT id, name, department_id FROM town UNION ALL
+              SELECT id, name, department_id FROM new_towns)"""
+
+BUILD_DEPARTMENTS_SQL = f"""WITH {_NEW_DIMENSIONS}
+SELECT CAST(id AS BIGINT) AS id, name, CAST(country_id AS BIGINT) AS country_id
+FROM new_departments"""
+
+BUILD_TOWNS_SQL = f"""WITH {_NEW_DIMENSIONS}
+SELECT CAST(id AS BIGINT) AS id, name, population, CAST(department_id AS BIGINT) AS department_id
+FROM new_towns"""
+
+BUILD_LOCAL_FACTS_SQL = f"""WITH {_NEW_DIMENSIONS},
+facts AS (SELECT m.date, m.local_count AS number, t.id AS town_id
+          FROM merged m
+          JOIN all_departments d ON d.name = m.department
+          JOIN all_towns t ON t.department_id = d.id AND t.name = m.town
+          WHERE m.date IS NOT NULL)
+SELECT date, number, CAST(town_id AS BIGINT) AS town_id FROM facts f
+WHERE NOT EXISTS (SELECT 1 FROM local_daily l WHERE l.date = f.date AND l.town_id = f.town_id)"""
+
+BUILD_NATIONAL_FACTS_SQL = f"""WITH {merged_rows_cte()},
+home AS (SELECT id FROM country WHERE name = 'Tierra Alta'),
+days AS (SELECT DISTINCT date_reported AS date, national_count AS number,
+                national_cumulative AS cumulative
+         FROM merged WHERE date_reported IS NOT NULL)
+SELECT date, number, cumulative, CAST((SELECT id FROM home) AS BIGINT) AS country_id FROM days
+WHERE date NOT IN (SELECT date FROM national_daily
+                   WHERE country_id = (SELECT id FROM home))"""

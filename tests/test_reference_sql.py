@@ -51,6 +51,10 @@ CASES = {
     "quarantine_invalid_rows": (jobs.quarantine_invalid_rows, b.QUARANTINE_INVALID_ROWS_SQL),
     "quarantine_failed_batches": (jobs.quarantine_failed_batches,
                                   b.QUARANTINE_FAILED_BATCHES_SQL),
+    "build_departments": (jobs.build_departments, b.BUILD_DEPARTMENTS_SQL),
+    "build_towns": (jobs.build_towns, b.BUILD_TOWNS_SQL),
+    "build_local_facts": (jobs.build_local_facts, b.BUILD_LOCAL_FACTS_SQL),
+    "build_national_facts": (jobs.build_national_facts, b.BUILD_NATIONAL_FACTS_SQL),
 }
 
 
