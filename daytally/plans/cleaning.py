@@ -303,9 +303,8 @@ def raw_feed_profile(tables: dict[str, DataFrame], strip_bom: dict[str, bool]) -
     """``(table_name, column_name, rows, na_tokens, non_null, distinct_count)`` per
     column of each raw feed, with column names as stored.
 
-    Each table is unpivoted to ``(column, text)`` pairs and aggregated once per
-    column; the distinct count is planned as an aggregation on (column, value)
-    first, so no single task holds a column's values.
+    Each table is stacked into ``(column, text)`` pairs, counted per (column,
+    value) and then per column, so no single task holds a column's values.
     """
     parts = []
     for name, df in tables.items():
@@ -318,12 +317,18 @@ def raw_feed_profile(tables: dict[str, DataFrame], strip_bom: dict[str, bool]) -
         # One stack generator per table, written as one SQL string: a single
         # driver call however many columns the feed has.
         long = df.select(F.expr(f"stack({len(df.columns)}, {', '.join(args)}) AS (column_name, v)"))
+        # Two explicit levels: cells per (column, value) with partial
+        # aggregation, then per column.  Distinct values are the non-null,
+        # non-token groups of the first level, so no distinct-aggregate rewrite
+        # doubles the rows.
+        per_value = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
         na = is_na_token(F.col("v"))
         filled = F.col("v").isNotNull() & ~na
-        stats = long.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if(na).alias("na_tokens"),
-            F.count_if(filled).alias("non_null"),
-            F.count_distinct(F.when(filled, F.col("v"))).alias("distinct_count"),
+        stats = per_value.groupBy("column_name").agg(
+            F.sum("n").cast("bigint").alias("rows"),
+            F.sum(F.when(na, F.col("n")).otherwise(0)).cast("bigint").alias("na_tokens"),
+            F.sum(F.when(filled, F.col("n")).otherwise(0)).cast("bigint").alias("non_null"),
+            F.count_if(filled).cast("bigint").alias("distinct_count"),
         )
         parts.append(stats.select(F.lit(name).alias("table_name"), "column_name", "rows",
                                   "na_tokens", "non_null", "distinct_count"))
