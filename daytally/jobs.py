@@ -255,7 +255,7 @@ def clean_national_all_countries(spark: SparkSession, tables_dir: str) -> DataFr
 
 def merge_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per cleaned town-day with that day's national figures,
-    checkpointed once for batching, validation and loading."""
+    written once to the shared folder for batching, validation and loading."""
     return persist_table(spark, loading.merge_sources(
         _town_feed(spark, tables_dir), read_table(spark, tables_dir, "country_feed"),
         HOME_COUNTRY, STUDY_YEAR), "merged")
