@@ -349,9 +349,16 @@ def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
         HOME_COUNTRY, STUDY_YEAR), "merged")
 
 
+def _merged_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged rows for a job that reads them once: nothing is persisted."""
+    return loading.merge_sources(_town_feed(spark, tables_dir),
+                                 read_table(spark, tables_dir, "country_feed"), HOME_COUNTRY,
+                                 STUDY_YEAR)
+
+
 def build_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New department rows for merged department names the warehouse lacks."""
-    return loading.build_departments(_merged(spark, tables_dir),
+    return loading.build_departments(_merged_once(spark, tables_dir),
                                      read_table(spark, tables_dir, "department"),
                                      read_table(spark, tables_dir, "country"), HOME_COUNTRY)
 
@@ -384,7 +391,7 @@ def build_local_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_national_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New national facts for merged dates the warehouse lacks."""
-    return loading.build_national_facts(_merged(spark, tables_dir),
+    return loading.build_national_facts(_merged_once(spark, tables_dir),
                                         read_table(spark, tables_dir, "national_daily"),
                                         read_table(spark, tables_dir, "country"), HOME_COUNTRY)
 
