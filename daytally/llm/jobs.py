@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.llm import decontamination, language_id, outliers, packing, quality_crf, token_store, url_trees, warc
+from daytally.llm import decontamination, hyperminhash, language_id, line_dedup, outliers, packing, quality_crf, token_store, url_trees, warc
 from daytally.llm.columns import held_out
 from daytally.sources.tables import read_table, work_dir
 
@@ -89,3 +89,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of every document and whether they fit its language and source."""
     return outliers.screen_documents(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 80% of their four-word shingles."""
+    return hyperminhash.near_duplicates(read_table(spark, tables_dir, "documents"), words=4)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the numbers (from 0) of its lines that repeat an earlier line of the
+    corpus; empty if there are none."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    removed = line_dedup.repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    return docs.select("doc_id").join(removed, "doc_id", "left").select(
+        "doc_id", F.coalesce("lines", F.array().cast("array<int>")).alias("removed_lines")
+    )
