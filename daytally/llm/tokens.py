@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 
 _WIDE_GAP = re.compile(r"\s\s")
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
-#: Pieces remembered per Python worker (about 200 bytes each); past that it starts anew.
-MEMORY = 800_000
+#: Pieces in each of the two memories of a Python worker (about 200 bytes each).
+MEMORY = 500_000
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -30,6 +30,8 @@ class WordEncoder:
         self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.memory = memory
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.marks = {m: self._ids(m) for m in ",."}
 
     @staticmethod
     def load(path: str) -> WordEncoder:
@@ -38,6 +40,31 @@ class WordEncoder:
             _encoders[path] = WordEncoder(path)
         return _encoders[path]
 
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _recall(self, pieces: set[str]) -> None:
+        """Makes all pieces known.  Pieces used since the last change of memory stay in
+        reach, so frequent words are learnt once."""
+        if len(self.known) > self.memory:
+            self.known, self.older = {}, self.known
+        new = pieces.difference(self.known)
+        known, older = self.known, self.older
+        # A comma or full stop after a letter is a token of its own.
+        marked = [p for p in new if p[-1] in ",." and p[-2:-1].isalpha()]
+        new.difference_update(marked)
+        new.update([p[:-1] for p in marked])
+        unseen = []
+        for piece in new:
+            if piece in older:
+                known[piece] = older[piece]
+            elif piece not in known:
+                unseen.append(piece)
+        if unseen:
+            self._learn(unseen)
+        for piece in marked:
+            known[piece] = known[piece[:-1]] + self.marks[piece[-1]]
+
     def _learn(self, pieces: list[str]) -> None:
         """Encodes new pieces as one text, a line break after each."""
         text = "\n".join(pieces) + "\n"
@@ -65,14 +92,10 @@ class WordEncoder:
                 pieces = text.replace(" ", "\0 ").split("\0")
                 split.append(pieces)
                 plain.append("")
-        if len(self.known) > self.memory:
-            self.known.clear()
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        if new:
-            self._learn(new)
+        self._recall(set(chain.from_iterable(split)))
         known = self.known
         return [
             b"".join([known[p] for p in pieces]) if pieces
-            else np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            else self._ids(text)
             for pieces, text in zip(split, plain, strict=True)
         ]
