@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.sources.tables import persist_table, work_dir
@@ -51,8 +51,8 @@ def frequent_words(docs: DataFrame, count: int = FREQUENT_WORDS) -> list[int]:
 def _similar(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """``(doc_id, line)`` of pairs whose word sets are similar enough."""
     mine = pairs.join(classes, ["doc_id", "line"]).withColumnRenamed("line_text", "own_text")
-    both = mine.join(classes.select(F.col("doc_id").alias("to_doc"), F.col("line").alias("to_line"), "line_text"),
-                     ["to_doc", "to_line"])
+    both = mine.join(classes.select(F.col("doc_id").alias("to_doc_id"), F.col("line").alias("to_line"), "line_text"),
+                     ["to_doc_id", "to_line"])
     sets = both.select("doc_id", "line", F.expr(_SET).alias("a"), F.expr(_SET.replace("line_text", "own_text")).alias("b"))
     shared = F.size(F.array_intersect("a", "b"))
     return sets.where(100 * shared >= percent * (F.size("a") + F.size("b") - shared)).select("doc_id", "line").distinct()
@@ -82,26 +82,26 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
         F.expr(f"concat(sort_array(array_except(words, {frequent})), array_intersect({frequent}, words))").alias("words"),
     )
     prefix = F.expr(f"slice(words, 1, n - cast(ceil(n * {percent} / 100) as int) + 1)")
-    postings = persist_table(
-        spark, ordered.select("doc_id", "line", "n", F.posexplode(prefix).alias("at", "word")), "prefixes"
-    )
-    earlier = postings.select(
-        "word", F.col("doc_id").alias("to_doc"), F.col("line").alias("to_line"), F.col("n").alias("to_n"), F.col("at").alias("to_at")
-    )
+    postings = ordered.select("doc_id", "line", "n", F.posexplode(prefix).alias("at", "word"))
+    # Most prefix words are in one class only; one pass per word drops those and finds
+    # the earliest class of the others.
+    by_word = Window.partitionBy("word").orderBy("doc_id", "line")
+    head = F.first(F.struct(*[F.col(c).alias(f"to_{c}") for c in ("doc_id", "line", "n", "at")])).over(by_word)
+    shared = persist_table(spark, postings.withColumns({
+        "head": head, "after": F.lead("n").over(by_word)
+    }).where("after is not null or head.to_doc_id <> doc_id or head.to_line <> line").drop("after"), "shared-words")
     # What both can still share from this word on must reach the similarity.
     possible = F.expr(
-        "(to_doc < doc_id or (to_doc = doc_id and to_line < line)) "
+        "(to_doc_id < doc_id or (to_doc_id = doc_id and to_line < line)) "
         f"and 100 * least(n, to_n) >= {percent} * greatest(n, to_n) "
         f"and (100 + {percent}) * least(n - at, to_n - to_at) >= {percent} * (n + to_n)"
     )
-    heads = earlier.groupBy("word").agg(
-        F.min(F.struct("to_doc", "to_line", "to_n", "to_at")).alias("head"), F.count("*").alias("seen")
-    ).where("seen > 1").select("word", "head.*")
-    place = ["doc_id", "line", "to_doc", "to_line"]
+    place = ["doc_id", "line", "to_doc_id", "to_line"]
     settled = persist_table(
-        spark, _similar(postings.join(heads, "word").where(possible).select(*place).distinct(), classes, percent), "settled"
+        spark, _similar(shared.select("*", "head.*").where(possible).select(*place).distinct(), classes, percent), "settled"
     )
-    still_open = postings.join(settled, ["doc_id", "line"], "left_anti")
+    still_open = shared.drop("head").join(settled, ["doc_id", "line"], "left_anti")
+    earlier = shared.select("word", *[F.col(c).alias(f"to_{c}") for c in ("doc_id", "line", "n", "at")])
     rest = _similar(still_open.join(earlier, "word").where(possible).select(*place).distinct(), classes, percent)
     similar = persist_table(spark, settled.unionByName(rest), "similar-lines")
 
