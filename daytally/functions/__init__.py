@@ -6,7 +6,7 @@ from daytally.functions.dates import (
     parse_date_text,
     parse_day_header,
 )
-from daytally.functions.numbers import coerce_count, count_outcome, integer_value
+from daytally.functions.numbers import integer_value, with_counts
 from daytally.functions.text import (
     MISDECODED_BOM,
     NA_TOKENS,
@@ -21,8 +21,8 @@ from daytally.functions.text import (
 )
 
 __all__ = [
-    "DEFAULT_DATE_PATTERNS", "MISDECODED_BOM", "NA_TOKENS", "coerce_count",
-    "concat_label", "count_outcome", "digit_char_class", "drop_columns", "has_digit",
+    "DEFAULT_DATE_PATTERNS", "MISDECODED_BOM", "NA_TOKENS",
+    "concat_label", "digit_char_class", "drop_columns", "has_digit",
     "in_year", "integer_value", "is_na_token", "lowercase_columns", "null_na_tokens",
     "parse_date_text", "parse_day_header", "strip_misdecoded_bom",
 ]

@@ -2,36 +2,37 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Plain decimal notation: optional sign, digits with an optional fraction, optional
 # exponent.  Anything else ("inf", "1,000", "1d", " 5") is not a number here, even
-# where Spark's cast would accept it.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-_LONG_MIN = Decimal(-(2**63))
-_LONG_MAX = Decimal(2**63 - 1)
+# where Spark's cast would accept it.  \z is the very end; $ would allow a line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+NUMBER_PATTERN = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z"
+_HAS_DIGIT = r"^[+-]?\.?[0-9]"
 
-# decimal(38,18) keeps 20 integer digits, enough for the whole 64-bit range, and
-# parses exponents without a detour through double, so 9007199254740993 stays exact.
-_WIDE_DECIMAL = "decimal(38,18)"
+_LONG_DIGITS = 19
 
 
-def parse_decimal(c: Column) -> Column:
-    """The text as a wide decimal when it is written in plain decimal notation, else null."""
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast(_WIDE_DECIMAL))
+def _integer_of_number(c: Column) -> Column:
+    """A number with a fraction or an exponent as a 64-bit integer, decided from its
+    digits, so nothing is rounded; null if it is not whole or out of range."""
+    part = [F.regexp_extract(c, NUMBER_PATTERN, k) for k in range(5)]
+    digits = F.ltrim(F.concat(part[2], part[3]), F.lit("0"))
+    short = F.rtrim(digits, F.lit("0"))
+    exponent = F.when(part[4] == "", F.lit(0)).otherwise(part[4].try_cast("bigint"))
+    zeros = exponent - F.length(part[3]) + F.length(digits) - F.length(short)
+    whole = F.concat(part[1], short, F.repeat(F.lit("0"), zeros.cast("int")))
+    return F.when(short == "", F.lit(0).cast("bigint")).when(
+        zeros.between(0, _LONG_DIGITS), whole.try_cast("bigint"))
 
 
-def integer_of_decimal(d: Column) -> Column:
-    """A parsed decimal as a 64-bit integer when it equals one within range, else null.
-
-    Pass a column reference, not an expression: ``d`` is used three times.
-    """
-    ok = d.isNotNull() & (d == F.floor(d)) & d.between(F.lit(_LONG_MIN), F.lit(_LONG_MAX))
-    return F.when(ok, d.cast("bigint"))
+def integer_value(c: Column) -> Column:
+    """The text as a 64-bit integer when it is a decimal number equal to one (``6.0`` and
+    ``1e1`` qualify), else null.  Pass a column reference: ``c`` is used several times."""
+    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint")).when(
+        c.rlike(_HAS_DIGIT) & c.rlike(NUMBER_PATTERN), _integer_of_number(c))
 
 
 def count_of_integer(v: Column) -> Column:
@@ -53,48 +54,25 @@ def with_counts(df: DataFrame, cells: dict[str, Column], keep: list[str] | None
                 outcomes: bool = False) -> DataFrame:
     """Adds one coerced count per entry of ``cells`` (output name -> text cell).
 
-    The cell is parsed once into a column, tested once into an integer column,
-    then clamped, in separate projections, so the regex and the decimal parse
-    run once per cell (``CASE`` branches would otherwise repeat them).  With
+    The cell is parsed once into an integer column, then clamped, in separate
+    projections, so parsing runs once per cell (``CASE`` branches would otherwise
+    repeat it).  With
     ``outcomes``, each output is the outcome label instead of the count.  With
     ``keep``, only those columns and the outputs are returned.
     """
     names = list(cells)
     staged = df.withColumns({f"_raw_{n}": cells[n] for n in names})
     staged = staged.withColumns(
-        {f"_dec_{n}": parse_decimal(F.col(f"_raw_{n}")) for n in names})
-    staged = staged.withColumns(
-        {f"_int_{n}": integer_of_decimal(F.col(f"_dec_{n}")) for n in names})
+        {f"_int_{n}": integer_value(F.col(f"_raw_{n}")) for n in names})
     if outcomes:
         final = {n: outcome_of_integer(F.col(f"_raw_{n}"), F.col(f"_int_{n}")) for n in names}
     else:
         final = {n: count_of_integer(F.col(f"_int_{n}")) for n in names}
     out = staged.withColumns(final).drop(
-        *[f"_{stage}_{n}" for n in names for stage in ("raw", "dec", "int")])
+        *[f"_{stage}_{n}" for n in names for stage in ("raw", "int")])
     return out if keep is None else out.select(*keep, *names)
 
 
-def integer_value(c: Column) -> Column:
-    """The text as a 64-bit integer when it is a decimal number equal to an integer
-    within the 64-bit range (``6.0`` and ``1e1`` qualify); null otherwise.
-    For many cells prefer :func:`with_counts`, which parses each cell once."""
-    d = parse_decimal(c)
-    ok = d.isNotNull() & (d == F.floor(d)) & d.between(F.lit(_LONG_MIN), F.lit(_LONG_MAX))
-    return F.when(ok, d.cast("bigint"))
-
-
-def coerce_count(c: Column) -> Column:
-    """A count cell as a non-negative integer: valid integers stay exact, and
-    negatives, fractions, other text and nulls all become 0."""
-    return count_of_integer(integer_value(c))
-
-
-def count_outcome(c: Column) -> Column:
-    """How :func:`coerce_count` treats a cell: ``null``, ``invalid``, ``negative``
-    or ``valid``."""
-    return outcome_of_integer(c, integer_value(c))
-
-
 def cast_strict(c: Column, dtype: str) -> Column:
     """Strict conversion, for columns already known to be clean: unlike
     ``try_cast``, a value that does not convert fails the query (Spark's ANSI

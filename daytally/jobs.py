@@ -431,7 +431,7 @@ def warehouse_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
-JDBC_PARTITION_COLUMNS = {"local_daily": "town_id", "national_daily": "date",
+JDBC_PARTITION_COLUMNS = {"local_daily": "town_id", "national_daily": "number",
                           "town": "id", "department": "id"}
 
 

@@ -47,7 +47,7 @@ def with_positions(
     name: str = "position",
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Adds ``name`` = 1, 2, ... in the given total order, restarting for each
+    """Adds ``name`` (bigint) = 1, 2, ... in the given total order, restarting for each
     value of ``partition_by``.
 
     Meant for few, large groups (or none), where ``row_number`` over a window
@@ -85,7 +85,7 @@ def with_positions(
     # plus the number of groups, so it is broadcast.
     joined = numbered.join(F.broadcast(offsets.drop("_n")), ["_part", *part_cols])
     return joined.withColumn(
-        name, (F.col("_offset") + F.col("_local") - F.col("_first_local") + 1).cast("int")
+        name, F.col("_offset") + F.col("_local") - F.col("_first_local") + 1
     ).drop("_row_id", "_part", "_local", "_offset", "_first_local")
 
 

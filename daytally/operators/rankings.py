@@ -27,7 +27,8 @@ def ranked_counts(df: DataFrame, key: str, name: str = "rows") -> DataFrame:
     """``(key, rows, position)``: frequency per value, position 1 for the most
     rows, ties by key ascending (code-point order)."""
     counts = group_size(df, [key], name)
-    return with_positions(counts, [F.desc(name), F.asc(key)])
+    ranked = with_positions(counts, [F.desc(name), F.asc(key)])
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 def top_groups(df: DataFrame, keys: Sequence[str], k: int, name: str = "rows") -> DataFrame:
@@ -51,7 +52,7 @@ def mean_ranking(means: DataFrame, key: str, measures: Sequence[str], prefix: st
     long = means.unpivot([key], [f"{prefix}{m}" for m in measures], "measure", "mean").withColumn(
         "measure", F.substring(F.col("measure"), len(prefix) + 1, 10_000))
     ranked = with_positions(long, [F.desc_nulls_last("mean"), F.asc(key)], partition_by=["measure"])
-    return ranked.select("measure", key, "mean", "position")
+    return ranked.select("measure", key, "mean", F.col("position").cast("int").alias("position"))
 
 
 def top_by_mean(means: DataFrame, key: str, measures: Sequence[str], k: int,

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import in_year, parse_date_text, parse_day_header
-from daytally.functions.numbers import coerce_count, with_counts
+from daytally.functions.numbers import with_counts
 from daytally.functions.text import (
     drop_columns,
     has_digit,

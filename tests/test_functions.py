@@ -7,14 +7,13 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from daytally.functions import (
-    coerce_count,
-    count_outcome,
     has_digit,
     lowercase_columns,
     null_na_tokens,
     parse_date_text,
     parse_day_header,
     strip_misdecoded_bom,
+    with_counts,
 )
 
 
@@ -23,16 +22,25 @@ def _one_col(spark, values, fn):
     return [r[0] for r in df.select(fn(F.col("s"))).collect()]
 
 
+def _counts(spark, values, **kwargs):
+    df = spark.createDataFrame(list(enumerate(values)), "i int, s string")
+    return [r.n for r in with_counts(df, {"n": F.col("s")}, **kwargs).orderBy("i").collect()]
+
+
 def test_counts_keep_valid_integers_and_zero_everything_else(spark):
     values = ["6.0", "1e1", "3.7", "inf", "1d", "1,000", "-0", "-50", "9007199254740993",
-              " 5", "NaN", None, "abc", "12", "1.2e4", "99999999999999999999"]
-    got = _one_col(spark, values, coerce_count)
-    assert got == [6, 10, 0, 0, 0, 0, 0, 0, 9007199254740993, 0, 0, 0, 0, 12, 12000, 0]
+              " 5", "NaN", None, "abc", "12", "1.2e4", "99999999999999999999", "5\n",
+              "5.0000000000000000001", "500e-2", "505e-2", ".", "5.", ".5e1", "1e999999999999",
+              "9223372036854775807", "9223372036854775808.0", "0.00000000000000000009e20"]
+    assert _counts(spark, values) == [
+        6, 10, 0, 0, 0, 0, 0, 0, 9007199254740993, 0, 0, 0, 0, 12, 12000, 0, 0,
+        0, 5, 0, 0, 5, 5, 0, 9223372036854775807, 0, 9]
 
 
 def test_count_outcomes(spark):
-    got = _one_col(spark, [None, "x", "-3", "-0", "4", "3.7"], count_outcome)
-    assert got == ["null", "invalid", "negative", "valid", "valid", "invalid"]
+    values = [None, "x", "-3", "-0", "4", "3.7", "1e-19", "0e50", "5\n"]
+    assert _counts(spark, values, outcomes=True) == [
+        "null", "invalid", "negative", "valid", "valid", "invalid", "invalid", "valid", "invalid"]
 
 
 def test_na_tokens_are_exact_and_case_sensitive(spark):
