@@ -6,9 +6,10 @@ position) shares at least 80% of the words of both.  Lines of fewer than ``min_w
 different words stay: short lines repeat by nature.
 
 Lines with equal sets are one class, represented by its first line.  Each class lists
-its words by rarity: long words first, the counted most frequent words of the corpus last.  Two similar sets then
-share a word in their prefixes, which are short; position and length rule out most
-chance meetings, and the rest is verified on all words.  First every class is compared
+its words by rarity: long words first, the counted most frequent words of the corpus
+last.  Two similar sets then share a word in their prefixes, which are short.  Position,
+length and a 64-bit parity map of each set rule out nearly all chance meetings before
+any text is fetched; the rest is verified on all words.  First every class is compared
 with the earliest class per prefix word, which settles the large groups of variants;
 only classes that are still open meet all earlier ones.
 
@@ -33,6 +34,11 @@ _SPACE = r"[\\x20\\x09-\\x0D]+"
 #: words are rarer, so numbers in ascending order are roughly words by rarity.
 _WORD = "(shiftleft(31L - least(length(word), 31), 57) | (xxhash64(word) & 144115188075855871L))"
 _SET = f"array_distinct(transform(array_remove(split(line_text, '{_SPACE}'), ''), word -> {_WORD}))"
+#: Bit i tells whether the number of words with the last six bits i is odd.  Two sets
+#: differ in at least as many words as their maps differ in bits.
+_PARITY = "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, cast(word & 63 as int)))"
+#: Prefix words are stored in 40 bits; a chance match only adds a pair to verify.
+_SHORT = 22
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -48,14 +54,21 @@ def frequent_words(docs: DataFrame, count: int = FREQUENT_WORDS) -> list[int]:
     return [row.item for row in reversed(top or [])]
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """``(doc_id, line)`` of pairs whose word sets are similar enough."""
-    mine = pairs.join(classes, ["doc_id", "line"]).withColumnRenamed("line_text", "own_text")
-    both = mine.join(classes.select(F.col("doc_id").alias("to_doc_id"), F.col("line").alias("to_line"), "line_text"),
-                     ["to_doc_id", "to_line"])
-    sets = both.select("doc_id", "line", F.expr(_SET).alias("a"), F.expr(_SET.replace("line_text", "own_text")).alias("b"))
+def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """``(doc_id, line)`` of pairs whose word sets are similar enough, as a table."""
+    spark = docs.sparkSession
+    pairs = persist_table(spark, pairs.distinct(), "line-pairs")
+    involved = pairs.select("doc_id", "line").unionByName(
+        pairs.select(F.col("to_doc_id").alias("doc_id"), F.col("to_line").alias("line"))
+    ).distinct()
+    texts = persist_table(spark, _lines(docs).join(involved, ["doc_id", "line"], "left_semi"), "line-texts")
+    sets = texts.select("doc_id", "line", F.expr(_SET).alias("a"))
+    others = sets.toDF("to_doc_id", "to_line", "b")
     shared = F.size(F.array_intersect("a", "b"))
-    return sets.where(100 * shared >= percent * (F.size("a") + F.size("b") - shared)).select("doc_id", "line").distinct()
+    similar = pairs.join(sets, ["doc_id", "line"]).join(others, ["to_doc_id", "to_line"]).where(
+        100 * shared >= percent * (F.size("a") + F.size("b") - shared)
+    )
+    return persist_table(spark, similar.select("doc_id", "line").distinct(), "similar-lines")
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
@@ -64,54 +77,53 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
     last = ", ".join(f"{word}L" for word in frequent_words(docs))
     frequent = f"array({last})" if last else "cast(array() as array<bigint>)"
 
-    keyed = _lines(docs).withColumn("words", F.sort_array(F.expr(_SET))).where(F.size("words") >= min_words).select(
-        "doc_id", "line", "line_text", F.xxhash64("words").alias("key"), F.xxhash64(F.reverse("words")).alias("key2")
-    )
-    # Written in buckets of the line's place, so that later joins don't move the texts.
-    table = f"line_classes_{uuid.uuid4().hex}"
+    by_rarity = f"concat(array_except(words, {frequent}), array_intersect({frequent}, words))"
+    prefix = f"slice({by_rarity}, 1, size(words) - cast(ceil(size(words) * {percent} / 100) as int) + 1)"
+    # Filtered only when read again, so that the sets are not built a second time for it.
+    lines = persist_table(spark, _lines(docs).withColumn("words", F.sort_array(F.expr(_SET))).select(
+        "doc_id", "line", F.size("words").alias("n"), F.expr(_PARITY).alias("bits"),
+        F.xxhash64("words").alias("key"), F.xxhash64(F.reverse("words")).alias("key2"),
+        F.expr(f"transform({prefix}, word -> shiftright(word, {_SHORT}))").alias("prefix"),
+    ), "line-sets").where(F.col("n") >= min_words)
+    classes = lines.groupBy("key", "key2").agg(
+        F.min(F.struct("doc_id", "line", "n", "bits", "prefix")).alias("first")
+    ).select("first.*")
+
+    # Most prefix words are in few classes; one pass per word drops the single ones and
+    # finds the earliest class of the others.  The result is kept in buckets of the word,
+    # so that joining it with itself moves nothing.
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line", "line_text")).alias("first")).select(
-        "first.*"
-    ).repartition(buckets, "doc_id", "line").write.bucketBy(buckets, "doc_id", "line").option(
-        "path", f"{work_dir(spark, 'line-classes')}/table"
+    postings = classes.select("doc_id", "line", "n", "bits", F.posexplode("prefix").alias("at", "word"))
+    by_word = Window.partitionBy("word").orderBy("doc_id", "line")
+    place = ("doc_id", "line", "n", "bits", "at")
+    head = F.first(F.struct(*[F.col(c).alias(f"to_{c}") for c in place])).over(by_word)
+    table = f"shared_words_{uuid.uuid4().hex}"
+    postings.repartition(buckets, "word").withColumns({"head": head, "after": F.lead("n").over(by_word)}).where(
+        "after is not null or head.to_doc_id <> doc_id or head.to_line <> line"
+    ).drop("after").write.bucketBy(buckets, "word").option(
+        "path", f"{work_dir(spark, 'shared-words')}/table"
     ).option("compression", "zstd").saveAsTable(table)
-    classes = spark.table(table)
+    shared = spark.table(table)
 
-    ordered = classes.select("doc_id", "line", F.expr(_SET).alias("words")).select(
-        "doc_id", "line", F.size("words").alias("n"),
-        F.expr(f"concat(sort_array(array_except(words, {frequent})), array_intersect({frequent}, words))").alias("words"),
-    )
-    prefix = F.expr(f"slice(words, 1, n - cast(ceil(n * {percent} / 100) as int) + 1)")
-    postings = ordered.select("doc_id", "line", "n", F.posexplode(prefix).alias("at", "word"))
-    # Most prefix words are in one class only; one pass per word drops those and finds
-    # the earliest class of the others.
-    by_word = Window.partitionBy("word").orderBy("doc_id", "line")
-    head = F.first(F.struct(*[F.col(c).alias(f"to_{c}") for c in ("doc_id", "line", "n", "at")])).over(by_word)
-    shared = persist_table(spark, postings.withColumns({
-        "head": head, "after": F.lead("n").over(by_word)
-    }).where("after is not null or head.to_doc_id <> doc_id or head.to_line <> line").drop("after"), "shared-words")
-    # What both can still share from this word on must reach the similarity.
+    # What both can still share from this word on must reach the similarity, and the
+    # words in which they differ must stay within it.
     possible = F.expr(
         "(to_doc_id < doc_id or (to_doc_id = doc_id and to_line < line)) "
         f"and 100 * least(n, to_n) >= {percent} * greatest(n, to_n) "
-        f"and (100 + {percent}) * least(n - at, to_n - to_at) >= {percent} * (n + to_n)"
-    )
-    place = ["doc_id", "line", "to_doc_id", "to_line"]
-    settled = persist_table(
-        spark, _similar(shared.select("*", "head.*").where(possible).select(*place).distinct(), classes, percent), "settled"
+        f"and (100 + {percent}) * least(n - at, to_n - to_at) >= {percent} * (n + to_n) "
+        f"and (100 + {percent}) * bit_count(bits ^ to_bits) <= (100 - {percent}) * (n + to_n)"
     )
+    pair = ["doc_id", "line", "to_doc_id", "to_line"]
+    settled = _similar(docs, shared.select("*", "head.*").where(possible).select(*pair), percent)
     still_open = shared.drop("head").join(settled, ["doc_id", "line"], "left_anti")
-    earlier = shared.select("word", *[F.col(c).alias(f"to_{c}") for c in ("doc_id", "line", "n", "at")])
-    rest = _similar(still_open.join(earlier, "word").where(possible).select(*place).distinct(), classes, percent)
-    similar = persist_table(spark, settled.unionByName(rest), "similar-lines")
+    earlier = shared.select("word", *[F.col(c).alias(f"to_{c}") for c in place])
+    rest = _similar(docs, still_open.join(earlier, "word").where(possible).select(*pair), percent)
+    spark.sql(f"DROP TABLE {table}")
 
     # A class goes with all its lines if its first one does; else that one stays.
-    firsts = classes.select("doc_id", "line").join(similar, ["doc_id", "line"], "left_anti")
-    removed = persist_table(
-        spark, keyed.select("doc_id", "line").join(firsts, ["doc_id", "line"], "left_anti"), "removed-lines"
-    )
-    spark.sql(f"DROP TABLE {table}")
-    return removed
+    firsts = lines.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line")).alias("first")).select("first.*")
+    kept = firsts.join(settled.unionByName(rest), ["doc_id", "line"], "left_anti")
+    return persist_table(spark, lines.select("doc_id", "line").join(kept, ["doc_id", "line"], "left_anti"), "removed-lines")
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
