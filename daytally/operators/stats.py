@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daytally.sources.tables import ensure_checkpoint_dir
+
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
             T.DoubleType, T.DecimalType)
 
@@ -97,8 +99,7 @@ def describe(df: DataFrame, measures: Sequence[str], day_columns: Sequence[str]
     """count, mean, std (sample), min, interpolated quartiles and max per column.
 
     ``day_columns`` are dates, described as days since 1970-01-01 with no
-    deviation.  Quartiles are exact (``percentile``), interpolated at 0-based
-    position (n - 1)p; their state is a count per distinct value.
+    deviation.  Quartiles are exact (:func:`exact_percentiles`).
     """
     specs = [(c, F.col(c).cast("double"), df.schema[c].dataType.simpleString(), True)
              for c in measures]
@@ -109,12 +110,13 @@ def describe(df: DataFrame, measures: Sequence[str], day_columns: Sequence[str]
         aggs += [
             F.count(x).alias(f"_n{i}"), F.avg(x).alias(f"_m{i}"),
             F.stddev_samp(x).alias(f"_s{i}"), F.min(x).alias(f"_lo{i}"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"_q{i}"), F.max(x).alias(f"_hi{i}"),
+            F.max(x).alias(f"_hi{i}"),
         ]
-    row = df.agg(*aggs)
+    quartiles = exact_percentiles(df, [x for _, x, _, _ in specs], [0.25, 0.5, 0.75])
+    row = df.agg(*aggs).withColumn("_quart", quartiles.select(F.struct("*")).scalar())
     structs = []
     for i, (name, _, dtype, has_std) in enumerate(specs):
-        q = F.col(f"_q{i}")
+        q = F.col(f"_quart._q{i}")
         structs.append(F.struct(
             F.lit(name).alias("column_name"), F.lit(dtype).alias("data_type"),
             F.col(f"_n{i}").alias("count"), F.col(f"_m{i}").alias("mean"),
@@ -146,14 +148,50 @@ def sample_skewness(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     return _inline(row, structs)
 
 
+def exact_percentiles(df: DataFrame, values: Sequence[Column], shares: Sequence[float]) -> DataFrame:
+    """One row with an array ``_q0``, ``_q1``, ... per value column: its percentiles at
+    ``shares``, interpolated at 0-based position (n - 1)p; null without values.
+
+    Rows are counted per distinct value, and the counts are summed along range
+    partitions, so no task holds more than its share of the distinct values.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    pairs = ", ".join(f"{i}, _x{i}" for i in range(len(values)))
+    long = df.select(*[x.cast("double").alias(f"_x{i}") for i, x in enumerate(values)]).select(
+        F.expr(f"stack({len(values)}, {pairs}) AS (i, x)"))
+    counted = long.where("x is not null").groupBy("i", "x").agg(F.count(F.lit(1)).alias("n"))
+    ranged = counted.repartitionByRange("i", "x").withColumn(
+        "part", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy("i").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per value column and partition.
+    parts = ranged.groupBy("i", "part").agg(F.sum("n").alias("in_part")).select(
+        "i", "part", F.coalesce(F.sum("in_part").over(earlier), F.lit(0)).alias("before"),
+        F.sum("in_part").over(Window.partitionBy("i")).alias("total"))
+    inside = Window.partitionBy("i", "part").orderBy("x")
+    ranked = ranged.withColumn("upto", F.sum("n").over(inside)).join(
+        F.broadcast(parts), ["i", "part"]).withColumn("upto", F.col("upto") + F.col("before"))
+    found = []
+    for p in shares:
+        at = (F.col("total") - 1) * F.lit(float(p))
+        found += [F.min(F.when(F.col("upto") > F.floor(at), F.col("x"))),
+                  F.min(F.when(F.col("upto") > F.ceil(at), F.col("x"))),
+                  F.first(at - F.floor(at))]
+    per_column = ranked.groupBy("i").agg(*[c.alias(f"f{j}") for j, c in enumerate(found)])
+    between = F.array(*[
+        F.when(F.col(f"f{j}") == F.col(f"f{j + 1}"), F.col(f"f{j}")).otherwise(
+            (1 - F.col(f"f{j + 2}")) * F.col(f"f{j}") + F.col(f"f{j + 2}") * F.col(f"f{j + 1}"))
+        for j in range(0, len(found), 3)])
+    return per_column.select("i", between.alias("q")).agg(*[
+        F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"_q{i}") for i in range(len(values))])
+
+
 def _quartile_agg(df: DataFrame, measures: Sequence[str], approx: bool, accuracy: int) -> DataFrame:
     if approx:
         return df.agg(*[
             F.percentile_approx(_d(c), [0.25, 0.5, 0.75], accuracy).alias(f"_q{i}")
             for i, c in enumerate(measures)
         ])
-    return df.agg(*[F.percentile(_d(c), [0.25, 0.5, 0.75]).alias(f"_q{i}")
-                    for i, c in enumerate(measures)])
+    return exact_percentiles(df, [_d(c) for c in measures], [0.25, 0.5, 0.75])
 
 
 def quartile_fences(
@@ -231,7 +269,7 @@ def iqr_filter(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
     The fences come from this same input, as one scalar subquery.  An empty
     input, or one with no values, keeps no rows.
     """
-    q = df.agg(F.percentile(_d(column), [0.25, 0.75]).alias("q"))
+    q = exact_percentiles(df, [_d(column)], [0.25, 0.75]).withColumnRenamed("_q0", "q")
     fences = q.select(F.struct(
         (F.col("q")[0] - k * (F.col("q")[1] - F.col("q")[0])).alias("lo"),
         (F.col("q")[1] + k * (F.col("q")[1] - F.col("q")[0])).alias("hi"),

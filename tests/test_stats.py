@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from daytally.operators import stats
 
 
@@ -107,3 +109,12 @@ def test_approximate_quartiles_are_observed_values(spark):
     for q, p in ((row["q1"], 0.25), (row["q3"], 0.75)):
         assert q in xs and abs(q - p * len(xs)) <= 0.01 * len(xs) + 1
     assert math.isclose(row["iqr"], row["q3"] - row["q1"])
+
+
+def test_exact_percentiles_match_sorted_values(spark):
+    xs = [None, 7.0, 7.0, 7.0, 1.0, 2.5, 40.0, -3.0, None, 2.5]
+    df = spark.createDataFrame([(x, None) for x in xs], "x double, empty double").repartition(3)
+    shares = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
+    got = stats.exact_percentiles(df, [df["x"], df["empty"]], shares).collect()[0]
+    want = df.agg(F.percentile("x", shares)).collect()[0][0]
+    assert got["_q0"] == want and got["_q1"] is None
