@@ -37,6 +37,13 @@ def _dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
           for t in ("local_daily", "national_daily", "town", "department")])
 
 
+def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dataset's rows without the running total, for jobs that only count them."""
+    return dataset.dataset_facts(
+        *[read_table(spark, tables_dir, t)
+          for t in ("local_daily", "national_daily", "town", "department")])
+
+
 def _national(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.read_national_feed(read_table(spark, tables_dir, "country_feed"))
 
@@ -211,23 +218,23 @@ def top_departments_by_cumulative_mean(spark: SparkSession, tables_dir: str) ->
 
 def group_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dataset rows per (town, department)."""
-    return rankings.group_size(_dataset(spark, tables_dir), ["town", "department"])
+    return rankings.group_size(_facts(spark, tables_dir), ["town", "department"])
 
 
 def department_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dataset rows per department, most frequent first."""
-    return rankings.ranked_counts(_dataset(spark, tables_dir), "department").select(
+    return rankings.ranked_counts(_facts(spark, tables_dir), "department").select(
         "department", "rows", "position")
 
 
 def top_groups_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 largest (town, department) groups."""
-    return rankings.top_groups(_dataset(spark, tables_dir), ["town", "department"], TOP_GROUPS)
+    return rankings.top_groups(_facts(spark, tables_dir), ["town", "department"], TOP_GROUPS)
 
 
 def top_town_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per 'town - department' label for towns named among the top groups."""
-    return rankings.top_town_frequencies(_dataset(spark, tables_dir), TOP_GROUPS)
+    return rankings.top_town_frequencies(_facts(spark, tables_dir), TOP_GROUPS)
 
 
 # ---------------------------------------------------------------- feeds
@@ -321,8 +328,7 @@ def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     batched = persist_table(spark, _batched(spark, tables_dir), "load-blocks")
     status = loading.quarantine_invalid_rows(batched)
-    quarantined = batched.join(status.where(F.col("status") == "quarantined"),
-                               ["line_no", "day_header", "batch_id"], "left_semi")
+    quarantined = batched.where(F.col("date").isNull())
     quarantined.select("batch_id", F.lit(1).alias("attempt"), F.lit("bad_date").alias("reason"),
                        *loading.MERGED_COLUMNS).write.mode("overwrite").parquet(
         f"{work_dir(spark, 'quarantine')}/invalid_rows")
@@ -342,57 +348,55 @@ def quarantine_failed_batches(spark: SparkSession, tables_dir: str) -> DataFrame
     return blocks
 
 
-def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    return persist_table(spark, loading.merge_sources(
-        _town_feed(spark, tables_dir), read_table(spark, tables_dir, "country_feed"),
-        HOME_COUNTRY, STUDY_YEAR), "merged")
-
-
-def _merged_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The merged rows for a job that reads them once: nothing is persisted."""
-    return loading.merge_sources(_town_feed(spark, tables_dir),
-                                 read_table(spark, tables_dir, "country_feed"), HOME_COUNTRY,
-                                 STUDY_YEAR)
+def _new_departments(spark: SparkSession, tables_dir: str, lines: DataFrame) -> DataFrame:
+    return loading.build_departments(lines, read_table(spark, tables_dir, "department"),
+                                     read_table(spark, tables_dir, "country"), HOME_COUNTRY)
 
 
 def build_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New department rows for merged department names the warehouse lacks."""
-    return loading.build_departments(_merged_once(spark, tables_dir),
-                                     read_table(spark, tables_dir, "department"),
-                                     read_table(spark, tables_dir, "country"), HOME_COUNTRY)
+    """New department rows for department names of the town feed that the warehouse lacks."""
+    return _new_departments(spark, tables_dir,
+                            cleaning.town_keys(_town_feed(spark, tables_dir), str(STUDY_YEAR)))
 
 
 def build_towns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New town rows for merged (department, town) pairs the warehouse lacks."""
-    merged = _merged(spark, tables_dir)
-    department = read_table(spark, tables_dir, "department")
-    new_deps = loading.build_departments(merged, department,
-                                         read_table(spark, tables_dir, "country"),
-                                         HOME_COUNTRY).checkpoint()
-    return loading.build_towns(merged, department, new_deps, read_table(spark, tables_dir, "town"))
+    """New town rows for (department, town) pairs of the town feed that the warehouse lacks."""
+    lines = persist_table(
+        spark, cleaning.town_keys(_town_feed(spark, tables_dir), str(STUDY_YEAR)), "town-keys")
+    return loading.build_towns(lines, read_table(spark, tables_dir, "department"),
+                               _new_departments(spark, tables_dir, lines),
+                               read_table(spark, tables_dir, "town"))
 
 
 def build_local_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New local facts for merged rows whose (date, town) is not stored yet."""
-    merged = _merged(spark, tables_dir)
+    """New local facts for cleaned town-days whose (date, town) is not stored yet."""
+    feed = _town_feed(spark, tables_dir)
     department = read_table(spark, tables_dir, "department")
     town = read_table(spark, tables_dir, "town")
-    new_deps = loading.build_departments(merged, department,
-                                         read_table(spark, tables_dir, "country"),
-                                         HOME_COUNTRY).checkpoint()
-    new_towns = loading.build_towns(merged, department, new_deps, town).checkpoint()
+    keys = persist_table(spark, cleaning.town_keys(feed, str(STUDY_YEAR)), "town-keys")
+    new_deps = _new_departments(spark, tables_dir, keys).checkpoint()
+    new_towns = loading.build_towns(keys, department, new_deps, town)
     all_deps = department.select("id", "name").unionByName(new_deps.select("id", "name"))
     all_towns = town.select("id", "name", "department_id").unionByName(
         new_towns.select("id", "name", "department_id"))
-    return loading.build_local_facts(merged, all_deps, all_towns,
-                                     read_table(spark, tables_dir, "local_daily"))
+    # Each line gets its town id before it fans out into one row per day.
+    lines, days = cleaning.kept_town_lines(feed, str(STUDY_YEAR))
+    ids = persist_table(spark, loading.resolve_town_ids(keys, all_deps, all_towns).select(
+        "line_no", "town_id"), "town-ids")
+    counts = cleaning.town_days(lines.join(ids, "line_no"), days, ["town_id"]).withColumnRenamed(
+        "count", "local_count")
+    return loading.build_local_facts(counts, read_table(spark, tables_dir, "local_daily"))
 
 
 def build_national_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New national facts for merged dates the warehouse lacks."""
-    return loading.build_national_facts(_merged_once(spark, tables_dir),
-                                        read_table(spark, tables_dir, "national_daily"),
+    """New national facts for the town feed's days that the warehouse lacks."""
+    feed = _town_feed(spark, tables_dir)
+    lines, days = cleaning.kept_town_lines(feed, str(STUDY_YEAR))
+    any_line = lines.select("line_no").limit(1).agg(F.count(F.lit(1)) > 0).scalar()
+    national = loading.national_figures(cleaning.clean_national_feed(
+        _national(spark, tables_dir), HOME_COUNTRY, STUDY_YEAR))
+    reported = national.where(F.col("date_reported").isin([d.date for d in days if d.date]) & any_line)
+    return loading.build_national_facts(reported, read_table(spark, tables_dir, "national_daily"),
                                         read_table(spark, tables_dir, "country"), HOME_COUNTRY)
 
 

@@ -25,10 +25,13 @@ from daytally.functions.text import (
 )
 from daytally.operators.ordering import first_order_value, keep_first, with_positions
 from daytally.sources.feeds import normalize_feed
+from daytally.sources.tables import persist_table
 
 # Column names of the town feed after lower-casing.
 DEPARTMENT, TOWN, POPULATION = "departamento", "municipio", "poblacion"
 IDENTITY_COLUMNS = (DEPARTMENT, TOWN, POPULATION)
+NATIONAL_FEED_COLUMNS = ("date_reported", "country_code", "country", "who_region", "new_cases",
+                         "cumulative_cases", "new_deaths", "cumulative_deaths")
 CODE_COLUMNS = ("codigo_departamento", "codigo_municipio")
 
 
@@ -119,25 +122,31 @@ def kept_town_lines(feed: DataFrame, year: str = "2020", order_col: str = "line_
         null_na_tokens(F.col(TOWN)).alias("town"), F.col(POPULATION),
         *[h.name for h in days],
     ).where(_valid_name(F.col("department")) & _valid_name(F.col("town")))
-    # The first line per town comes from a min aggregate over three narrow
-    # columns (partial aggregation, so a town repeated on a third of all lines
-    # costs no more than any other), and a semi join on the unique line number
-    # picks those lines.  The wide lines are hash-partitioned by line number to
-    # the session's full partition count: an explicit count, which adaptive
-    # execution does not coalesce on the small size before each line fans out
-    # into one row per day column.  A sort-merge semi join reuses this layout.
-    firsts = lines.groupBy("department", "town").agg(F.min(order_col).alias(order_col)).select(
-        order_col)
+    # A feed of many files is read by as many tasks and stays where it is; one in few
+    # files is spread out before each line becomes one row per day column.
     parts = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wide = lines.repartition(parts, order_col)
+    wide = lines if len(feed.inputFiles()) >= parts else lines.repartition(parts, order_col)
+    by_town = lines.groupBy("department", "town").agg(
+        F.min(order_col).alias("_first"), F.count(F.lit(1)).alias("_lines"))
     if rank_name is None:
-        return wide.join(firsts, order_col, "left_semi"), days
-    # Both sides carry the same explicit layout, so whichever side the planner
-    # streams (the other may be broadcast when small) fans out at full width.
+        # Few lines repeat a town.  They are stored, so that the planner knows their size
+        # and can broadcast them instead of shuffling the wide lines.
+        repeated = by_town.where("_lines > 1").drop("_lines")
+        later = persist_table(feed.sparkSession, lines.join(repeated, ["department", "town"]).where(
+            F.col(order_col) > F.col("_first")).select(order_col), "repeated-towns")
+        return wide.join(later, order_col, "left_anti"), days
+    firsts = by_town.select(F.col("_first").alias(order_col))
     ranked = with_positions(firsts, [order_col], name=rank_name).repartition(parts, order_col)
     return wide.join(ranked, order_col), days
 
 
+def town_keys(feed: DataFrame, year: str = "2020", order_col: str = "line_no") -> DataFrame:
+    """``(line_no, department, town, population)`` of the lines cleaning keeps."""
+    lines, _ = kept_town_lines(feed, year, order_col)
+    return with_counts(lines, {"population": null_na_tokens(F.col(POPULATION))},
+                       keep=[order_col, "department", "town"])
+
+
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

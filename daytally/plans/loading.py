@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.operators.batches import batch_of, batch_status, row_status, rows_in_batches
+from daytally.operators.batches import batch_of, batch_status, row_status
 from daytally.operators.keys import missing_keys, next_ids, single_id, unique_lookup
 from daytally.plans.cleaning import (
     DayHeader,
@@ -37,6 +37,12 @@ MERGED_COLUMNS = ("department", "town", "population", "date", "local_count", "da
 # ---------------------------------------------------------------- merge and blocks
 
 
+def national_figures(national: DataFrame) -> DataFrame:
+    """``(date_reported, national_count, national_cumulative)`` of a cleaned national series."""
+    return national.select("date_reported", F.col("new_deaths").alias("national_count"),
+                           F.col("cumulative_deaths").alias("national_cumulative"))
+
+
 def merge_lines(lines: DataFrame, days: list[DayHeader], national: DataFrame,
                 keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
     """Unpivots kept town lines to one row per line and day and attaches the
@@ -47,9 +53,7 @@ def merge_lines(lines: DataFrame, days: list[DayHeader], national: DataFrame,
     """
     local = town_days(lines, days, [*keep, "department", "town"]).withColumnRenamed(
         "count", "local_count")
-    nat = national.select(F.col("date_reported"),
-                          F.col("new_deaths").alias("national_count"),
-                          F.col("cumulative_deaths").alias("national_cumulative"))
+    nat = national_figures(national)
     return local.join(F.broadcast(nat), local["date"] == nat["date_reported"], "left")
 
 
@@ -106,12 +110,12 @@ def quarantine_failed_batches(batched: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- new warehouse rows
 
 
-def build_departments(merged: DataFrame, department: DataFrame, country: DataFrame,
+def build_departments(lines: DataFrame, department: DataFrame, country: DataFrame,
                       country_name: str) -> DataFrame:
-    """``(id, name, country_id)`` for department names of the merged rows that
+    """``(id, name, country_id)`` for department names of the town lines that
     the warehouse lacks (exact comparison); ids continue after the current
     maximum in code-point order of the names."""
-    names = merged.select(F.col("department").alias("name")).where(
+    names = lines.select(F.col("department").alias("name")).where(
         F.col("name").isNotNull()).distinct()
     new = missing_keys(names, department, ["name"])
     cid = single_id(country, F.col("name") == F.lit(country_name), "id", "country")
@@ -129,12 +133,12 @@ def _town_ids(towns: DataFrame) -> DataFrame:
                          "town_id", "town")
 
 
-def build_towns(merged: DataFrame, department: DataFrame, new_departments: DataFrame,
+def build_towns(lines: DataFrame, department: DataFrame, new_departments: DataFrame,
                 town: DataFrame) -> DataFrame:
     """``(id, name, population, department_id)`` for (department, town) pairs of
-    the merged rows that the warehouse lacks.  Existing towns are never updated;
+    the town lines that the warehouse lacks.  Existing towns are never updated;
     namesakes in other departments are separate towns."""
-    pairs = merged.where(F.col("department").isNotNull() & F.col("town").isNotNull()).groupBy(
+    pairs = lines.where(F.col("department").isNotNull() & F.col("town").isNotNull()).groupBy(
         "department", "town").agg(F.min("population").alias("population"))
     depts = department.select("id", "name").unionByName(new_departments.select("id", "name"))
     resolved = pairs.join(_department_ids(depts), "department")
@@ -144,37 +148,36 @@ def build_towns(merged: DataFrame, department: DataFrame, new_departments: DataF
         "id", "name", "population", "department_id")
 
 
-def resolve_town_ids(merged: DataFrame, departments: DataFrame, towns: DataFrame) -> DataFrame:
+def resolve_town_ids(lines: DataFrame, departments: DataFrame, towns: DataFrame) -> DataFrame:
     """Adds ``town_id`` by exact department name, then (department id, town name)."""
-    return (merged.join(_department_ids(departments.select("id", "name")), "department", "left")
+    return (lines.join(_department_ids(departments.select("id", "name")), "department", "left")
             .join(_town_ids(towns.select("id", "name", "department_id")),
                   ["department_id", "town"], "left"))
 
 
-def build_local_facts(merged: DataFrame, departments: DataFrame, towns: DataFrame,
-                      local_daily: DataFrame) -> DataFrame:
-    """``(date, number, town_id)``: one fact per merged row with a date whose
-    (date, town) is not stored yet; no deduplication among new rows.
+def build_local_facts(counts: DataFrame, local_daily: DataFrame) -> DataFrame:
+    """``(date, number, town_id)``: one fact per row of ``counts`` (town_id, date,
+    local_count) with a date whose (date, town) is not stored yet; no deduplication
+    among new rows.
 
-    ``departments`` and ``towns`` must already include the new rows.  Stored
-    facts are first cut to the merged rows' date range, which Parquet statistics
+    Stored facts are first cut to the new rows' date range, which Parquet statistics
     (or a date-partitioned layout) turn into skipped reads.
     """
-    dated = merged.where(F.col("date").isNotNull())
+    dated = counts.where(F.col("date").isNotNull())
     span = dated.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
-    facts = resolve_town_ids(dated, departments, towns).select(
+    facts = dated.select(
         "date", F.col("local_count").alias("number"), "town_id")
     stored = local_daily.where(F.col("date").between(span.getField("lo"), span.getField("hi")))
     return missing_keys(facts, stored, ["date", "town_id"]).select("date", "number", "town_id")
 
 
-def build_national_facts(merged: DataFrame, national_daily: DataFrame, country: DataFrame,
+def build_national_facts(reported: DataFrame, national_daily: DataFrame, country: DataFrame,
                          country_name: str) -> DataFrame:
-    """``(date, number, cumulative, country_id)`` for dates of the merged rows
-    with a national figure that the country's stored series lacks.  Days only in
+    """``(date, number, cumulative, country_id)`` for the dates of
+    ``reported`` (date_reported, national_count, national_cumulative) that the country's stored series lacks.  Days only in
     the national feed are never loaded."""
     cid = single_id(country, F.col("name") == F.lit(country_name), "id", "country")
-    days = merged.where(F.col("date_reported").isNotNull()).groupBy(
+    days = reported.where(F.col("date_reported").isNotNull()).groupBy(
         F.col("date_reported").alias("date")).agg(
         F.min("national_count").alias("number"), F.min("national_cumulative").alias("cumulative"))
     stored = national_daily.where(F.col("country_id") == cid)
@@ -224,15 +227,11 @@ def load_feeds(spark: SparkSession, town_feed: DataFrame, country_feed: DataFram
         flagged = row_status(batched, F.when(F.col("date").isNull(), F.lit("bad_date")))
     elif settings.scope == "batch":
         blocks = batch_status(batched, bad_for_batch())
-        bad_blocks = rows_in_batches(batched, blocks, "quarantined")
-        flagged = row_status(batched, F.when(F.col("date").isNull(), F.lit("bad_date"))
-                             .when(F.col("date_reported").isNull(), F.lit("no_national_figure"))
-                             .otherwise(F.lit("failed_batch"))).join(
-            bad_blocks.select("line_no", "day_header").withColumn("_bad", F.lit(True)),
-            ["line_no", "day_header"], "left").withColumn(
-            "reason", F.when(F.col("_bad"), F.col("reason"))).withColumn(
-            "status", F.when(F.col("_bad"), F.lit("quarantined")).otherwise(F.lit("accepted"))
-        ).drop("_bad")
+        reason = (F.when(F.col("date").isNull(), F.lit("bad_date"))
+                  .when(F.col("date_reported").isNull(), F.lit("no_national_figure"))
+                  .otherwise(F.lit("failed_batch")))
+        flagged = batched.join(blocks.select("batch_id", "status"), "batch_id").withColumn(
+            "reason", F.when(F.col("status") == "quarantined", reason))
     else:
         raise ValueError(f"unknown scope {settings.scope!r}")
 
@@ -243,7 +242,10 @@ def load_feeds(spark: SparkSession, town_feed: DataFrame, country_feed: DataFram
     n_quarantine = quarantine.count()
     quarantine.write.mode("append").parquet(quarantine_path)
 
-    accepted = flagged.where(F.col("status") == "accepted").select(*MERGED_COLUMNS)
+    accepted = flagged.where(F.col("status") == "accepted")
+    # Dimensions and keys are worked out once per line, not per line and day.
+    lines = persist_table(spark, accepted.groupBy("line_no", "department", "town").agg(
+        F.min("population").alias("population")), "loaded-lines")
 
     country = read_table(spark, warehouse, "country")
     has_country = country.where(F.col("name") == settings.country).limit(1).count() > 0
@@ -258,20 +260,22 @@ def load_feeds(spark: SparkSession, town_feed: DataFrame, country_feed: DataFram
 
     department = read_table(spark, warehouse, "department")
     appended["department"] = _append_counted(
-        spark, build_departments(accepted, department, country, settings.country),
+        spark, build_departments(lines, department, country, settings.country),
         warehouse, "department")
     department = read_table(spark, warehouse, "department")
 
     town = read_table(spark, warehouse, "town")
     no_new = department.limit(0)
     appended["town"] = _append_counted(
-        spark, build_towns(accepted, department, no_new, town), warehouse, "town")
+        spark, build_towns(lines, department, no_new, town), warehouse, "town")
     town = read_table(spark, warehouse, "town")
 
     local_daily = read_table(spark, warehouse, "local_daily")
+    ids = persist_table(spark, resolve_town_ids(lines, department, town).select(
+        "line_no", "town_id"), "town-ids")
+    counts = accepted.select("line_no", "date", "local_count").join(ids, "line_no")
     appended["local_daily"] = _append_counted(
-        spark, build_local_facts(accepted, department, town, local_daily), warehouse,
-        "local_daily")
+        spark, build_local_facts(counts, local_daily), warehouse, "local_daily")
 
     national_daily = read_table(spark, warehouse, "national_daily")
     appended["national_daily"] = _append_counted(

@@ -8,7 +8,9 @@ from every cell, and missing-value tokens become null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,3 +63,43 @@ def read_feed_csv(spark: SparkSession, path: str, order_column: str = "line_no")
     numbered = with_positions(ordered, ["_file", "_block", "_seq"], name="_line")
     return numbered.select(F.col("_line").cast("bigint").alias(order_column), *[
         F.col(f"`{n}`") for n in clean_names])
+
+
+#: One CSV record: everything up to a line break outside quotes.
+_RECORD = r'(?:[^"\n]++|"[^"]*+")++'
+
+
+def read_feed_files(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Reads whole CSV exports, one file per record set, every field as text:
+    the folders' partition columns, ``record_no`` (from 1, after the file's header)
+    and ``columns``, found by their lower-cased header names (null where a file lacks one).
+
+    Made for exports that were concatenated: byte-order marks, real at the start or
+    mis-decoded anywhere, go before the text is split, so a quoted field behind a mark
+    is still quoted.  Quoted fields may hold commas, doubled quotes and line breaks.
+    Empty lines are no records; missing-value tokens become null; header names that
+    collide fail the query.  Files are parsed in parallel, each by one task, so a file
+    must fit in a task's memory; :func:`read_feed_csv` splits large ones.
+    """
+    files = spark.read.text(path, wholetext=True)
+    keys = [c for c in files.columns if c != "value"]
+    text = F.regexp_replace(F.replace("value", F.lit(MISDECODED_BOM), F.lit("")), "^\ufeff", "")
+    found = F.regexp_extract_all(text, F.lit(_RECORD), F.lit(0))
+    records = F.filter(F.transform(found, lambda r: F.regexp_replace(r, r"\r\z", "")), lambda r: r != "")
+    fields = ", ".join(f"c{i} string" for i in range(len(columns)))
+
+    def parsed(record: str) -> Column:
+        row = F.from_csv(F.col(record), fields, {"escape": '"', "multiLine": "true"})
+        return F.array(*[row[f"c{i}"] for i in range(len(columns))])
+
+    headers = files.select(*keys, records.alias("_records")).where(F.size("_records") > 1).select(
+        *keys, F.col("_records")[0].alias("_header"), F.expr("slice(_records, 2, size(_records))").alias("_records")
+    ).withColumn("_names", F.transform(parsed("_header"), F.lower))
+    checked = headers.withColumn("_names", F.when(
+        F.size(F.array_distinct("_names")) < F.size("_names"), F.raise_error(F.lit("header names collide"))
+    ).otherwise(F.col("_names")))
+    rows = checked.select(*keys, "_names", F.posexplode("_records").alias("_at", "_record")).select(
+        *keys, "_names", (F.col("_at") + 1).cast("bigint").alias("record_no"), parsed("_record").alias("_fields"))
+    return rows.select(*keys, "record_no", *[
+        null_na_tokens(F.get("_fields", F.array_position("_names", name).cast("int") - 1)).alias(name)
+        for name in columns])
