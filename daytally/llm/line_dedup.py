@@ -6,12 +6,12 @@ position) shares at least 80% of the words of both.  Lines of fewer than ``min_w
 different words stay: short lines repeat by nature.
 
 Lines with equal sets are one class, represented by its first line.  Each class lists
-its words by rarity: long words first, the counted most frequent words of the corpus
-last.  Two similar sets then share a word in their prefixes, which are short.  Position,
-length and a 64-bit parity map of each set rule out nearly all chance meetings before
-any text is fetched; the rest is verified on all words.  First every class is compared
-with the earliest class per prefix word, which settles the large groups of variants;
-only classes that are still open meet all earlier ones.
+its words by rarity, as counted over the whole corpus.  Two similar sets then share a
+word in their prefixes, which are short.  Position, length and a 64-bit parity map of
+each set rule out nearly all chance meetings before any text is fetched; the rest is
+verified on all words.  First every class is compared with the earliest class per prefix
+word, which settles the large groups of variants; only classes that are still open meet
+all earlier ones.
 
 Null texts have no lines to remove, and stay null.  ``doc_id`` must be unique.
 """
@@ -20,38 +20,49 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.sources.tables import persist_table, work_dir
 
 PERCENT = 80
 MIN_WORDS = 5
-FREQUENT_WORDS = 100
+#: Words are counted in this many groups by hash, so that the counts have a fixed size.
+#: A rare word in the group of a frequent one counts as frequent, which costs little.
+COUNTED_GROUPS = 65536
 
-_SPACE = r"[\\x20\\x09-\\x0D]+"
-#: A word as a number: 5 bits that fall with its length, then 57 bits of hash.  Longer
-#: words are rarer, so numbers in ascending order are roughly words by rarity.
-_WORD = "(shiftleft(31L - least(length(word), 31), 57) | (xxhash64(word) & 144115188075855871L))"
-_SET = f"array_distinct(transform(array_remove(split(line_text, '{_SPACE}'), ''), word -> {_WORD}))"
+#: The different words of a line, as hashes.
+_SET = "array_remove(array_distinct(transform(split(line_text, ' '), word -> xxhash64(word))), xxhash64(''))"
 #: Bit i tells whether the number of words with the last six bits i is odd.  Two sets
 #: differ in at least as many words as their maps differ in bits.
 _PARITY = "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, cast(word & 63 as int)))"
-#: Prefix words are stored in 40 bits; a chance match only adds a pair to verify.
+#: Prefix words are stored in 41 bits; a chance match only adds a pair to verify.
 _SHORT = 22
 
 
+def _plain_spaces(text: str) -> Column:
+    """The text with every white space but line breaks as a space."""
+    plain = F.col(text)
+    for space in "\t\x0b\x0c\r":
+        plain = F.replace(plain, F.lit(space), F.lit(" "))
+    return plain
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line`` (from 0) and ``line_text``."""
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "line_text"))
+    return docs.select("doc_id", F.posexplode(F.split(_plain_spaces("text"), "\n")).alias("line", "line_text"))
 
 
-def frequent_words(docs: DataFrame, count: int = FREQUENT_WORDS) -> list[int]:
-    """Numbers of about the ``count`` most frequent words of all documents, rarest first.
+def word_frequencies(docs: DataFrame) -> list[int]:
+    """How often the words of each group occur in all documents, as a power of two.
     Any fixed order of words gives right results; this one keeps prefixes selective."""
-    words = docs.select(F.explode(F.expr(f"split(text, '{_SPACE}')")).alias("word")).where("word <> ''")
-    top = words.agg(F.expr(f"approx_top_k({_WORD}, {count}, {count * 40})").alias("top")).first().top
-    return [row.item for row in reversed(top or [])]
+    text = F.replace(_plain_spaces("text"), F.lit("\n"), F.lit(" "))
+    words = docs.select(F.explode(F.split(text, " ")).alias("word"))
+    group = F.xxhash64("word").bitwiseAND(COUNTED_GROUPS - 1).alias("at")
+    powers = [0] * COUNTED_GROUPS
+    for at, power in words.groupBy(group).agg(F.floor(F.log2(F.count("*")))).collect():
+        powers[at] = power
+    return powers
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -61,8 +72,8 @@ def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     involved = pairs.select("doc_id", "line").unionByName(
         pairs.select(F.col("to_doc_id").alias("doc_id"), F.col("to_line").alias("line"))
     ).distinct()
-    texts = persist_table(spark, _lines(docs).join(involved, ["doc_id", "line"], "left_semi"), "line-texts")
-    sets = texts.select("doc_id", "line", F.expr(_SET).alias("a"))
+    words = _lines(docs).join(involved, ["doc_id", "line"], "left_semi").select("doc_id", "line", F.expr(_SET).alias("a"))
+    sets = persist_table(spark, words, "compared-lines")
     others = sets.toDF("to_doc_id", "to_line", "b")
     shared = F.size(F.array_intersect("a", "b"))
     similar = pairs.join(sets, ["doc_id", "line"]).join(others, ["to_doc_id", "to_line"]).where(
@@ -74,15 +85,16 @@ def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc_id, line)`` of all lines to remove."""
     spark = docs.sparkSession
-    last = ", ".join(f"{word}L" for word in frequent_words(docs))
-    frequent = f"array({last})" if last else "cast(array() as array<bigint>)"
-
-    by_rarity = f"concat(array_except(words, {frequent}), array_intersect({frequent}, words))"
-    prefix = f"slice({by_rarity}, 1, size(words) - cast(ceil(size(words) * {percent} / 100) as int) + 1)"
+    # A word is a number: 6 bits for its frequency, then 57 bits of its hash.
+    powers = f"cast(split('{','.join(map(str, word_frequencies(docs)))}', ',') as array<bigint>)"
+    number = f"shiftleft(get({powers}, cast(word & {COUNTED_GROUPS - 1} as int)), 57) | (word & {2**57 - 1}L)"
+    prefix = f"slice(words, 1, size(words) - cast(ceil(size(words) * {percent} / 100) as int) + 1)"
     # Filtered only when read again, so that the sets are not built a second time for it.
-    lines = persist_table(spark, _lines(docs).withColumn("words", F.sort_array(F.expr(_SET))).select(
+    lines = persist_table(spark, _lines(docs).withColumn(
+        "words", F.sort_array(F.expr(f"transform({_SET}, word -> {number})"))
+    ).select(
         "doc_id", "line", F.size("words").alias("n"), F.expr(_PARITY).alias("bits"),
-        F.xxhash64("words").alias("key"), F.xxhash64(F.reverse("words")).alias("key2"),
+        F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key2"),
         F.expr(f"transform({prefix}, word -> shiftright(word, {_SHORT}))").alias("prefix"),
     ), "line-sets").where(F.col("n") >= min_words)
     classes = lines.groupBy("key", "key2").agg(
@@ -93,10 +105,12 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
     # finds the earliest class of the others.  The result is kept in buckets of the word,
     # so that joining it with itself moves nothing.
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    postings = classes.select("doc_id", "line", "n", "bits", F.posexplode("prefix").alias("at", "word"))
+    postings = classes.select("*", F.posexplode("prefix").alias("at", "word")).withColumn(
+        "before", F.get("prefix", F.col("at") - 1)
+    ).drop("prefix")
     by_word = Window.partitionBy("word").orderBy("doc_id", "line")
-    place = ("doc_id", "line", "n", "bits", "at")
-    head = F.first(F.struct(*[F.col(c).alias(f"to_{c}") for c in place])).over(by_word)
+    place = ("doc_id", "line", "n", "bits", "at", "before")
+    head = F.first(F.struct(*[F.col(c).alias(f"to_{c}") for c in place[:-1]])).over(by_word)
     table = f"shared_words_{uuid.uuid4().hex}"
     postings.repartition(buckets, "word").withColumns({"head": head, "after": F.lead("n").over(by_word)}).where(
         "after is not null or head.to_doc_id <> doc_id or head.to_line <> line"
@@ -113,11 +127,13 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
         f"and (100 + {percent}) * least(n - at, to_n - to_at) >= {percent} * (n + to_n) "
         f"and (100 + {percent}) * bit_count(bits ^ to_bits) <= (100 - {percent}) * (n + to_n)"
     )
+    # Two classes that also share the word before have met there.
+    first_meeting = ~F.coalesce(F.col("before") == F.col("to_before"), F.lit(False))
     pair = ["doc_id", "line", "to_doc_id", "to_line"]
     settled = _similar(docs, shared.select("*", "head.*").where(possible).select(*pair), percent)
     still_open = shared.drop("head").join(settled, ["doc_id", "line"], "left_anti")
     earlier = shared.select("word", *[F.col(c).alias(f"to_{c}") for c in place])
-    rest = _similar(docs, still_open.join(earlier, "word").where(possible).select(*pair), percent)
+    rest = _similar(docs, still_open.join(earlier, "word").where(possible & first_meeting).select(*pair), percent)
     spark.sql(f"DROP TABLE {table}")
 
     # A class goes with all its lines if its first one does; else that one stays.
