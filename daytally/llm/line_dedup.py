@@ -29,7 +29,7 @@ PERCENT = 80
 MIN_WORDS = 5
 #: Words are counted in this many groups by hash, so that the counts have a fixed size.
 #: A rare word in the group of a frequent one counts as frequent, which costs little.
-COUNTED_GROUPS = 65536
+COUNTED_GROUPS = 262144
 
 #: The different words of a line, as hashes.
 _SET = "array_remove(array_distinct(transform(split(line_text, ' '), word -> xxhash64(word))), xxhash64(''))"
