@@ -180,6 +180,12 @@ def town_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rankings.group_means(trim_outliers(spark, tables_dir), "town", dataset.MEASURES)
 
 
+def department_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly deaths per 100,000 inhabitants and department."""
+    return dataset.department_incidence(
+        *[read_table(spark, tables_dir, t) for t in ("local_daily", "town", "department")])
+
+
 def department_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of each measure per department over trimmed rows."""
     return rankings.group_means(trim_outliers(spark, tables_dir), "department", dataset.MEASURES)

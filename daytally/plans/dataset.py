@@ -70,6 +70,24 @@ def local_running_total(local_daily: DataFrame, national_daily: DataFrame, town:
     return daily_totals(facts, "date", "local_count", "day_total", "running_total")
 
 
+def department_incidence(local_daily: DataFrame, town: DataFrame, department: DataFrame) -> DataFrame:
+    """Deaths per 100,000 inhabitants by department and calendar month, over all stored
+    facts of known towns.  The population is that of all the department's towns.  The
+    rate is null where the population is 0; departments with equal names stay apart."""
+    # Summed per town before any join, so that the joins see one row per town and month.
+    monthly = local_daily.groupBy(
+        "town_id", F.trunc("date", "month").alias("month")
+    ).agg(F.sum("number").alias("deaths"))
+    places = town.select(F.col("id").alias("town_id"), "department_id")
+    deaths = monthly.join(places, "town_id").groupBy("department_id", "month").agg(F.sum("deaths").alias("deaths"))
+    inhabitants = town.groupBy("department_id").agg(F.sum("population").alias("population"))
+    names = department.select(F.col("id").alias("department_id"), F.col("name").alias("department"))
+    rate = F.col("deaths") / F.nullif("population", F.lit(0)) * 100000
+    return deaths.join(inhabitants, "department_id").join(names, "department_id").select(
+        "department_id", "department", "month", "deaths", "population", rate.alias("rate")
+    )
+
+
 def trim_outliers(dataset: DataFrame, count_range: tuple[int, int] = (5, 20),
                   k: float = 1.5) -> DataFrame:
     """Rows with local_count in ``count_range`` (inclusive), then population

@@ -260,3 +260,12 @@ WHERE measure IN ('local_cumulative', 'national_cumulative') AND position <= 10"
 
 TOP_TOWNS_BY_CUMULATIVE_MEAN_SQL = _top_cumulative("town")
 TOP_DEPARTMENTS_BY_CUMULATIVE_MEAN_SQL = _top_cumulative("department")
+
+DEPARTMENT_INCIDENCE_SQL = """
+SELECT d.id AS department_id, d.name AS department, CAST(date_trunc('month', f.date) AS DATE) AS month,
+       CAST(sum(f.number) AS BIGINT) AS deaths, CAST(any_value(p.population) AS BIGINT) AS population,
+       CAST(sum(f.number) AS DOUBLE) / nullif(any_value(p.population), 0) * 100000 AS rate
+FROM local_daily f JOIN town t ON f.town_id = t.id JOIN department d ON t.department_id = d.id
+JOIN (SELECT department_id, sum(population) AS population FROM town GROUP BY department_id) p
+  ON p.department_id = d.id
+GROUP BY d.id, d.name, month"""

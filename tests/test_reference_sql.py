@@ -29,6 +29,7 @@ CASES = {
     "pairwise_density": (jobs.pairwise_density, d.PAIRWISE_DENSITY_SQL),
     "department_frequency": (jobs.department_frequency, d.DEPARTMENT_FREQUENCY_SQL),
     "top_town_frequencies": (jobs.top_town_frequencies, d.TOP_TOWN_FREQUENCIES_SQL),
+    "department_incidence": (jobs.department_incidence, d.DEPARTMENT_INCIDENCE_SQL),
     "town_mean_ranking": (jobs.town_mean_ranking, d.TOWN_MEAN_RANKING_SQL),
     "top_towns_by_cumulative_mean": (jobs.top_towns_by_cumulative_mean,
                                      d.TOP_TOWNS_BY_CUMULATIVE_MEAN_SQL),
@@ -65,7 +66,7 @@ def test_job_matches_reference_sql(spark, data_dir, name):
     assert compare(job(spark, folder), sql, folder) == []
 
 
-@pytest.mark.parametrize("name", ["analysis_dataset", "clean_local_feed", "merge_sources",
+@pytest.mark.parametrize("name", ["analysis_dataset", "department_incidence", "clean_local_feed", "merge_sources",
                                   "national_feed_rejects", "warehouse_integrity_check"])
 def test_odd_tables(spark, data_dir, name):
     """The copy with nulls, repeated rows and repeated keys."""
