@@ -2,10 +2,14 @@
 functions only.
 
 A line is the set of its words.  It is removed if an earlier line (by document, then
-position) shares at least 80% of the words of both.  Lines of fewer than ``min_words``
-different words stay: short lines repeat by nature.
+position) shares at least 80% of the words of both.  Lines without a word stay.
 
-Lines with equal sets are one class, represented by its first line.  Each class lists
+Some scripts put no spaces between words.  There each ideograph is a word.  Kana, Thai,
+Lao, Tibetan, Burmese and Khmer have so few letters that long lines share nearly all of
+them, so each letter counts together with the two that follow.
+
+Lines with equal sets are one class, represented by its first line.  Sets too small to
+be similar to any other are settled by that.  Each other class lists
 its words by rarity, as counted over the whole corpus.  Two similar sets then share a
 word in their prefixes, which are short.  Position, length and a 64-bit parity map of
 each set rule out nearly all chance meetings before any text is fetched; the rest is
@@ -26,11 +30,15 @@ from pyspark.sql import functions as F
 from daytally.sources.tables import persist_table, work_dir
 
 PERCENT = 80
-MIN_WORDS = 5
 #: Words are counted in this many groups by hash, so that the counts have a fixed size.
 #: A rare word in the group of a frequent one counts as frequent, which costs little.
 COUNTED_GROUPS = 262144
 
+_IDEOGRAPHS = r"[\u3005-\u3007\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+_LETTERS = r"[\u0E01-\u0E4E\u0E81-\u0EDF\u0F00-\u0FBC\u1000-\u109F\u1780-\u17DD\u3041-\u309F\u30A1-\u30FF\uFF66-\uFF9F]"
+#: A word of a script without spaces.
+_UNSPACED = f"{_IDEOGRAPHS}|{_LETTERS}(?=({_LETTERS}{{0,2}}))"
+
 #: The different words of a line, as hashes.
 _SET = "array_remove(array_distinct(transform(split(line_text, ' '), word -> xxhash64(word))), xxhash64(''))"
 #: Bit i tells whether the number of words with the last six bits i is odd.  Two sets
@@ -40,9 +48,11 @@ _PARITY = "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, cast(word &
 _SHORT = 22
 
 
-def _plain_spaces(text: str) -> Column:
-    """The text with every white space but line breaks as a space."""
-    plain = F.col(text)
+def _spaced(text: str) -> Column:
+    """The text with every white space but line breaks as a space, and with spaces
+    around the words of scripts that have none."""
+    ascii_only = F.octet_length(text) == F.length(text)
+    plain = F.when(ascii_only, F.col(text)).otherwise(F.regexp_replace(text, _UNSPACED, " $0$1 "))
     for space in "\t\x0b\x0c\r":
         plain = F.replace(plain, F.lit(space), F.lit(" "))
     return plain
@@ -50,13 +60,13 @@ def _plain_spaces(text: str) -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line`` (from 0) and ``line_text``."""
-    return docs.select("doc_id", F.posexplode(F.split(_plain_spaces("text"), "\n")).alias("line", "line_text"))
+    return docs.select("doc_id", F.posexplode(F.split(_spaced("text"), "\n")).alias("line", "line_text"))
 
 
 def word_frequencies(docs: DataFrame) -> list[int]:
     """How often the words of each group occur in all documents, as a power of two.
     Any fixed order of words gives right results; this one keeps prefixes selective."""
-    text = F.replace(_plain_spaces("text"), F.lit("\n"), F.lit(" "))
+    text = F.replace(_spaced("text"), F.lit("\n"), F.lit(" "))
     words = docs.select(F.explode(F.split(text, " ")).alias("word"))
     group = F.xxhash64("word").bitwiseAND(COUNTED_GROUPS - 1).alias("at")
     powers = [0] * COUNTED_GROUPS
@@ -82,7 +92,7 @@ def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return persist_table(spark, similar.select("doc_id", "line").distinct(), "similar-lines")
 
 
-def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``(doc_id, line)`` of all lines to remove."""
     spark = docs.sparkSession
     # A word is a number: 6 bits for its frequency, then 57 bits of its hash.
@@ -96,7 +106,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
         "doc_id", "line", F.size("words").alias("n"), F.expr(_PARITY).alias("bits"),
         F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key2"),
         F.expr(f"transform({prefix}, word -> shiftright(word, {_SHORT}))").alias("prefix"),
-    ), "line-sets").where(F.col("n") >= min_words)
+    ), "line-sets").where(F.col("n") > 0)
     classes = lines.groupBy("key", "key2").agg(
         F.min(F.struct("doc_id", "line", "n", "bits", "prefix")).alias("first")
     ).select("first.*")
@@ -105,7 +115,9 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
     # finds the earliest class of the others.  The result is kept in buckets of the word,
     # so that joining it with itself moves nothing.
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    postings = classes.select("*", F.posexplode("prefix").alias("at", "word")).withColumn(
+    # The nearest that another set comes to one of n words is n of n + 1.
+    comparable = classes.where(100 * F.col("n") >= percent * (F.col("n") + 1))
+    postings = comparable.select("*", F.posexplode("prefix").alias("at", "word")).withColumn(
         "before", F.get("prefix", F.col("at") - 1)
     ).drop("prefix")
     by_word = Window.partitionBy("word").orderBy("doc_id", "line")
@@ -142,9 +154,9 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
     return persist_table(spark, lines.select("doc_id", "line").join(kept, ["doc_id", "line"], "left_anti"), "removed-lines")
 
 
-def without_repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` without their repeated lines; all columns stay, ``text`` is shortened."""
-    removed = repeated_lines(docs, percent, min_words).groupBy("doc_id").agg(F.collect_set("line").alias("_removed"))
+    removed = repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line").alias("_removed"))
     kept = F.expr("array_join(filter(split(text, '\\n'), (line, i) -> not array_contains(_removed, i)), '\\n')")
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept)
     return docs.join(removed, "doc_id", "left").withColumn("text", text).select(*docs.columns)

@@ -132,8 +132,8 @@ def test_repeated_lines_match_all_pairs(docs, empty):
     seen, want = [], set()
     for k, text in sorted(_text(docs).items()):
         for i, line in enumerate(text.split("\n")):
-            words = set(WORDS.findall(line))
-            if len(words) >= 5:
+            words = set(WORDS.findall(re.sub("([汉字])", r" \1 ", line)))
+            if words:
                 if any(100 * len(words & s) >= 80 * len(words | s) for s in seen):
                     want.add((k, i))
                 seen.append(words)
@@ -143,6 +143,16 @@ def test_repeated_lines_match_all_pairs(docs, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_short_and_unspaced_lines_are_compared(spark):
+    # Made-up lines; the two Thai ones share nearly all letters, not their order.
+    thai = "กขคงจฉชซดตถทนบปผพมยรลวสหอ"
+    texts = ["menu", "a b c d\n\n \na b c", "menu\nc b a\nd e", "x a b c d\na b c e", "\n",
+             "今天天气很好我们去公园散步", "今天天气很好我们去公园散步吧\n明天下雨在家看书", thai, thai[::-1], thai + "ก"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.line) for r in line_dedup.repeated_lines(table).collect()}
+    assert got == {(2, 0), (2, 1), (3, 0), (6, 0), (9, 0)}
+
+
 def test_benchmark_passages_and_blocks(spark, docs, empty):
     prose = _texts()
     items = spark.createDataFrame(
