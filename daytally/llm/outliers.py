@@ -7,8 +7,8 @@ from medians, each step keeps the three quarters of rows nearest to the centre a
 takes mean and covariance from them, which never raises the determinant.
 
 Null and empty texts have no words and all counts 0.  Null languages and sources
-count as a kind of their own.  Kinds with few rows are judged with their language, and
-languages with few rows with everything.
+count as a kind of their own.  Kinds with few rows are judged by the estimate for all
+rows of their language, and those of languages with few rows by that for all rows.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def _moments(rows: DataFrame, kind: str, columns: list[str], floors: list[float]
 
 def _distances(rows: DataFrame, moments: DataFrame, kind: str, columns: list[str], name: str) -> DataFrame:
     """``rows`` with the squared Mahalanobis distance to the centre of their kind."""
-    out = rows.drop(name).join(moments, kind)
+    out = rows.drop(name).join(F.broadcast(moments), kind)
     for i, column in enumerate(columns):
         rest = F.col(column) - F.col(f"m{i}")
         for k in range(i):
@@ -102,25 +102,31 @@ def robust_distances(
     rows: DataFrame, columns: list[str], floors: list[float], usual: float, min_rows: int = MIN_ROWS
 ) -> DataFrame:
     """``rows`` (with ``lang`` and ``source``) plus ``distance``: squared Mahalanobis
-    distance by the estimate for the row's kind, scaled so that its median is ``usual``,
-    the median for normal data.  ``floors`` are the smallest standard deviations that
+    distance by the estimate for the row's kind, scaled so that the median of all rows in
+    the estimate is ``usual``, the median for normal data.  ``floors`` are the smallest standard deviations that
     count as real.  The columns must not be null."""
     kinds = rows.groupBy("lang", "source").agg(F.count("*").alias("_n"))
-    named = kinds.withColumn("_of_lang", F.sum("_n").over(Window.partitionBy("lang"))).select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-        F.when(F.col("_n") >= min_rows, F.to_json(F.struct("lang", "source")))
-        .when(F.col("_of_lang") >= min_rows, F.to_json(F.struct("lang")))
-        .otherwise("").alias("_kind"),
+    # Nulls are written out, so that no kind has the name of its language.
+    own, lang = (F.to_json(F.struct(*names), {"ignoreNullFields": "false"}) for names in (("lang", "source"), ("lang",)))
+    judged_by = kinds.withColumn("_of_lang", F.sum("_n").over(Window.partitionBy("lang"))).withColumn(
+        "_by", F.when(F.col("_n") >= min_rows, own).when(F.col("_of_lang") >= min_rows, lang).otherwise("")
     )
+    # A row counts in every estimate that covers it and that some row is judged by.
+    used = judged_by.select(F.col("_by").alias("_kind")).distinct()
+    named = judged_by.select(
+        F.col("lang").alias("_lang"), F.col("source").alias("_source"), "_by",
+        F.explode(F.array(own, lang, F.lit(""))).alias("_kind"),
+    ).join(used, "_kind", "left_semi").withColumn("_judged", F.col("_kind") == F.col("_by")).drop("_by")
     placed = rows.join(
         named, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     ).drop("_lang", "_source")
     placed = persist_table(rows.sparkSession, placed, "outliers")
 
+    # What is known per kind is broadcast, so that the rows of a large kind stay spread.
     middle = placed.groupBy("_kind").agg(
         *[F.percentile_approx(c, 0.5, 1000).alias(f"m{i}") for i, c in enumerate(columns)]
     )
-    spread = placed.join(middle, "_kind").groupBy("_kind").agg(
+    spread = placed.join(F.broadcast(middle), "_kind").groupBy("_kind").agg(
         *[F.first(f"m{i}").alias(f"m{i}") for i in range(len(columns))],
         *[(1.4826 * F.percentile_approx(F.abs(F.col(c) - F.col(f"m{i}")), 0.5, 1000) + floors[i]).alias(f"l{i}_{i}")
           for i, c in enumerate(columns)],
@@ -128,13 +134,15 @@ def robust_distances(
     near = _distances(placed, spread, "_kind", columns, "distance")
     for _ in range(STEPS):
         limit = near.groupBy("_kind").agg(F.percentile_approx("distance", NEAREST, 1000).alias("_limit"))
-        kept = near.join(limit, "_kind").where("distance <= _limit").drop("_limit")
+        kept = near.join(F.broadcast(limit), "_kind").where("distance <= _limit").drop("_limit")
         # The moments have one row per kind; written down so that steps don't nest.
         moments = persist_table(rows.sparkSession, _moments(kept, "_kind", columns, floors), "moments")
         near = _distances(placed, moments, "_kind", columns, "distance")
     middle = near.groupBy("_kind").agg(F.percentile_approx("distance", 0.5, 1000).alias("_middle"))
     scale = F.greatest(F.col("_middle") / usual, F.lit(1.0))
-    return near.join(middle, "_kind").withColumn("distance", F.col("distance") / scale).drop("_kind", "_middle")
+    return near.where("_judged").join(F.broadcast(middle), "_kind").withColumn("distance", F.col("distance") / scale).drop(
+        "_kind", "_judged", "_middle"
+    )
 
 
 #: Transformed statistics, the smallest deviation that counts as real in each, and the

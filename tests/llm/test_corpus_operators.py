@@ -190,6 +190,19 @@ def test_an_extreme_text_is_an_outlier(spark):
     assert [r.doc_id for r in outliers.screen_documents(table).where("not kept").collect()] == [999]
 
 
+def test_small_kinds_are_judged_by_all_rows_of_their_language(spark):
+    rng = random.Random(4)
+    rows = [(i, "en", "large", rng.gauss(0, 1), rng.gauss(0, 1)) for i in range(300)]
+    rows += [(400 + i, "es", None, rng.gauss(0, 1), rng.gauss(0, 1)) for i in range(300)]
+    rows += [(904, "es", "small", 0.0, 0.1), (900, "en", "small", 50.0, 50.0), (901, "en", "other", 0.1, 0.0), (902, "fr", None, -50.0, 50.0), (903, None, "x", 0.0, 0.1)]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, source string, a double, b double")
+    judged = outliers.robust_distances(table, ["a", "b"], [0.1, 0.1], 1.386)
+    assert judged.columns == [*table.columns, "distance"]
+    got = {r.doc_id: r.distance for r in judged.collect()}
+    assert len(got) == judged.count() == len(rows)
+    assert {k for k, distance in got.items() if distance > 36} == {900, 902}
+
+
 def test_line_model_separates_junk():
     rng = random.Random(1)
     clean = [". ".join(" ".join(rng.choice(["sun", "moon", "river", "stone", "walks", "green"]) + str(k) * 0 for k in range(4)) for _ in range(3)) for _ in range(80)]
