@@ -86,6 +86,34 @@ def test_rounds_hold_the_target_proportions():
     assert [rounds.sent(q, 1000) for q in range(3)] == rounds.totals
 
 
+def test_every_sequence_holds_the_target_proportions(spark, tokenizer):
+    texts = [(i, "a b c d e f g h i " * 20, f"s{i % 10 // 4}") for i in range(60)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    sent = Counter()
+    for p in packing.pack_documents(table, tokenizer, sequence=100).collect():
+        sent[p.sequence_id, p.queue] += p.length
+    last = max(number for number, _ in sent)
+    assert last > 50
+    for number in range(last):
+        for queue, want in {"s0": 40, "s1": 40, "s2": 20}.items():
+            assert abs(sent[number, queue] - want) <= 3
+
+
+def test_many_sources_keep_their_weights(spark, tokenizer):
+    rows = [(i, "a b c d e f g h i " * 9, f"s{max(0, i - 50)}") for i in range(1200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    first = packing.pack_documents(table, tokenizer, {"s0": 10**6}, sequence=500).where("sequence_id = 0")
+    assert first.where("queue = 's0'").agg({"length": "sum"}).first()[0] >= 490
+
+
+def test_emptied_queues_leave_their_part_to_the_others():
+    rounds = packing.Rounds(totals=[1000, 1000, 50], shares=[1, 1, 1], size=100)
+    later = [rounds.sent(q, 11) - rounds.sent(q, 10) for q in range(3)]
+    assert later == [50, 50, 0]
+    for queue, total in enumerate([1000, 1000, 50]):
+        assert sum(int(rounds.pieces(queue, at, 10)[0].sum()) for at in range(0, total, 10)) == total
+
+
 def test_token_store_round_trip(spark, docs, empty, tokenizer, scratch):
     plain = Tokenizer.from_file(tokenizer)
     token_store.write_store(docs, f"{scratch}/full", tokenizer)
