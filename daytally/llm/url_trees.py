@@ -114,16 +114,18 @@ class UrlTrees:
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], sample: int = SAMPLE_URLS) -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, ``rule`` (null if none fits) and
-    ``verdict``.  The trees learn from at most ``sample`` URLs that a rule decides,
-    picked by a hash of the URL."""
+    ``verdict``.  The trees learn from about ``sample`` different URLs that a rule decides,
+    picked by a hash of the URL from each verdict in proportion."""
     host, path = host_and_path(F.col("url"))
     parsed = pages.select("page_id", "url").withColumns({"host": host, "path": path})
     ruled = parsed.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     blocking = F.col("rule").isin([r for r, verdict in rules.items() if verdict == BLOCK])
-    examples = (
-        ruled.where(F.col("rule").isNotNull()).select("url", blocking.cast("int").alias("label"))
-        .orderBy(F.xxhash64("url"), "url").limit(sample).collect()
-    )
+    labelled = ruled.where(F.col("rule").isNotNull()).select("url", blocking.cast("int").alias("label")).distinct()
+    counts = {r.label: r.n for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    examples = []
+    for label, n in sorted(counts.items()):
+        share = math.ceil(sample * n / sum(counts.values()))  # at least one of each verdict
+        examples += labelled.where(F.col("label") == label).orderBy(F.xxhash64("url"), "url").limit(share).collect()
     trees = UrlTrees(pages.sparkSession, [(r.url, r.label) for r in examples])
     decision = F.when(F.col("rule").isNotNull(), blocking).otherwise(F.col("blocked"))
     return trees.judge(ruled).select(

@@ -262,6 +262,14 @@ def test_urls_follow_the_longest_rule(spark):
     assert url_trees.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_repeated_urls_do_not_crowd_out_a_verdict(spark):
+    urls = [f"http://good.org/page{k}" for k in range(10)] + [f"http://bad.biz/x/y/z/{k}?a=1&b=2&c=3" for k in range(10)]
+    urls = urls * 25 + ["http://other.biz/x/y/z/5?a=1&b=2&c=3", "http://other.org/page5"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = url_trees.judge_urls(pages, {"good.org/": "allow", "bad.biz/": "block"}, sample=20)
+    assert [r.verdict for r in judged.where("rule is null").orderBy("page_id").collect()] == ["block", "allow"]
+
+
 def test_archives_round_trip(spark, scratch):
     html = [None, "", "é" * 500, "é" * 500, "x" * 999, "x" * 999, "a\r\n\r\nWARC/1.1\r\n\r\n" * 90, "é" * 500]
     pages = spark.createDataFrame([(i, None if i == 1 else f"http://h/{i} \n", h) for i, h in enumerate(html)], "page_id long, url string, html string")
