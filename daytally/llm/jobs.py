@@ -7,11 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.llm import decontamination, hyperminhash, language_id, line_dedup, outliers, packing, quality_crf, token_store, url_trees, warc
+from daytally.llm import (
+    decontamination,
+    hyperminhash,
+    language_id,
+    lattice_lm,
+    line_dedup,
+    outliers,
+    packing,
+    quality_crf,
+    token_store,
+    url_trees,
+    warc,
+    whitening,
+)
 from daytally.llm.columns import held_out
 from daytally.sources.tables import read_table, work_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 #: Verdict per host and path start; the longest fitting rule holds.
 URL_RULES = {
     "org/": url_trees.ALLOW,
@@ -104,3 +118,19 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id").join(removed, "doc_id", "left").select(
         "doc_id", F.coalesce("lines", F.array().cast("array<int>")).alias("removed_lines")
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight main components, scaled to variance one."""
+    white = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    # Beyond 64 bits the squared deviation is null here; the operator has it in full.
+    return white.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, by word counts and by a subword lattice that
+    learn from the documents outside a held-out seventh."""
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    pieces = lattice_lm.piece_scores(os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE))
+    scored = lattice_lm.score_texts(read_table(spark, tables_dir, "documents"), pieces, ~held)
+    return scored.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
