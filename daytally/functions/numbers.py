@@ -21,9 +21,10 @@ def _integer_of_number(c: Column) -> Column:
     part = [F.regexp_extract(c, NUMBER_PATTERN, k) for k in range(5)]
     digits = F.ltrim(F.concat(part[2], part[3]), F.lit("0"))
     short = F.rtrim(digits, F.lit("0"))
-    exponent = F.when(part[4] == "", F.lit(0)).otherwise(part[4].try_cast("bigint"))
+    # Null beyond 32 bits: such a number is neither whole nor in range, unless it is 0.
+    exponent = F.when(part[4] == "", F.lit(0)).otherwise(part[4].try_cast("int")).cast("bigint")
     zeros = exponent - F.length(part[3]) + F.length(digits) - F.length(short)
-    whole = F.concat(part[1], short, F.repeat(F.lit("0"), zeros.cast("int")))
+    whole = F.concat(part[1], short, F.repeat(F.lit("0"), F.least(zeros, F.lit(_LONG_DIGITS)).try_cast("int")))
     return F.when(short == "", F.lit(0).cast("bigint")).when(
         zeros.between(0, _LONG_DIGITS), whole.try_cast("bigint"))
 

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.operators import rankings, stats
-from daytally.operators.batches import rows_in_batches
 from daytally.operators.ordering import top_k
-from daytally.plans import cleaning, dataset, loading
+from daytally.plans import cleaning, dataset, loading, loads
 from daytally.sources.tables import ensure_checkpoint_dir, persist_table, read_table, work_dir
+from daytally.sources.warehouse import Warehouse
 
 # The project's home country and study year: the town feed and the warehouse
 # belong to this country.
@@ -167,7 +167,7 @@ def trimmed_boxplot_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlations of the five measures over the trimmed rows."""
-    return stats.correlation_matrix(trim_outliers(spark, tables_dir), dataset.MEASURES)
+    return stats.correlation_matrix(trim_outliers(spark, tables_dir), dataset.MEASURES).drop("n")
 
 
 def pairwise_density(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,42 +316,35 @@ def raw_feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- load blocks and new rows
 
 
-def _batched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loading.assign_load_batches(_town_feed(spark, tables_dir),
-                                       read_table(spark, tables_dir, "country_feed"),
-                                       HOME_COUNTRY, STUDY_YEAR, BLOCK_SIZE)
+def _staged(spark: SparkSession, tables_dir: str) -> loading.StagedFeeds:
+    ensure_checkpoint_dir(spark)
+    return loading.stage_feeds(_town_feed(spark, tables_dir), read_table(spark, tables_dir, "country_feed"),
+                               HOME_COUNTRY, STUDY_YEAR, BLOCK_SIZE)
 
 
 def assign_load_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged rows in load order, cut into blocks of 5000."""
-    ensure_checkpoint_dir(spark)
-    return _batched(spark, tables_dir)
+    return loading.load_rows(_staged(spark, tables_dir)).drop("ordinal")
 
 
 def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row-scope validation; quarantined rows are written to a quarantine table
     with attempt 1 and their reason."""
-    ensure_checkpoint_dir(spark)
-    batched = persist_table(spark, _batched(spark, tables_dir), "load-blocks")
-    status = loading.quarantine_invalid_rows(batched)
-    quarantined = batched.where(F.col("date").isNull())
-    quarantined.select("batch_id", F.lit(1).alias("attempt"), F.lit("bad_date").alias("reason"),
-                       *loading.MERGED_COLUMNS).write.mode("overwrite").parquet(
-        f"{work_dir(spark, 'quarantine')}/invalid_rows")
-    return status
+    staged = _staged(spark, tables_dir)
+    loading.load_rows(staged, [day for day in staged.days if not day.date]).select(
+        "batch_id", F.lit(1).alias("attempt"), F.lit("bad_date").alias("reason"), *loading.MERGED_COLUMNS
+    ).write.parquet(f"{work_dir(spark, 'quarantine')}/invalid_rows")
+    return loading.quarantine_invalid_rows(loading.load_rows(staged))
 
 
 def quarantine_failed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Block-scope validation; every row of a quarantined block is written to a
     quarantine table."""
-    ensure_checkpoint_dir(spark)
-    batched = persist_table(spark, _batched(spark, tables_dir), "load-blocks")
-    blocks = loading.quarantine_failed_batches(batched)
-    rows_in_batches(batched, blocks, "quarantined").select(
-        "batch_id", F.lit(1).alias("attempt"), F.lit("failed_batch").alias("reason"),
-        *loading.MERGED_COLUMNS).write.mode("overwrite").parquet(
-        f"{work_dir(spark, 'quarantine')}/failed_batches")
-    return blocks
+    staged = _staged(spark, tables_dir)
+    loading.failed_rows(staged).select(
+        "batch_id", F.lit(1).alias("attempt"), "reason", *loading.MERGED_COLUMNS
+    ).write.parquet(f"{work_dir(spark, 'quarantine')}/failed_batches")
+    return loading.quarantine_failed_batches(staged)
 
 
 def _new_departments(spark: SparkSession, tables_dir: str, lines: DataFrame) -> DataFrame:
@@ -406,6 +399,72 @@ def build_national_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         read_table(spark, tables_dir, "country"), HOME_COUNTRY)
 
 
+# ---------------------------------------------------------------- loads
+
+
+def _warehouse(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> Warehouse:
+    """A warehouse over the given tables.  Changes go to the shared folder; the given
+    files stay as they are."""
+    return loads.open_tables(spark, work_dir(spark, "warehouse"), tables_dir, quarantine)
+
+
+def _feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _town_feed(spark, tables_dir), read_table(spark, tables_dir, "country_feed")
+
+
+def _settings(scope: str = "row") -> loads.LoadSettings:
+    return loads.LoadSettings(HOME_COUNTRY, STUDY_YEAR, BLOCK_SIZE, scope)
+
+
+def etl_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads both feeds into the warehouse; rows appended per table."""
+    return loads.load_feeds(*_feeds(spark, tables_dir), _warehouse(spark, tables_dir), _settings())
+
+
+def etl_batch_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same load, setting aside every block that holds a bad row."""
+    return loads.load_feeds(*_feeds(spark, tables_dir), _warehouse(spark, tables_dir), _settings("batch"))
+
+
+def etl_rerun_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads both feeds twice and reports the second load, which adds nothing but the rows
+    it sets aside again."""
+    warehouse = _warehouse(spark, tables_dir)
+    loads.load_feeds(*_feeds(spark, tables_dir), warehouse, _settings())
+    return loads.load_feeds(*_feeds(spark, tables_dir), warehouse, _settings())
+
+
+def etl_retry_failed_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the blocks without a bad row, then retries each row of the others; how the
+    rows of every block ended."""
+    return loads.load_and_retry(*_feeds(spark, tables_dir), _warehouse(spark, tables_dir), _settings("batch"))
+
+
+def load_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads both feeds month by month; what readers see in each version."""
+    warehouse = _warehouse(spark, tables_dir)
+    versions = loads.load_by_month(*_feeds(spark, tables_dir), warehouse, _settings())
+    return loads.version_report(warehouse, [0, *versions])
+
+
+def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retries the rows an earlier load set aside, and stores those that fit now."""
+    ensure_checkpoint_dir(spark)
+    change = _warehouse(spark, tables_dir, "rejected_rows").begin()
+    statuses = loads.retry_set_aside(change, HOME_COUNTRY)
+    change.publish()
+    return statuses.select("reject_id", "attempt", "status", "reason", "town_id")
+
+
+def study_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads both feeds, then correlates the measures of the loaded warehouse's trimmed
+    dataset."""
+    warehouse = _warehouse(spark, tables_dir)
+    loads.load_feeds(*_feeds(spark, tables_dir), warehouse, _settings())
+    loaded = dataset.analysis_dataset(*warehouse.tables("local_daily", "national_daily", "town", "department"))
+    return stats.correlation_matrix(persist_table(spark, dataset.trim_outliers(loaded), "trimmed"), dataset.MEASURES)
+
+
 # ---------------------------------------------------------------- warehouse state
 
 

@@ -392,8 +392,8 @@ def pairwise_density(df: DataFrame, measures: Sequence[str], bins: int = 10) ->
 
 
 def correlation_matrix(df: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """``(col_x, col_y, corr)``: Pearson correlation of every ordered pair over
-    rows where both are non-null.  Null, never NaN or an error, for fewer than two
+    """``(col_x, col_y, n, corr)``: Pearson correlation of every ordered pair over the
+    ``n`` rows where both are non-null.  Null, never NaN or an error, for fewer than two
     such rows or a constant column.  Each unordered pair is computed once, so the
     table is exactly symmetric, and the diagonal is exactly 1 where defined."""
     idx = {c: i for i, c in enumerate(measures)}
@@ -403,7 +403,7 @@ def correlation_matrix(df: DataFrame, measures: Sequence[str]) -> DataFrame:
         tag = f"{idx[a]}_{idx[b]}"
         y, x = _d(b), _d(a)
         aggs += [F.regr_sxy(y, x).alias(f"_sxy{tag}"), F.regr_sxx(y, x).alias(f"_sxx{tag}"),
-                 F.regr_syy(y, x).alias(f"_syy{tag}")]
+                 F.regr_syy(y, x).alias(f"_syy{tag}"), F.regr_count(y, x).alias(f"_n{tag}")]
     row = df.agg(*aggs)
     structs = []
     for a in measures:
@@ -416,5 +416,5 @@ def correlation_matrix(df: DataFrame, measures: Sequence[str]) -> DataFrame:
             else:
                 corr = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
             structs.append(F.struct(F.lit(a).alias("col_x"), F.lit(b).alias("col_y"),
-                                    corr.cast("double").alias("corr")))
+                                    F.col(f"_n{tag}").alias("n"), corr.cast("double").alias("corr")))
     return _inline(row, structs)

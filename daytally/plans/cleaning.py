@@ -101,8 +101,7 @@ def day_headers(columns: list[str], year: str = "2020", order_col: str = "line_n
 # ---------------------------------------------------------------- town feed: lines
 
 
-def kept_town_lines(feed: DataFrame, year: str = "2020", order_col: str = "line_no",
-                    rank_name: str | None = None):
+def kept_town_lines(feed: DataFrame, year: str = "2020", order_col: str = "line_no"):
     """The town lines cleaning keeps, still wide and as text, and their day columns.
 
     Names are NA-nulled; the first line (lowest ``order_col``, which must be
@@ -111,9 +110,7 @@ def kept_town_lines(feed: DataFrame, year: str = "2020", order_col: str = "line_
     test depends only on the key, so it runs before the deduplication and keeps
     bad keys out of the shuffle.
     Returns ``(lines, days)`` where lines has ``order_col, department, town,
-    poblacion`` and one text column per kept day, plus, with ``rank_name``, the
-    line's rank 1..K among kept lines in ``order_col`` order (computed on the
-    narrow key table only).
+    poblacion`` and one text column per kept day.
     """
     f = drop_columns(lowercase_columns(feed), *CODE_COLUMNS)
     days = day_headers(f.columns, year, order_col)
@@ -122,22 +119,45 @@ def kept_town_lines(feed: DataFrame, year: str = "2020", order_col: str = "line_
         null_na_tokens(F.col(TOWN)).alias("town"), F.col(POPULATION),
         *[h.name for h in days],
     ).where(_valid_name(F.col("department")) & _valid_name(F.col("town")))
-    # A feed of many files is read by as many tasks and stays where it is; one in few
-    # files is spread out before each line becomes one row per day column.
-    parts = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wide = lines if len(feed.inputFiles()) >= parts else lines.repartition(parts, order_col)
     by_town = lines.groupBy("department", "town").agg(
         F.min(order_col).alias("_first"), F.count(F.lit(1)).alias("_lines"))
-    if rank_name is None:
-        # Few lines repeat a town.  They are stored, so that the planner knows their size
-        # and can broadcast them instead of shuffling the wide lines.
-        repeated = by_town.where("_lines > 1").drop("_lines")
-        later = persist_table(feed.sparkSession, lines.join(repeated, ["department", "town"]).where(
-            F.col(order_col) > F.col("_first")).select(order_col), "repeated-towns")
-        return wide.join(later, order_col, "left_anti"), days
-    firsts = by_town.select(F.col("_first").alias(order_col))
-    ranked = with_positions(firsts, [order_col], name=rank_name).repartition(parts, order_col)
-    return wide.join(ranked, order_col), days
+    # Few lines repeat a town.  They are stored, so that the planner knows their size
+    # and can broadcast them instead of shuffling the wide lines.
+    repeated = by_town.where("_lines > 1").drop("_lines")
+    later = persist_table(feed.sparkSession, lines.join(repeated, ["department", "town"]).where(
+        F.col(order_col) > F.col("_first")).select(order_col), "repeated-towns")
+    return _spread(lines, feed, order_col).join(later, order_col, "left_anti"), days
+
+
+def _spread(lines: DataFrame, feed: DataFrame, order_col: str) -> DataFrame:
+    """A feed of many files is read by as many tasks and stays where it is; one in few
+    files is spread out before each line becomes one row per day column."""
+    parts = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines if len(feed.inputFiles()) >= parts else lines.repartition(parts, order_col)
+
+
+def numbered_lines(feed: DataFrame, year: str = "2020", order_col: str = "line_no") -> DataFrame:
+    """``(line_no, department, town, population, line_rank)`` of the lines cleaning
+    keeps, ranked from 1 in file order, as a stored table.  No day cell is read."""
+    keys = lowercase_columns(feed).select(
+        F.col(order_col), null_na_tokens(F.col(DEPARTMENT)).alias("department"),
+        null_na_tokens(F.col(TOWN)).alias("town"), F.col(POPULATION).alias("cell"),
+    ).where(_valid_name(F.col("department")) & _valid_name(F.col("town")))
+    firsts = keys.groupBy("department", "town").agg(F.min(F.struct(order_col, "cell")).alias("first"))
+    ranked = with_positions(firsts.select("department", "town", "first.*"), [order_col], name="line_rank")
+    return persist_table(feed.sparkSession, with_counts(
+        ranked, {"population": null_na_tokens(F.col("cell"))}, keep=[order_col, "department", "town", "line_rank"]
+    ), "town-lines")
+
+
+def line_days(feed: DataFrame, lines: DataFrame, days: list[DayHeader], order_col: str = "line_no") -> DataFrame:
+    """One row per line of ``lines`` (a small table with ``order_col``) and day column:
+    the columns of ``lines``, day_header, day_index, date and count.  Only the given day
+    columns are read, and the feed's lines meet the small table where they are."""
+    cells = lowercase_columns(feed).select(order_col, *[h.name for h in days])
+    long = unpivot_days(_spread(cells, feed, order_col).join(lines, order_col), days, lines.columns)
+    return with_counts(long, {"count": null_na_tokens(F.col("raw"))},
+                       keep=[*lines.columns, "day_header", "day_index", "date"])
 
 
 def town_keys(feed: DataFrame, year: str = "2020", order_col: str = "line_no") -> DataFrame:
@@ -165,6 +185,8 @@ def unpivot_days(lines: DataFrame, days: list[DayHeader], keep: list[str]) -> Da
     hundreds of day columns built call by call from Python would cost a driver
     round trip each.
     """
+    if not days:
+        return lines.limit(0).selectExpr(*keep, "'' AS day_header", "0 AS day_index", "CAST(NULL AS DATE) AS date", "'' AS raw")
     args = []
     for h in days:
         date = f"DATE'{h.date.isoformat()}'" if h.date else "CAST(NULL AS DATE)"

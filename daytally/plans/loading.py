@@ -1,5 +1,5 @@
 """From cleaned feeds to warehouse rows: merge, load blocks, validation, new
-dimension and fact rows, the load itself, replay of set-aside rows, and checks.
+dimension and fact rows, the outcome of retrying set-aside rows, and checks.
 
 Warehouse tables: country(id, name), department(id, name, country_id),
 town(id, name, population, department_id), local_daily(date, number, town_id)
@@ -8,27 +8,25 @@ and national_daily(date, number, cumulative, country_id).
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.operators.batches import batch_of, batch_status, row_status
+from daytally.operators.batches import accepted_ranks, batch_of, block_report, row_status
 from daytally.operators.keys import missing_keys, next_ids, single_id, unique_lookup
 from daytally.plans.cleaning import (
     DayHeader,
     clean_national_feed,
+    day_headers,
     kept_town_lines,
+    line_days,
+    numbered_lines,
     read_national_feed,
     town_days,
 )
-from daytally.sources.tables import (
-    WAREHOUSE_TABLES,
-    append_table,
-    ensure_checkpoint_dir,
-    persist_table,
-    read_table,
-)
+from daytally.sources.tables import persist_table
 
 MERGED_COLUMNS = ("department", "town", "population", "date", "local_count", "date_reported",
                   "national_count", "national_cumulative")
@@ -43,15 +41,14 @@ def national_figures(national: DataFrame) -> DataFrame:
                            F.col("cumulative_deaths").alias("national_cumulative"))
 
 
-def merge_lines(lines: DataFrame, days: list[DayHeader], national: DataFrame,
-                keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
+def merge_lines(lines: DataFrame, days: list[DayHeader], national: DataFrame) -> DataFrame:
     """Unpivots kept town lines to one row per line and day and attaches the
     national figures of that day (null when the day has none or names no day).
 
     The cleaned national series has one row per day of one year, at most 366
     rows, so it is broadcast and the town rows never shuffle for this join.
     """
-    local = town_days(lines, days, [*keep, "department", "town"]).withColumnRenamed(
+    local = town_days(lines, days, ["department", "town"]).withColumnRenamed(
         "count", "local_count")
     nat = national_figures(national)
     return local.join(F.broadcast(nat), local["date"] == nat["date_reported"], "left")
@@ -66,25 +63,64 @@ def merge_sources(town_feed: DataFrame, country_feed: DataFrame, country: str,
     return merge_lines(lines, days, national).select(*MERGED_COLUMNS)
 
 
+@dataclass(frozen=True)
+class StagedFeeds:
+    """What a load needs of both feeds before it reads any day cell."""
+
+    feed: DataFrame  # the town feed
+    lines: DataFrame  # its kept lines, numbered (stored)
+    days: list[DayHeader]
+    national: DataFrame  # national figures, at most one per day of the year (stored)
+    reported: frozenset[dt.date]  # their dates
+    n_lines: int
+    block_size: int
+
+    @property
+    def bad_days(self) -> list[bool]:
+        """The all-or-nothing rule's bad rows: those of days without a date or a national
+        figure.  They fill whole day columns."""
+        return [day.date not in self.reported for day in self.days]
+
+
+def stage_feeds(town_feed: DataFrame, country_feed: DataFrame, country: str, year: int = 2020,
+                block_size: int = 5000) -> StagedFeeds:
+    spark = town_feed.sparkSession
+    lines = numbered_lines(town_feed, str(year))
+    national = persist_table(spark, national_figures(
+        clean_national_feed(read_national_feed(country_feed), country, year)), "national-figures")
+    return StagedFeeds(
+        town_feed, lines, day_headers(town_feed.columns, str(year)), national,
+        frozenset(row[0] for row in national.select("date_reported").collect()), lines.count(), block_size)
+
+
+def load_rows(staged: StagedFeeds, days: list[DayHeader] | None = None,
+              ranks: list[tuple[int, int]] | None = None, outside: bool = False) -> DataFrame:
+    """Merged rows in their load blocks: ``(line_no, day_header, ordinal, batch_id, merged
+    columns...)``, of the given day columns or all.
+
+    Every kept line has exactly one row per kept day column, so a row's ordinal is
+    ``(day_index - 1) * K + r`` with K kept lines and r the line's rank; the K x days rows
+    are never sorted.  ``ranks`` limits each day column of the feed to lines of certain
+    ranks, or with ``outside`` to all others.
+    """
+    long = line_days(staged.feed, staged.lines, staged.days if days is None else days)
+    if ranks is not None:
+        low, high = (f"array({', '.join(f'{r[k]}L' for r in ranks)})[day_index - 1]" for k in (0, 1))
+        inside = F.expr(f"line_rank between {low} and {high}")
+        long = long.where(~inside if outside else inside)
+    ordinal = (F.col("day_index").cast("bigint") - 1) * staged.n_lines + F.col("line_rank")
+    return long.withColumnRenamed("count", "local_count").join(
+        F.broadcast(staged.national), F.col("date") == F.col("date_reported"), "left"
+    ).select("line_no", "day_header", ordinal.alias("ordinal"),
+             batch_of(ordinal, staged.block_size).alias("batch_id"), *MERGED_COLUMNS)
+
+
 def assign_load_batches(town_feed: DataFrame, country_feed: DataFrame, country: str,
                         year: int = 2020, block_size: int = 5000) -> DataFrame:
     """Merged rows numbered in load order (day column in file order, then line
     number) and cut into blocks: ``(line_no, day_header, batch_id, merged
-    columns...)``.
-
-    Every kept line has exactly one row per kept day column, so a row's ordinal
-    is ``(day_index - 1) * K + r`` with K kept lines and r the line's rank.  Only
-    the K lines are ranked (through a range shuffle, not a single-partition
-    window); the ordinal of each of the K x days rows then follows without
-    sorting them.
-    """
-    ranked, days = kept_town_lines(town_feed, str(year), rank_name="line_rank")
-    kept = ranked.agg(F.max("line_rank").cast("bigint").alias("k")).scalar()
-    national = clean_national_feed(read_national_feed(country_feed), country, year)
-    merged = merge_lines(ranked, days, national, keep=("line_no", "line_rank"))
-    ordinal = (F.col("day_index").cast("bigint") - 1) * kept + F.col("line_rank")
-    return merged.select("line_no", "day_header", batch_of(ordinal, block_size).alias("batch_id"),
-                         *MERGED_COLUMNS)
+    columns...)``."""
+    return load_rows(stage_feeds(town_feed, country_feed, country, year, block_size)).drop("ordinal")
 
 
 def quarantine_invalid_rows(batched: DataFrame) -> DataFrame:
@@ -96,15 +132,21 @@ def quarantine_invalid_rows(batched: DataFrame) -> DataFrame:
                                               "reason")
 
 
-def bad_for_batch(c_date: str = "date", c_reported: str = "date_reported"):
-    """The all-or-nothing rule's bad row: no date, or no national figure."""
-    return F.col(c_date).isNull() | F.col(c_reported).isNull()
-
-
-def quarantine_failed_batches(batched: DataFrame) -> DataFrame:
+def quarantine_failed_batches(staged: StagedFeeds) -> DataFrame:
     """Block scope: ``(batch_id, rows, bad_rows, status)``; a block with any bad
     row is quarantined whole."""
-    return batch_status(batched, bad_for_batch()).select("batch_id", "rows", "bad_rows", "status")
+    return block_report(staged.feed.sparkSession, staged.bad_days, staged.n_lines, staged.block_size)
+
+
+def failed_rows(staged: StagedFeeds) -> DataFrame:
+    """Every row of the blocks that :func:`quarantine_failed_batches` sets aside, with the
+    ``reason`` for each.  Day columns without such a row are not read."""
+    ranks = accepted_ranks(staged.bad_days, staged.n_lines, staged.block_size)
+    affected = [day for day, whole in zip(staged.days, ranks, strict=True) if whole != (1, staged.n_lines)]
+    reason = (F.when(F.col("date").isNull(), F.lit("bad_date"))
+              .when(F.col("date_reported").isNull(), F.lit("no_national_figure"))
+              .otherwise(F.lit("failed_batch")))
+    return load_rows(staged, affected, ranks, outside=True).withColumn("reason", reason)
 
 
 # ---------------------------------------------------------------- new warehouse rows
@@ -185,109 +227,6 @@ def build_national_facts(reported: DataFrame, national_daily: DataFrame, country
         "date", "number", "cumulative", cid.cast("bigint").alias("country_id"))
 
 
-# ---------------------------------------------------------------- the load
-
-
-@dataclass(frozen=True)
-class LoadSettings:
-    country: str
-    year: int = 2020
-    block_size: int = 5000
-    scope: str = "row"  # "row": set aside bad rows; "batch": set aside whole blocks
-
-
-def _append_counted(spark: SparkSession, df: DataFrame, warehouse: str, name: str) -> int:
-    """Appends ``df`` and returns how many rows the table gained.  Counting the
-    table before and after reads Parquet footers only, so the new rows are
-    computed and written once; the load assumes a single writer."""
-    before = read_table(spark, warehouse, name).count()
-    append_table(df, warehouse, name)
-    return read_table(spark, warehouse, name).count() - before
-
-
-def load_feeds(spark: SparkSession, town_feed: DataFrame, country_feed: DataFrame,
-               warehouse: str, quarantine_path: str, settings: LoadSettings) -> DataFrame:
-    """Loads both feeds into the warehouse folder and reports what it appended:
-    ``(table_name, rows_before, rows_appended, rows_after)``.
-
-    Order: stage the merged rows once (checkpointed); validate and write the
-    quarantine; append departments, then towns, re-reading each so facts resolve
-    the new ids; then append local and national facts.  Each step appends only
-    keys the warehouse lacks, so rerunning after a stop finishes the load and a
-    second run adds no warehouse rows.  ``scope="batch"`` sets aside every row of
-    a block that holds one bad row, dimension rows included.
-    """
-    ensure_checkpoint_dir(spark)
-    before = {t: read_table(spark, warehouse, t).count() for t in WAREHOUSE_TABLES}
-
-    batched = persist_table(spark, assign_load_batches(
-        town_feed, country_feed, settings.country, settings.year, settings.block_size),
-        "load-blocks")
-    if settings.scope == "row":
-        flagged = row_status(batched, F.when(F.col("date").isNull(), F.lit("bad_date")))
-    elif settings.scope == "batch":
-        blocks = batch_status(batched, bad_for_batch())
-        reason = (F.when(F.col("date").isNull(), F.lit("bad_date"))
-                  .when(F.col("date_reported").isNull(), F.lit("no_national_figure"))
-                  .otherwise(F.lit("failed_batch")))
-        flagged = batched.join(blocks.select("batch_id", "status"), "batch_id").withColumn(
-            "reason", F.when(F.col("status") == "quarantined", reason))
-    else:
-        raise ValueError(f"unknown scope {settings.scope!r}")
-
-    quarantine = flagged.where(F.col("status") == "quarantined").select(
-        "batch_id", F.lit(1).alias("attempt"), "reason",
-        F.current_timestamp().cast("timestamp_ntz").alias("rejected_at"), *MERGED_COLUMNS)
-    # A filter over the checkpointed rows: counting it rescans, never recomputes.
-    n_quarantine = quarantine.count()
-    quarantine.write.mode("append").parquet(quarantine_path)
-
-    accepted = flagged.where(F.col("status") == "accepted")
-    # Dimensions and keys are worked out once per line, not per line and day.
-    lines = persist_table(spark, accepted.groupBy("line_no", "department", "town").agg(
-        F.min("population").alias("population")), "loaded-lines")
-
-    country = read_table(spark, warehouse, "country")
-    has_country = country.where(F.col("name") == settings.country).limit(1).count() > 0
-    appended = {"country": 0}
-    if not has_country:
-        new_country = next_ids(
-            spark.range(1).select(F.lit(settings.country).alias("name")), country, "id", ["name"]
-        ).select("id", "name")
-        append_table(new_country, warehouse, "country")
-        appended["country"] = 1
-        country = read_table(spark, warehouse, "country")
-
-    department = read_table(spark, warehouse, "department")
-    appended["department"] = _append_counted(
-        spark, build_departments(lines, department, country, settings.country),
-        warehouse, "department")
-    department = read_table(spark, warehouse, "department")
-
-    town = read_table(spark, warehouse, "town")
-    no_new = department.limit(0)
-    appended["town"] = _append_counted(
-        spark, build_towns(lines, department, no_new, town), warehouse, "town")
-    town = read_table(spark, warehouse, "town")
-
-    local_daily = read_table(spark, warehouse, "local_daily")
-    ids = persist_table(spark, resolve_town_ids(lines, department, town).select(
-        "line_no", "town_id"), "town-ids")
-    counts = accepted.select("line_no", "date", "local_count").join(ids, "line_no")
-    appended["local_daily"] = _append_counted(
-        spark, build_local_facts(counts, local_daily), warehouse, "local_daily")
-
-    national_daily = read_table(spark, warehouse, "national_daily")
-    appended["national_daily"] = _append_counted(
-        spark, build_national_facts(accepted, national_daily, country, settings.country),
-        warehouse, "national_daily")
-
-    rows = [(t, before[t], appended[t], before[t] + appended[t]) for t in WAREHOUSE_TABLES]
-    rows.append(("quarantine", 0, n_quarantine, n_quarantine))
-    return spark.createDataFrame(
-        rows, "table_name string, rows_before bigint, rows_appended bigint, rows_after bigint")
-
-
 # ---------------------------------------------------------------- replay and audit
 
 
@@ -320,25 +259,6 @@ def replay_statuses(rejected: DataFrame, department: DataFrame, town: DataFrame,
                                                      "batch_id")])
 
 
-def replay_quarantine(spark: SparkSession, rejected: DataFrame, warehouse: str,
-                      quarantine_path: str) -> DataFrame:
-    """Retries rejected rows and applies the outcome: loaded rows are appended to
-    the local facts as (date, local_count, town_id), rows still set aside are
-    written to the quarantine with their new attempt.  Statuses are frozen
-    (checkpointed) before any write, so the append cannot change them."""
-    ensure_checkpoint_dir(spark)
-    statuses = replay_statuses(rejected, read_table(spark, warehouse, "department"),
-                               read_table(spark, warehouse, "town"),
-                               read_table(spark, warehouse, "local_daily")).checkpoint()
-    append_table(statuses.where(F.col("status") == "loaded").select(
-        "date", F.col("local_count").alias("number"), "town_id"), warehouse, "local_daily")
-    statuses.where(F.col("status") == "quarantined").select(
-        "reject_id", "batch_id", "attempt", "reason",
-        F.current_timestamp().cast("timestamp_ntz").alias("rejected_at"),
-        *MERGED_COLUMNS).write.mode("append").parquet(quarantine_path)
-    return statuses.select("reject_id", "attempt", "status", "reason", "town_id")
-
-
 def load_audit(rejected: DataFrame, statuses: DataFrame) -> DataFrame:
     """``(attempt, status, batches, rows)``: each attempt reported on its own, so
     a successful retry never lowers an earlier attempt's count."""

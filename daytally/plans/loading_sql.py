@@ -108,3 +108,64 @@ days AS (SELECT DISTINCT date_reported AS date, national_count AS number,
 SELECT date, number, cumulative, CAST((SELECT id FROM home) AS BIGINT) AS country_id FROM days
 WHERE date NOT IN (SELECT date FROM national_daily
                    WHERE country_id = (SELECT id FROM home))"""
+
+
+# Stored and merged rows by the names of their places, as ids are new for new places.
+_STORED = """stored AS (
+  SELECT f.date, d.name AS department, t.name AS town
+  FROM local_daily f JOIN town t ON t.id = f.town_id JOIN department d ON d.id = t.department_id)"""
+
+# How the rows of each load block end: blocks without a bad row load first, then every
+# other row is tried by itself against what is stored by then.
+RETRY_FAILED_BLOCKS_SQL = f"""WITH {_blocks_cte()}, {_STORED},
+failed AS (
+  SELECT batch_id FROM blocks GROUP BY batch_id
+  HAVING count(*) FILTER (WHERE date IS NULL OR date_reported IS NULL) > 0),
+first_pass AS (SELECT * FROM blocks WHERE batch_id NOT IN (SELECT batch_id FROM failed)),
+places AS (
+  SELECT department, town FROM first_pass
+  UNION SELECT d.name, t.name FROM town t JOIN department d ON d.id = t.department_id),
+after_first AS (SELECT * FROM stored UNION SELECT date, department, town FROM first_pass),
+ended AS (
+  SELECT batch_id, 1 AS attempt, CASE WHEN (date, department, town) IN (SELECT * FROM stored)
+         THEN 'already_loaded' ELSE 'loaded' END AS outcome
+  FROM first_pass
+  UNION ALL
+  SELECT batch_id, 2, CASE WHEN date IS NULL THEN 'bad_date'
+         WHEN (department, town) NOT IN (SELECT * FROM places) THEN 'unknown_town'
+         WHEN (date, department, town) IN (SELECT * FROM after_first) THEN 'already_loaded'
+         ELSE 'loaded' END
+  FROM blocks WHERE batch_id IN (SELECT batch_id FROM failed))
+SELECT batch_id, CAST(max(attempt) AS INTEGER) AS attempts, count(*) AS rows,
+       count(*) FILTER (WHERE outcome = 'loaded') AS loaded,
+       count(*) FILTER (WHERE outcome = 'already_loaded') AS already_loaded,
+       count(*) FILTER (WHERE outcome = 'bad_date') AS bad_date,
+       count(*) FILTER (WHERE outcome = 'unknown_town') AS unknown_town
+FROM ended GROUP BY batch_id"""
+
+# What each version of the warehouse holds when month after month is loaded.  A row's
+# month is that of its date; places come with the first month that has a row of them.
+LOAD_BY_MONTH_SQL = f"""WITH {merged_rows_cte()}, {_STORED},
+dated AS (SELECT *, month(date) AS m FROM merged WHERE date IS NOT NULL),
+home AS (SELECT id FROM country WHERE name = 'Tierra Alta'),
+added AS (
+  SELECT 'department' AS table_name, min(m) AS m, 0 AS number FROM dated
+  WHERE department NOT IN (SELECT name FROM department) GROUP BY department
+  UNION ALL
+  SELECT 'town', min(m), 0 FROM dated WHERE (department, town) NOT IN (
+    SELECT (d.name, t.name) FROM town t JOIN department d ON d.id = t.department_id) GROUP BY department, town
+  UNION ALL
+  SELECT 'local_daily', m, local_count FROM dated WHERE (date, department, town) NOT IN (SELECT * FROM stored)
+  UNION ALL
+  SELECT 'national_daily', min(m), min(national_count) FROM dated WHERE date_reported IS NOT NULL
+  AND date NOT IN (SELECT date FROM national_daily WHERE country_id = (SELECT id FROM home)) GROUP BY date),
+given AS (
+  SELECT 'country' AS table_name, count(*) AS n, NULL AS total FROM country
+  UNION ALL SELECT 'department', count(*), NULL FROM department
+  UNION ALL SELECT 'town', count(*), NULL FROM town
+  UNION ALL SELECT 'local_daily', count(*), coalesce(sum(number), 0) FROM local_daily
+  UNION ALL SELECT 'national_daily', count(*), coalesce(sum(number), 0) FROM national_daily)
+SELECT CAST(v.range AS INTEGER) AS version, g.table_name, CAST(any_value(g.n) + count(a.m) AS BIGINT) AS rows,
+       CAST(any_value(g.total) + coalesce(sum(a.number), 0) AS BIGINT) AS total
+FROM given g CROSS JOIN range(13) v LEFT JOIN added a ON a.table_name = g.table_name AND a.m <= v.range
+GROUP BY v.range, g.table_name"""

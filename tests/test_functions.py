@@ -43,6 +43,13 @@ def test_count_outcomes(spark):
         "null", "invalid", "negative", "valid", "valid", "invalid", "invalid", "valid", "invalid"]
 
 
+def test_exponents_beyond_every_integer(spark):
+    values = ["1e9223372036854775807", "1.5e-9223372036854775808", "1e2147483647", "1e-2147483648",
+              "0e9223372036854775807", "1e00000000000000000000001"]
+    assert _counts(spark, values) == [0, 0, 0, 0, 0, 10]
+    assert _counts(spark, values, outcomes=True) == ["invalid"] * 4 + ["valid"] * 2
+
+
 def test_na_tokens_are_exact_and_case_sensitive(spark):
     got = _one_col(spark, ["NA", "na", "", " NA", "N/A", "#N/A N/A", "None", "x"], null_na_tokens)
     assert got == [None, "na", None, " NA", None, None, None, "x"]

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from fixtures import COUNTRY, country_feed, d, empty_warehouse, town_feed
 from daytally.operators import rankings
-from daytally.plans import cleaning, dataset, loading
-from daytally.sources.tables import read_table, table_path
+from daytally.plans import cleaning, dataset, loading, loads
+from daytally.sources.tables import WAREHOUSE_TABLES, read_table
 
 
 def test_clean_local_feed(spark):
@@ -57,31 +57,28 @@ def test_merge_sources(spark):
 def test_batch_scope_depends_on_block_size(spark):
     for size, expected in ((3, {1: "accepted", 2: "accepted", 3: "quarantined"}),
                            (9, {1: "quarantined"})):
-        batched = loading.assign_load_batches(town_feed(spark), country_feed(spark), COUNTRY,
-                                              2020, size)
+        staged = loading.stage_feeds(town_feed(spark), country_feed(spark), COUNTRY, 2020, size)
         blocks = {r["batch_id"]: r["status"]
-                  for r in loading.quarantine_failed_batches(batched).collect()}
+                  for r in loading.quarantine_failed_batches(staged).collect()}
         assert blocks == expected
 
 
 def test_load_then_analyse(spark, scratch):
     empty_warehouse(spark, scratch)
-    settings = loading.LoadSettings(COUNTRY, 2020, 3, "row")
-    quarantine = table_path(scratch, "quarantine")
-    report = {r["table_name"]: r for r in loading.load_feeds(
-        spark, town_feed(spark), country_feed(spark), scratch, quarantine, settings).collect()}
+    warehouse = loads.open_tables(spark, f"{scratch}/versions", scratch)
+    settings = loads.LoadSettings(COUNTRY, 2020, 3, "row")
+    report = {r["table_name"]: r for r in loads.load_feeds(
+        town_feed(spark), country_feed(spark), warehouse, settings).collect()}
     assert {t: r["rows_appended"] for t, r in report.items()} == {
         "country": 0, "department": 2, "town": 3, "local_daily": 9, "national_daily": 2,
         "quarantine": 0}
 
-    again = {r["table_name"]: r["rows_appended"] for r in loading.load_feeds(
-        spark, town_feed(spark), country_feed(spark), scratch, quarantine, settings).collect()}
+    again = {r["table_name"]: r["rows_appended"] for r in loads.load_feeds(
+        town_feed(spark), country_feed(spark), warehouse, settings).collect()}
     assert again == {"country": 0, "department": 0, "town": 0, "local_daily": 0,
                      "national_daily": 0, "quarantine": 0}
 
-    tables = [read_table(spark, scratch, t)
-              for t in ("local_daily", "national_daily", "town", "department")]
-    ds = dataset.analysis_dataset(*tables)
+    ds = dataset.analysis_dataset(*warehouse.tables("local_daily", "national_daily", "town", "department"))
     rows = ds.collect()
     assert len(rows) == 6
     cumulative = {r["date"]: r["local_cumulative"] for r in rows}
@@ -100,15 +97,14 @@ def test_load_then_analyse(spark, scratch):
     assert labels == {"Río Alto - Norte": 2, "San José - Norte": 2, "San José - Sur": 2}
 
     checks = {r["check_name"]: r["violations"] for r in loading.integrity_check(
-        *[read_table(spark, scratch, t) for t in
-          ("country", "department", "town", "local_daily", "national_daily")]).collect()}
+        *warehouse.tables(*WAREHOUSE_TABLES)).collect()}
     assert set(checks.values()) == {0} and len(checks) == 8
 
 
 def test_replay_loads_rows_whose_town_now_exists(spark, scratch):
     empty_warehouse(spark, scratch)
-    loading.load_feeds(spark, town_feed(spark), country_feed(spark), scratch,
-                       table_path(scratch, "quarantine"), loading.LoadSettings(COUNTRY, 2020, 3))
+    warehouse = loads.open_tables(spark, f"{scratch}/versions", scratch)
+    loads.load_feeds(town_feed(spark), country_feed(spark), warehouse, loads.LoadSettings(COUNTRY, 2020, 3))
     # Made-up rows an earlier load set aside.
     rejected = spark.createDataFrame([
         (1, 10, 1, "unknown_town", "Norte", "San José", 1000, d("2020-03-17"), 4),
@@ -120,17 +116,20 @@ def test_replay_loads_rows_whose_town_now_exists(spark, scratch):
         "date_reported": F.lit(None).cast("date"), "national_count": F.lit(None).cast("bigint"),
         "national_cumulative": F.lit(None).cast("bigint"),
         "rejected_at": F.current_timestamp().cast("timestamp_ntz")})
-    statuses = {r["reject_id"]: (r["attempt"], r["status"], r["reason"]) for r in
-                loading.replay_quarantine(spark, rejected, scratch,
-                                          table_path(scratch, "quarantine")).collect()}
+    change = warehouse.begin()
+    change.append("quarantine", rejected)
+    statuses = {r["reject_id"]: (r["attempt"], r["status"], r["reason"])
+                for r in loads.retry_set_aside(change, COUNTRY).collect()}
+    change.publish()
+    left = {(r["reject_id"], r["attempt"]) for r in warehouse.table("quarantine").collect()}
+    assert left == {(3, 2), (4, 2)}
     assert statuses == {1: (2, "loaded", None), 2: (2, "already_loaded", None),
                         3: (2, "quarantined", "unknown_town"), 4: (2, "quarantined", "bad_date")}
-    facts = read_table(spark, scratch, "local_daily")
+    facts = warehouse.table("local_daily")
     assert facts.where(F.col("date") == d("2020-03-17")).count() == 1
     audit = {(r["attempt"], r["status"]): (r["batches"], r["rows"]) for r in
              loading.load_audit(rejected, loading.replay_statuses(
-                 rejected, read_table(spark, scratch, "department"),
-                 read_table(spark, scratch, "town"), facts)).collect()}
+                 rejected, *warehouse.tables("department", "town"), facts)).collect()}
     assert audit[(1, "quarantined")] == (2, 4)
 
 
