@@ -52,14 +52,15 @@ def outcome_of_integer(raw: Column, v: Column) -> Column:
 
 
 def with_counts(df: DataFrame, cells: dict[str, Column], keep: list[str] | None = None,
-                outcomes: bool = False) -> DataFrame:
+                outcomes: bool = False, fill: bool = True) -> DataFrame:
     """Adds one coerced count per entry of ``cells`` (output name -> text cell).
 
     The cell is parsed once into an integer column, then clamped, in separate
     projections, so parsing runs once per cell (``CASE`` branches would otherwise
     repeat it).  With
-    ``outcomes``, each output is the outcome label instead of the count.  With
-    ``keep``, only those columns and the outputs are returned.
+    ``outcomes``, each output is the outcome label instead of the count.  Without
+    ``fill``, cells that are not ``valid`` give null instead of 0.  With ``keep``, only
+    those columns and the outputs are returned.
     """
     names = list(cells)
     staged = df.withColumns({f"_raw_{n}": cells[n] for n in names})
@@ -67,8 +68,10 @@ def with_counts(df: DataFrame, cells: dict[str, Column], keep: list[str] | None
         {f"_int_{n}": integer_value(F.col(f"_raw_{n}")) for n in names})
     if outcomes:
         final = {n: outcome_of_integer(F.col(f"_raw_{n}"), F.col(f"_int_{n}")) for n in names}
-    else:
+    elif fill:
         final = {n: count_of_integer(F.col(f"_int_{n}")) for n in names}
+    else:
+        final = {n: F.when(F.col(f"_int_{n}") >= 0, F.col(f"_int_{n}")) for n in names}
     out = staged.withColumns(final).drop(
         *[f"_{stage}_{n}" for n in names for stage in ("raw", "int")])
     return out if keep is None else out.select(*keep, *names)

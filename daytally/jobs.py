@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from daytally.operators import rankings, stats
 from daytally.operators.ordering import top_k
-from daytally.plans import cleaning, dataset, loading, loads
+from daytally.plans import cleaning, corrections, dataset, loading, loads
 from daytally.sources.tables import ensure_checkpoint_dir, persist_table, read_table, work_dir
 from daytally.sources.warehouse import Warehouse
 
@@ -447,6 +447,12 @@ def load_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.version_report(warehouse, [0, *versions])
 
 
+def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrects stored populations and daily counts from the town feed; the change per
+    town."""
+    return corrections.refresh_towns(_town_feed(spark, tables_dir), _warehouse(spark, tables_dir), STUDY_YEAR)
+
+
 def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retries the rows an earlier load set aside, and stores those that fit now."""
     ensure_checkpoint_dir(spark)

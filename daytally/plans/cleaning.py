@@ -136,9 +136,10 @@ def _spread(lines: DataFrame, feed: DataFrame, order_col: str) -> DataFrame:
     return lines if len(feed.inputFiles()) >= parts else lines.repartition(parts, order_col)
 
 
-def numbered_lines(feed: DataFrame, year: str = "2020", order_col: str = "line_no") -> DataFrame:
+def numbered_lines(feed: DataFrame, order_col: str = "line_no", fill: bool = True) -> DataFrame:
     """``(line_no, department, town, population, line_rank)`` of the lines cleaning
-    keeps, ranked from 1 in file order, as a stored table.  No day cell is read."""
+    keeps, ranked from 1 in file order, as a stored table.  No day cell is read.  A
+    population that is no valid count is 0, or null without ``fill``."""
     keys = lowercase_columns(feed).select(
         F.col(order_col), null_na_tokens(F.col(DEPARTMENT)).alias("department"),
         null_na_tokens(F.col(TOWN)).alias("town"), F.col(POPULATION).alias("cell"),
@@ -146,18 +147,19 @@ def numbered_lines(feed: DataFrame, year: str = "2020", order_col: str = "line_n
     firsts = keys.groupBy("department", "town").agg(F.min(F.struct(order_col, "cell")).alias("first"))
     ranked = with_positions(firsts.select("department", "town", "first.*"), [order_col], name="line_rank")
     return persist_table(feed.sparkSession, with_counts(
-        ranked, {"population": null_na_tokens(F.col("cell"))}, keep=[order_col, "department", "town", "line_rank"]
-    ), "town-lines")
+        ranked, {"population": null_na_tokens(F.col("cell"))}, keep=[order_col, "department", "town", "line_rank"],
+        fill=fill), "town-lines")
 
 
-def line_days(feed: DataFrame, lines: DataFrame, days: list[DayHeader], order_col: str = "line_no") -> DataFrame:
+def line_days(feed: DataFrame, lines: DataFrame, days: list[DayHeader], order_col: str = "line_no",
+              fill: bool = True) -> DataFrame:
     """One row per line of ``lines`` (a small table with ``order_col``) and day column:
     the columns of ``lines``, day_header, day_index, date and count.  Only the given day
     columns are read, and the feed's lines meet the small table where they are."""
     cells = lowercase_columns(feed).select(order_col, *[h.name for h in days])
     long = unpivot_days(_spread(cells, feed, order_col).join(lines, order_col), days, lines.columns)
     return with_counts(long, {"count": null_na_tokens(F.col("raw"))},
-                       keep=[*lines.columns, "day_header", "day_index", "date"])
+                       keep=[*lines.columns, "day_header", "day_index", "date"], fill=fill)
 
 
 def town_keys(feed: DataFrame, year: str = "2020", order_col: str = "line_no") -> DataFrame:
@@ -268,7 +270,7 @@ def read_national_feed(feed: DataFrame) -> DataFrame:
     return normalize_feed(feed, strip_bom=True)
 
 
-def _national_rules(f: DataFrame, keys: list[str], year: int, order_col: str) -> DataFrame:
+def _national_rules(f: DataFrame, keys: list[str], year: int, order_col: str, fill: bool = True) -> DataFrame:
     f = keep_first(f, [*keys, "date_reported"], [order_col])
     f = f.where(F.col("date_reported").isNotNull())
     f = f.withColumn("_date", parse_date_text(F.col("date_reported")))
@@ -278,7 +280,7 @@ def _national_rules(f: DataFrame, keys: list[str], year: int, order_col: str) ->
                       "new_deaths", "cumulative_deaths")
     return with_counts(picked, {"new_deaths": F.col("new_deaths"),
                                 "cumulative_deaths": F.col("cumulative_deaths")},
-                       keep=[*keys, "date_reported", "country"])
+                       keep=[*keys, "date_reported", "country"], fill=fill)
 
 
 def same_country(country: str) -> Column:
@@ -296,12 +298,13 @@ def clean_national_feed(national: DataFrame, country: str, year: int = 2020,
 
 
 def clean_national_all_countries(national: DataFrame, year: int = 2020,
-                                 order_col: str = "line_no") -> DataFrame:
+                                 order_col: str = "line_no", fill: bool = True) -> DataFrame:
     """The national rules applied per ``country_key`` (country lower-cased) for
-    every country at once; each rule's window is partitioned by the key."""
+    every country at once; each rule's window is partitioned by the key.  Without
+    ``fill``, figures that are no valid counts stay null."""
     f = national.where(F.col("country").isNotNull()).withColumn(
         "country_key", F.lower(F.col("country")))
-    return _national_rules(f, ["country_key"], year, order_col)
+    return _national_rules(f, ["country_key"], year, order_col, fill)
 
 
 def national_feed_rejects(national: DataFrame, country: str, year: int = 2020,

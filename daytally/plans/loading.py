@@ -85,7 +85,7 @@ class StagedFeeds:
 def stage_feeds(town_feed: DataFrame, country_feed: DataFrame, country: str, year: int = 2020,
                 block_size: int = 5000) -> StagedFeeds:
     spark = town_feed.sparkSession
-    lines = numbered_lines(town_feed, str(year))
+    lines = numbered_lines(town_feed)
     national = persist_table(spark, national_figures(
         clean_national_feed(read_national_feed(country_feed), country, year)), "national-figures")
     return StagedFeeds(
