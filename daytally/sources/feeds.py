@@ -8,9 +8,13 @@ from every cell, and missing-value tokens become null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +24,7 @@ from daytally.functions.text import (
     null_na_tokens,
     strip_misdecoded_bom,
 )
-from daytally.operators.ordering import with_positions
+from daytally.sources.tables import persist_table
 
 
 def normalize_feed(df: DataFrame, strip_bom: bool = True) -> DataFrame:
@@ -39,30 +43,108 @@ def normalize_feed(df: DataFrame, strip_bom: bool = True) -> DataFrame:
     return df.select(*cols)
 
 
+def _quotes_before(batch: pa.RecordBatch, carried: dict) -> Iterator[tuple[tuple, slice, np.ndarray, np.ndarray]]:
+    """For the lines of each split in a batch of (file, block, text): the split, its rows,
+    the number of quotes between its start and each line, and which lines are not empty.
+    ``carried`` keeps the count of each split between batches."""
+    values = batch.column("value")
+    quotes = pc.count_substring(values, '"').to_numpy()
+    filled = pc.greater(pc.binary_length(pc.utf8_rtrim(values, "\r")), 0).to_numpy(zero_copy_only=False)
+    files, blocks = batch.column("_file").dictionary_encode(), batch.column("_block").to_numpy()
+    codes = files.indices.to_numpy()
+    edges = np.flatnonzero((np.diff(blocks) != 0) | (np.diff(codes) != 0)) + 1
+    for low, high in itertools.pairwise([0, *edges.tolist(), batch.num_rows]):
+        if low < high:
+            split = files.dictionary[int(codes[low])].as_py(), int(blocks[low])
+            total = carried.get(split, 0) + np.cumsum(quotes[low:high])
+            carried[split] = int(total[-1])
+            yield split, slice(low, high), total - quotes[low:high], filled[low:high]
+
+
+def _count_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per split its quotes, and its records if it starts outside or inside quotes."""
+    carried: dict[tuple, int] = {}
+    records: dict[tuple, np.ndarray] = {}
+    for batch in batches:
+        for split, _, before, filled in _quotes_before(batch, carried):
+            odd = before % 2 == 1
+            records[split] = records.get(split, 0) + np.array([(filled & ~odd).sum(), (filled & odd).sum()])
+    rows = [(*split, carried[split], *map(int, found)) for split, found in records.items()]
+    if rows:
+        names = ["_file", "_block", "quotes", "if_outside", "if_inside"]
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], names)
+
+
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gives each line the number of its record in the file and its place in the split, and
+    tells whether it is a whole record."""
+    carried: dict[tuple, int] = {}
+    seen: dict[tuple, tuple[int, int]] = {}
+    for batch in batches:
+        starts_inside = batch.column("inside").to_numpy()
+        earlier = batch.column("earlier").to_numpy()
+        ends = pc.count_substring(batch.column("value"), '"').to_numpy()
+        record, place = np.zeros((2, batch.num_rows), np.int64)
+        whole, kept = np.zeros((2, batch.num_rows), bool)
+        for split, rows, before, filled in _quotes_before(batch, carried):
+            outside = (before + starts_inside[rows]) % 2 == 0
+            begins = outside & filled
+            records, lines = seen.get(split, (0, 0))
+            found = records + np.cumsum(begins)
+            record[rows] = earlier[rows] + found
+            place[rows] = lines + np.arange(len(found))
+            whole[rows] = begins & (ends[rows] % 2 == 0)
+            kept[rows] = begins | ~outside
+            seen[split] = int(found[-1]), lines + len(found)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("_file"), batch.column("_block"), pa.array(place), pa.array(record), pa.array(whole),
+             batch.column("skipped"), batch.column("value")],
+            ["_file", "_block", "place", "record", "whole", "skipped", "value"]).filter(pa.array(kept))
+
+
 def read_feed_csv(spark: SparkSession, path: str, order_column: str = "line_no") -> DataFrame:
     """Reads a CSV export with a header row, every column as text, and numbers
-    its lines 1..N in file order as ``order_column``.
+    its records 1..N in file order as ``order_column``.
+
+    Quoted fields may hold commas, doubled quotes and line breaks, and large files are
+    still read in splits: a first pass counts the quotes of every split, so the sum over
+    the earlier ones tells whether a split starts inside quotes, and how many records
+    precede it.  Then every line knows its record where it is; only lines of records with
+    line breaks are brought together.  Lines end in LF or CRLF; empty ones are no records.
 
-    Spark splits large files across tasks and keeps no line index, so the order
-    is taken from each row's file, split start and position within the split,
-    then turned into exact line numbers without a single-partition window.
-    Header names lose any BOM, real or mis-decoded.  Spaces around values are
-    kept: a trailing space can tell two names apart.
+    Every file starts with a header record.  Header names lose any BOM, real or
+    mis-decoded.  Spaces around values are kept: a trailing space can tell two names apart.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
-    clean_names = [n.replace(MISDECODED_BOM, "").replace("\ufeff", "") for n in raw.columns]
-    raw = raw.toDF(*clean_names)
-    ordered = raw.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-    )
-    numbered = with_positions(ordered, ["_file", "_block", "_seq"], name="_line")
-    return numbered.select(F.col("_line").cast("bigint").alias(order_column), *[
-        F.col(f"`{n}`") for n in clean_names])
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    names = [n.replace(MISDECODED_BOM, "").replace("\ufeff", "")
+             for n in spark.read.options(header=True, **options).csv(path).columns]
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"), "value")
+    counts = persist_table(spark, lines.mapInArrow(
+        _count_splits, "_file string, _block bigint, quotes bigint, if_outside bigint, if_inside bigint"), "csv-splits")
+
+    # One row per split from here on.  A file's first record is its header.
+    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    inside = counts.withColumn("inside", F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2)
+    records = F.when(F.col("inside") == 0, F.col("if_outside")).otherwise(F.col("if_inside"))
+    splits = inside.withColumn("records", records).withColumn("earlier", F.coalesce(F.sum("records").over(before), F.lit(0)))
+    earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = splits.groupBy("_file").agg((F.sum("records") - 1).alias("rows")).select(
+        "_file", F.coalesce(F.sum("rows").over(earlier_files), F.lit(0)).alias("skipped"))
+    known = splits.join(files, "_file").select("_file", "_block", "inside", "earlier", "skipped")
+
+    # A broadcast join, as it leaves the lines of a split in their order.
+    numbered = lines.join(F.broadcast(known), ["_file", "_block"]).mapInArrow(
+        _number_lines, "_file string, _block bigint, place bigint, record bigint, whole boolean, skipped bigint, value string")
+    broken = numbered.where("not whole").groupBy("_file", "record").agg(
+        F.first("skipped").alias("skipped"), F.sort_array(F.collect_list(F.struct("_block", "place", "value"))).alias("parts"))
+    whole = numbered.where("whole").select("record", "skipped", "value").unionByName(
+        broken.select("record", "skipped", F.array_join("parts.value", "\n").alias("value")))
+    fields = ", ".join(f"c{i} string" for i in range(len(names)))
+    parsed = F.from_csv(F.regexp_replace("value", r"\r\z", ""), fields, options | {"multiLine": "true"})
+    return whole.where("record > 1").select(
+        (F.col("skipped") + F.col("record") - 1).alias(order_column), parsed.alias("row")
+    ).select(order_column, *[F.col(f"row.c{i}").alias(name) for i, name in enumerate(names)])
 
 
 #: One CSV record: everything up to a line break outside quotes.
