@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from daytally.operators import rankings, stats
 from daytally.operators.ordering import top_k
 from daytally.plans import cleaning, corrections, dataset, loading, loads
-from daytally.sources.tables import ensure_checkpoint_dir, persist_table, read_table, work_dir
+from daytally.sources.tables import ensure_checkpoint_dir, persist_once, persist_table, read_table, work_dir
 from daytally.sources.warehouse import Warehouse
 
 # The project's home country and study year: the town feed and the warehouse
@@ -63,8 +63,8 @@ def analysis_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trim_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dataset with local counts 5..20 and population inside the 1.5 IQR
-    fences, written once to the shared folder for the analyses that read it."""
-    return persist_table(spark, dataset.trim_outliers(_dataset(spark, tables_dir)), "trimmed")
+    fences, written once to the shared folder for all analyses of a run."""
+    return persist_once(spark, dataset.trim_outliers(_dataset(spark, tables_dir)), "trimmed")
 
 
 def local_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,9 +269,9 @@ def clean_national_all_countries(spark: SparkSession, tables_dir: str) -> DataFr
 def merge_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per cleaned town-day with that day's national figures,
     written once to the shared folder for batching, validation and loading."""
-    return persist_table(spark, loading.merge_sources(
+    return persist_once(spark, loading.merge_sources(
         _town_feed(spark, tables_dir), read_table(spark, tables_dir, "country_feed"),
-        HOME_COUNTRY, STUDY_YEAR), "merged")
+        HOME_COUNTRY, STUDY_YEAR), "merged", HOME_COUNTRY, STUDY_YEAR)
 
 
 def local_feed_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """Parquet tables and the shared working folder.
 
-A warehouse is a folder holding one Parquet table per name, at
-``<folder>/<name>.parquet`` (a file or a folder of part files).  Loads append new
-part files, so readers see either the old or the new files of each write.
+Given tables lie in a folder, one per name, at ``<folder>/<name>.parquet`` (a file or a
+folder of part files).
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_TABLES = ("country", "department", "town", "local_daily", "national_daily")
 
@@ -22,11 +25,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def append_table(df: DataFrame, folder: str, name: str) -> None:
-    """Appends rows as new part files (the write is committed as a whole job)."""
-    df.write.mode("append").parquet(table_path(folder, name))
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and work tables, as named by
     ``spark.checkpoint.dir`` (or the context's checkpoint folder)."""
@@ -51,11 +49,55 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/daytally/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _remove(spark: SparkSession, path: str, at_exit: bool = False) -> None:
+    """Deletes a folder of this run's own, now or when the Spark application ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if at_exit:
+        store.deleteOnExit(folder)
+    else:
+        store.delete(folder, True)
+
+
 def persist_table(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` as Parquet to a new folder under the shared folder and
     returns it read back: the lineage is cut, the rows survive lost executors,
     and later steps read columnar, compressed files.  For large intermediate
-    tables that several steps read."""
+    tables that several steps read.  The files go when the application ends."""
     path = work_dir(spark, purpose)
     df.write.parquet(path)
+    _remove(spark, path, at_exit=True)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like :func:`persist_table` whose tables are deleted at the end of
+    the block.  What is still needed then must be written before."""
+    paths = []
+
+    def keep(df: DataFrame, purpose: str) -> DataFrame:
+        paths.append(work_dir(spark, purpose))
+        df.write.parquet(paths[-1])
+        return spark.read.parquet(paths[-1])
+
+    try:
+        yield keep
+    finally:
+        for path in paths:
+            _remove(spark, path)
+
+
+_shared: dict[tuple, DataFrame] = {}
+
+
+def persist_once(spark: SparkSession, df: DataFrame, purpose: str, *parameters: object) -> DataFrame:
+    """:func:`persist_table` for results that several jobs of one application need: if one
+    was stored with the same purpose and parameters from the same input files, unchanged
+    since, it is returned instead."""
+    files = spark.read.format("binaryFile").load([unquote(file) for file in df.inputFiles()])
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()
+    key = (spark.sparkContext.applicationId, purpose, *parameters, *state)
+    if key not in _shared:
+        _shared[key] = persist_table(spark, df, purpose)
+    return _shared[key]

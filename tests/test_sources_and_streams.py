@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
+
+from pyspark.sql import functions as F
 
 from fixtures import COUNTRY, country_feed, town_feed
 from daytally.plans import cleaning
@@ -34,6 +38,21 @@ def test_jdbc_round_trip_with_nulls(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_jdbc_ranges_are_even_on_a_skewed_column(spark):
+    """Most values lie close together, far from a few others; dates are skewed too."""
+    url = "jdbc:derby:memory:daytally_skew;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = [(i if i < 1900 else 10**12 * i, dt.date(2020, 1, 1) + dt.timedelta(i % 40 if i % 4 else 900 + i % 30))
+            for i in range(2000)] + [(None, None)] * 5
+    df = spark.createDataFrame(rows, "k bigint, d date")
+    write_table_jdbc(df, url, "skewed", props)
+    for column in ("k", "d"):
+        back = read_table_jdbc(spark, url, "skewed", props, column, 8, schema=df.schema)
+        parts = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(parts) <= 2 * len(rows) / 8 and 6 <= len(parts) <= 16
+        assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
 def test_streamed_cleaning_equals_batch(spark, scratch):
     feed = town_feed(spark)
     landing, ckpt, changes = (os.path.join(scratch, p) for p in ("in", "ckpt", "out"))
@@ -58,3 +77,25 @@ def test_streamed_cleaning_equals_batch(spark, scratch):
         tuple(r) for r in streams.streamed_national_feed(spark, changes).collect()) == sorted(
         tuple(r) for r in batch)
     assert COUNTRY.lower() in got
+
+
+def test_reads_touch_the_last_snapshot_and_later_changes_only(spark, scratch, capsys):
+    landing, ckpt, changes = (os.path.join(scratch, p) for p in ("in", "ckpt", "out"))
+    want: dict = {}
+    for k in range(7):
+        day, late = dt.date(2020, 3, 10 + k), dt.date(2020, 3, 10)
+        for date, n in ((day, k + 1), (late, 10)):
+            want[date] = want.get(date, 0) + n
+        facts = spark.createDataFrame([(day, k + 1, 1), (late, 10, None)], "date date, number bigint, town_id bigint")
+        facts.coalesce(1).write.mode("append").parquet(landing)
+    streams.start_local_daily_totals(spark, landing, facts.schema, ckpt, changes, max_files_per_trigger=1,
+                                     snapshot_every=3).awaitTermination()
+    streams.current_state(spark, changes, ["date"]).explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: \[.*epoch#\d+ > 5", plan) and "out-snapshots/5" in plan
+    running = 0
+    rows = {r.date: r for r in streams.streamed_running_total(spark, changes).collect()}
+    for date in sorted(want):
+        running += want[date]
+        assert (rows[date].day_total, rows[date].running_total) == (want[date], running)
+    assert len(rows) == 7
