@@ -26,7 +26,8 @@ class WordEncoder:
 
     def __init__(self, path: str, memory: int = MEMORY):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.memory = memory
         self.known: dict[str, bytes] = {}
@@ -83,9 +84,10 @@ class WordEncoder:
         plain = []
         for text in texts:
             text = text or ""
-            # Breaks at the edges or in a row belong to wider white space: such
-            # texts go to the tokenizer whole.
-            if _WIDE_GAP.search(text) or text[:1].isspace() or text[-1:].isspace() or "\0" in text or not text:
+            # Breaks at the edges or in a row belong to wider white space, and an added
+            # token's string is one token: such texts go to the tokenizer whole.
+            if (_WIDE_GAP.search(text) or text[:1].isspace() or text[-1:].isspace() or "\0" in text or not text
+                    or self.added.search(text)):
                 split.append([])
                 plain.append(text)
             else:
