@@ -14,20 +14,29 @@ from daytally.llm.jobs import tokenizer_path
 from daytally.sources.tables import persist_table, read_table
 
 
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns in one, so that none shares its name with
+    a column that an operator adds."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", *([F.struct(*others).alias("others")] if others else []))
+
+
+def _put_back(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, in their order."""
+    return found.select(*[c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents whose lines look bad to a model trained on the labelled ones."""
     model = quality_crf.fit_quality(docs, read_table(spark, tables_dir, "labels"))
-    return quality_crf.score_quality(docs, model).where("predicted = 1").select(*docs.columns)
+    return _put_back(quality_crf.score_quality(_set_apart(docs), model).where("predicted = 1"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Removes lines that repeat an earlier line of the corpus, and documents of which
-    nothing is left.  ``n_chars`` follows the text; null texts stay as they are."""
-    shorter = line_dedup.without_repeated_lines(docs)
-    emptied = (F.trim("text") == "") & (F.col("n_chars") > F.length("text"))
-    return shorter.where(~F.coalesce(emptied, F.lit(False))).withColumn(
-        "n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")
-    )
+    """Removes lines that repeat an earlier line of the corpus, and documents that have no
+    word left then.  ``n_chars`` follows the text; null texts stay as they are."""
+    return line_dedup.without_repeated_lines(docs).withColumn(
+        "n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,8 +47,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    found = decontamination.find_passages(docs, read_table(spark, tables_dir, "benchmark"))
-    return found.where(F.size("spans") == 0).select(*docs.columns)
+    found = decontamination.find_passages(_set_apart(docs), read_table(spark, tables_dir, "benchmark"))
+    return _put_back(found.where(F.size("spans") == 0), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
