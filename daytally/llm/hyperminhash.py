@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from daytally.llm.columns import chunks
 from daytally.llm.components import connected_components
-from daytally.sources.tables import persist_table
+from daytally.sources.tables import TemporaryTables, persist_table, temporary_tables
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -192,10 +192,15 @@ def exact_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest document
-    that links lead to, itself included) and ``kept`` (it is that document)."""
-    spark = docs.sparkSession
-    marked = persist_table(spark, signatures(docs, words), "signatures")
-    distinct = persist_table(spark, marked.where("content is not null").groupBy("content").agg(
+    that links lead to, itself included) and ``kept`` (it is that document), as a stored
+    table."""
+    with temporary_tables(docs.sparkSession) as keep:
+        return persist_table(docs.sparkSession, _grouped(docs, words, percent, keep), "near-duplicates")
+
+
+def _grouped(docs: DataFrame, words: int, percent: int, keep: TemporaryTables) -> DataFrame:
+    marked = keep(signatures(docs, words), "signatures")
+    distinct = keep(marked.where("content is not null").groupBy("content").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
         F.first("registers").alias("registers"), F.first("bands").alias("bands"),
     ), "distinct-sets")

@@ -13,9 +13,9 @@ be similar to any other are settled by that.  Each other class lists
 its words by rarity, as counted over the whole corpus.  Two similar sets then share a
 word in their prefixes, which are short.  Position, length and a 64-bit parity map of
 each set rule out nearly all chance meetings before any text is fetched; the rest is
-verified on all words.  First every class is compared with the earliest class per prefix
-word, which settles the large groups of variants; only classes that are still open meet
-all earlier ones.
+verified on all words.  First every class is compared with one that is the earliest of
+some of its prefix words, which settles the large groups of variants; only classes that
+are still open meet all earlier ones.
 
 Null texts have no lines to remove, and stay null.  ``doc_id`` must be unique.
 """
@@ -27,7 +27,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.sources.tables import persist_table, work_dir
+from daytally.sources.tables import TemporaryTables, persist_table, temporary_tables
 
 PERCENT = 80
 #: Words are counted in this many groups by hash, so that the counts have a fixed size.
@@ -75,32 +75,37 @@ def word_frequencies(docs: DataFrame) -> list[int]:
     return powers
 
 
-def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """``(doc_id, line)`` of pairs whose word sets are similar enough, as a table."""
-    spark = docs.sparkSession
-    pairs = persist_table(spark, pairs.distinct(), "line-pairs")
-    involved = pairs.select("doc_id", "line").unionByName(
+def _similar(docs: DataFrame, pairs: DataFrame, percent: int, keep: TemporaryTables) -> DataFrame:
+    """``(doc_id, line)`` of pairs whose word sets are similar enough, stored by ``keep``."""
+    pairs = keep(pairs.distinct(), "line-pairs")
+    # Stored, so that the planner knows their size and can leave the texts where they are.
+    involved = keep(pairs.select("doc_id", "line").unionByName(
         pairs.select(F.col("to_doc_id").alias("doc_id"), F.col("to_line").alias("line"))
-    ).distinct()
+    ).distinct(), "paired-lines")
     words = _lines(docs).join(involved, ["doc_id", "line"], "left_semi").select("doc_id", "line", F.expr(_SET).alias("a"))
-    sets = persist_table(spark, words, "compared-lines")
+    sets = keep(words, "compared-lines")
     others = sets.toDF("to_doc_id", "to_line", "b")
     shared = F.size(F.array_intersect("a", "b"))
     similar = pairs.join(sets, ["doc_id", "line"]).join(others, ["to_doc_id", "to_line"]).where(
         100 * shared >= percent * (F.size("a") + F.size("b") - shared)
     )
-    return persist_table(spark, similar.select("doc_id", "line").distinct(), "similar-lines")
+    return keep(similar.select("doc_id", "line").distinct(), "similar-lines")
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``(doc_id, line)`` of all lines to remove."""
+    """``(doc_id, line)`` of all lines to remove, as a stored table."""
+    with temporary_tables(docs.sparkSession) as keep:
+        return persist_table(docs.sparkSession, _repeated(docs, percent, keep), "removed-lines")
+
+
+def _repeated(docs: DataFrame, percent: int, keep: TemporaryTables) -> DataFrame:
     spark = docs.sparkSession
     # A word is a number: 6 bits for its frequency, then 57 bits of its hash.
     powers = f"cast(split('{','.join(map(str, word_frequencies(docs)))}', ',') as array<bigint>)"
     number = f"shiftleft(get({powers}, cast(word & {COUNTED_GROUPS - 1} as int)), 57) | (word & {2**57 - 1}L)"
     prefix = f"slice(words, 1, size(words) - cast(ceil(size(words) * {percent} / 100) as int) + 1)"
     # Filtered only when read again, so that the sets are not built a second time for it.
-    lines = persist_table(spark, _lines(docs).withColumn(
+    lines = keep(_lines(docs).withColumn(
         "words", F.sort_array(F.expr(f"transform({_SET}, word -> {number})"))
     ).select(
         "doc_id", "line", F.size("words").alias("n"), F.expr(_PARITY).alias("bits"),
@@ -120,16 +125,6 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     postings = comparable.select("*", F.posexplode("prefix").alias("at", "word")).withColumn(
         "before", F.get("prefix", F.col("at") - 1)
     ).drop("prefix")
-    by_word = Window.partitionBy("word").orderBy("doc_id", "line")
-    place = ("doc_id", "line", "n", "bits", "at", "before")
-    head = F.first(F.struct(*[F.col(c).alias(f"to_{c}") for c in place[:-1]])).over(by_word)
-    table = f"shared_words_{uuid.uuid4().hex}"
-    postings.repartition(buckets, "word").withColumns({"head": head, "after": F.lead("n").over(by_word)}).where(
-        "after is not null or head.to_doc_id <> doc_id or head.to_line <> line"
-    ).drop("after").write.bucketBy(buckets, "word").option(
-        "path", f"{work_dir(spark, 'shared-words')}/table"
-    ).option("compression", "zstd").saveAsTable(table)
-    shared = spark.table(table)
 
     # What both can still share from this word on must reach the similarity, and the
     # words in which they differ must stay within it.
@@ -139,24 +134,43 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         f"and (100 + {percent}) * least(n - at, to_n - to_at) >= {percent} * (n + to_n) "
         f"and (100 + {percent}) * bit_count(bits ^ to_bits) <= (100 - {percent}) * (n + to_n)"
     )
+    by_word = Window.partitionBy("word").orderBy("doc_id", "line")
+    place = ("doc_id", "line", "n", "bits", "at", "before")
+    first = F.first(F.struct(*[F.col(c).alias(f"to_{c}") for c in place[:-1]])).over(by_word)
+    table = f"shared_words_{uuid.uuid4().hex}"
+    postings.repartition(buckets, "word").withColumns({"first": first, "after": F.lead("n").over(by_word)}).where(
+        "after is not null or first.to_doc_id <> doc_id or first.to_line <> line"
+    ).select(*place, "word", "first.*").select(
+        *place, "word", F.when(possible, F.struct("to_doc_id", "to_line")).alias("head")
+    ).write.bucketBy(buckets, "word").option(
+        "path", keep.folder("shared-words")
+    ).option("compression", "zstd").saveAsTable(table)
+    keep.collect_garbage()
+    shared = spark.table(table)
+
     # Two classes that also share the word before have met there.
     first_meeting = ~F.coalesce(F.col("before") == F.col("to_before"), F.lit(False))
     pair = ["doc_id", "line", "to_doc_id", "to_line"]
-    settled = _similar(docs, shared.select("*", "head.*").where(possible).select(*pair), percent)
+    # Of all first classes of its words, a class is compared with the one it meets most.
+    met = shared.where("head is not null").groupBy("doc_id", "line", "head").count().groupBy("doc_id", "line").agg(
+        F.max(F.struct("count", "head"))["head"].alias("head")).select("doc_id", "line", "head.*")
+    settled = _similar(docs, met, percent, keep)
     still_open = shared.drop("head").join(settled, ["doc_id", "line"], "left_anti")
     earlier = shared.select("word", *[F.col(c).alias(f"to_{c}") for c in place])
-    rest = _similar(docs, still_open.join(earlier, "word").where(possible & first_meeting).select(*pair), percent)
+    rest = _similar(docs, still_open.join(earlier, "word").where(possible & first_meeting).select(*pair), percent, keep)
     spark.sql(f"DROP TABLE {table}")
 
     # A class goes with all its lines if its first one does; else that one stays.
     firsts = lines.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line")).alias("first")).select("first.*")
     kept = firsts.join(settled.unionByName(rest), ["doc_id", "line"], "left_anti")
-    return persist_table(spark, lines.select("doc_id", "line").join(kept, ["doc_id", "line"], "left_anti"), "removed-lines")
+    return lines.select("doc_id", "line").join(kept, ["doc_id", "line"], "left_anti")
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``docs`` without their repeated lines; all columns stay, ``text`` is shortened."""
+    """``docs`` without their repeated lines; all columns stay, ``text`` is shortened.
+    Documents that lose lines and have no word left go."""
     removed = repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line").alias("_removed"))
     kept = F.expr("array_join(filter(split(text, '\\n'), (line, i) -> not array_contains(_removed, i)), '\\n')")
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept)
-    return docs.join(removed, "doc_id", "left").withColumn("text", text).select(*docs.columns)
+    shorter = docs.join(removed, "doc_id", "left").withColumn("text", text)
+    return shorter.where(F.col("_removed").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
