@@ -7,7 +7,7 @@ folder of part files).
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -70,22 +70,40 @@ def persist_table(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame
     return spark.read.parquet(path)
 
 
-@contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
-    """Gives a function like :func:`persist_table` whose tables are deleted at the end of
-    the block.  What is still needed then must be written before."""
-    paths = []
+class TemporaryTables:
+    """Stores tables like :func:`persist_table`, until the end of a block."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders: list[str] = []
+
+    def folder(self, purpose: str) -> str:
+        """A new folder that goes at the end of the block."""
+        self.folders.append(work_dir(self.spark, purpose))
+        return self.folders[-1]
 
-    def keep(df: DataFrame, purpose: str) -> DataFrame:
-        paths.append(work_dir(spark, purpose))
-        df.write.parquet(paths[-1])
-        return spark.read.parquet(paths[-1])
+    def __call__(self, df: DataFrame, purpose: str) -> DataFrame:
+        path = self.folder(purpose)
+        df.write.parquet(path)
+        self.collect_garbage()
+        return self.spark.read.parquet(path)
 
+    def collect_garbage(self) -> None:
+        """Spark deletes shuffle files once the driver finds their plans to be garbage."""
+        self.spark.sparkContext._jvm.System.gc()
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[TemporaryTables]:
+    """For tables that are needed only within a block.  What is needed after it must be
+    written before it ends."""
+    tables = TemporaryTables(spark)
     try:
-        yield keep
+        yield tables
     finally:
-        for path in paths:
-            _remove(spark, path)
+        for folder in tables.folders:
+            _remove(spark, folder)
+        tables.collect_garbage()
 
 
 _shared: dict[tuple, DataFrame] = {}
