@@ -364,8 +364,11 @@ def raw_feed_profile(tables: dict[str, DataFrame], strip_bom: dict[str, bool]) -
             F.sum(F.when(filled, F.col("n")).otherwise(0)).cast("bigint").alias("non_null"),
             F.count_if(filled).cast("bigint").alias("distinct_count"),
         )
-        parts.append(stats.select(F.lit(name).alias("table_name"), "column_name", "rows",
-                                  "na_tokens", "non_null", "distinct_count"))
+        # A feed without rows has columns all the same.
+        columns = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+        parts.append(columns.join(stats, "column_name", "left").select(
+            F.lit(name).alias("table_name"), "column_name",
+            *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "na_tokens", "non_null", "distinct_count")]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

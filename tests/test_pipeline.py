@@ -147,3 +147,9 @@ def test_load_order_matches_a_full_sort(spark, data_dir):
     expected["want"] = expected.index // 97 + 1
     assert (expected["batch_id"] == expected["want"]).all()
     assert got.groupby(["line_no", "day_header"]).size().max() == 1
+
+
+def test_profile_of_an_empty_feed_has_a_row_per_column(spark):
+    feed = town_feed(spark)
+    rows = cleaning.raw_feed_profile({"town_feed": feed.limit(0)}, {}).collect()
+    assert {tuple(r) for r in rows} == {("town_feed", c, 0, 0, 0, 0) for c in feed.columns}
