@@ -85,6 +85,15 @@ def _similar(docs: DataFrame, pairs: DataFrame, percent: int, keep: TemporaryTab
     words = _lines(docs).join(involved, ["doc_id", "line"], "left_semi").select("doc_id", "line", F.expr(_SET).alias("a"))
     sets = keep(words, "compared-lines")
     others = sets.toDF("to_doc_id", "to_line", "b")
+    # Twice as many bits rule out nearly all pairs of long lines that met by chance, before
+    # any set is moved.
+    maps = keep(sets.select("doc_id", "line", F.size("a").alias("n"), *[
+        F.expr(f"aggregate(filter(a, word -> (word & 64) = {bit}), 0L, (bits, word) -> bits ^ shiftleft(1L, cast(word & 63 as int)))"
+               ).alias(name) for name, bit in (("low", 0), ("high", 64))]), "compared-maps")
+    pairs = keep(pairs.join(maps, ["doc_id", "line"]).join(
+        maps.toDF("to_doc_id", "to_line", "to_n", "to_low", "to_high"), ["to_doc_id", "to_line"]
+    ).where(f"(100 + {percent}) * (bit_count(low ^ to_low) + bit_count(high ^ to_high)) <= (100 - {percent}) * (n + to_n)"
+            ).select("doc_id", "line", "to_doc_id", "to_line"), "close-pairs")
     shared = F.size(F.array_intersect("a", "b"))
     similar = pairs.join(sets, ["doc_id", "line"]).join(others, ["to_doc_id", "to_line"]).where(
         100 * shared >= percent * (F.size("a") + F.size("b") - shared)
