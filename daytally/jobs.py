@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from daytally.operators import rankings, stats
 from daytally.operators.ordering import top_k
-from daytally.plans import cleaning, corrections, dataset, loading, loads
+from daytally.plans import cleaning, corrections, dataset, loading, loads, repairs, trends
 from daytally.sources.tables import ensure_checkpoint_dir, persist_once, persist_table, read_table, work_dir
 from daytally.sources.warehouse import Warehouse
 
@@ -186,6 +186,19 @@ def department_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[read_table(spark, tables_dir, t) for t in ("local_daily", "town", "department")])
 
 
+def department_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each department's daily deaths follow the national ones, for every delay of
+    up to three weeks either way."""
+    return trends.department_delay(
+        *[read_table(spark, tables_dir, t) for t in ("local_daily", "national_daily", "country", "town", "department")],
+        HOME_COUNTRY)
+
+
+def town_peak_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each town's first day with deaths and its worst seven days."""
+    return trends.town_peak_weeks(*[read_table(spark, tables_dir, t) for t in ("local_daily", "town", "department")])
+
+
 def department_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of each measure per department over trimmed rows."""
     return rankings.group_means(trim_outliers(spark, tables_dir), "department", dataset.MEASURES)
@@ -274,6 +287,17 @@ def merge_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
         HOME_COUNTRY, STUDY_YEAR), "merged", HOME_COUNTRY, STUDY_YEAR)
 
 
+def compare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both feeds' deaths day by day, how far they differ, and whether the reported national
+    total fits its daily figures."""
+    return trends.compare_sources(*_feeds(spark, tables_dir), HOME_COUNTRY, STUDY_YEAR)
+
+
+def forecast_department_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast deaths per department and month, beside what the feed then reported."""
+    return trends.forecast_department_deaths(_town_feed(spark, tables_dir), STUDY_YEAR)
+
+
 def local_feed_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classification of every town-feed header (read from the table's schema)."""
     feed = _town_feed(spark, tables_dir)
@@ -453,6 +477,14 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrections.refresh_towns(_town_feed(spark, tables_dir), _warehouse(spark, tables_dir), STUDY_YEAR)
 
 
+def repair_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads both feeds, then unites places stored under several spellings and removes
+    orphans and repeated facts; what changed per department."""
+    warehouse = _warehouse(spark, tables_dir)
+    loads.load_feeds(*_feeds(spark, tables_dir), warehouse, _settings())
+    return repairs.repair(warehouse)
+
+
 def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retries the rows an earlier load set aside, and stores those that fit now."""
     ensure_checkpoint_dir(spark)

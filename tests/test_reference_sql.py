@@ -11,6 +11,7 @@ from daytally import jobs
 from daytally.plans import cleaning_sql as c
 from daytally.plans import dataset_sql as d
 from daytally.plans import loading_sql as b
+from daytally.plans import trends_sql as t
 
 CASES = {
     "analysis_dataset": (jobs.analysis_dataset, d.ANALYSIS_DATASET_SQL),
@@ -56,6 +57,9 @@ CASES = {
     "build_towns": (jobs.build_towns, b.BUILD_TOWNS_SQL),
     "build_local_facts": (jobs.build_local_facts, b.BUILD_LOCAL_FACTS_SQL),
     "build_national_facts": (jobs.build_national_facts, b.BUILD_NATIONAL_FACTS_SQL),
+    "compare_sources": (jobs.compare_sources, t.COMPARE_SOURCES_SQL),
+    "department_delay": (jobs.department_delay, t.DEPARTMENT_DELAY_SQL),
+    "town_peak_weeks": (jobs.town_peak_weeks, t.TOWN_PEAK_WEEKS_SQL),
 }
 
 
@@ -67,7 +71,8 @@ def test_job_matches_reference_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", ["analysis_dataset", "department_incidence", "clean_local_feed", "merge_sources",
-                                  "national_feed_rejects", "warehouse_integrity_check"])
+                                  "national_feed_rejects", "warehouse_integrity_check",
+                                  "compare_sources", "department_delay", "town_peak_weeks"])
 def test_odd_tables(spark, data_dir, name):
     """The copy with nulls, repeated rows and repeated keys."""
     folder = os.path.join(data_dir, "odd")
