@@ -14,13 +14,19 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Callable
+from functools import partial, reduce
+from urllib.parse import unquote
 
 import ahocorasick
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.llm.columns import with_text_columns
+from daytally.llm.files import open_seekable
+from daytally.sources.tables import persist_table
 
 WINDOW = 10
 #: Most benchmark characters that go into one automaton (some 100 bytes of memory each).
@@ -88,12 +94,17 @@ class Passages:
         return len(words), sorted(items), [(a, b, places[a][0], places[b][1]) for a, b in ranges]
 
 
-def _scan(docs: DataFrame, items: list[tuple[str, str]], window: int) -> DataFrame:
+def _stored_items(file: str) -> list[tuple[str, str]]:
+    with open_seekable(file) as stored:
+        return [(row["item_id"] or "", row["text"]) for row in pq.read_table(stored).to_pylist()]
+
+
+def _scan(docs: DataFrame, load: Callable[[], list[tuple[str, str]]], window: int) -> DataFrame:
     built: list[Passages] = []
 
     def compute(texts):
         if not built:  # once per task; the items are smaller than the automaton
-            built.append(Passages(items, window))
+            built.append(Passages(load(), window))
         found = [built[0].find(text) for text in texts]
         return [
             [n for n, _, _ in found],
@@ -128,34 +139,30 @@ def find_passages(
     strings) and ``spans`` (merged ranges of hit words and their characters);
     columns of these names are replaced.
 
-    The benchmark goes to the tasks in blocks of about ``block_chars`` characters.
-    There is one block unless the benchmark is larger; then every block scans all
-    documents, and the hits of a document are merged by its ``doc_id``, which must
-    then be unique.
+    Up to ``block_chars`` characters of benchmark go to the tasks as they are.  A larger
+    one is stored in blocks of about that size, one file each, which the tasks read; every
+    block scans all documents, and the hits are merged by document row.
     """
+    spark = docs.sparkSession
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("string"), "text").distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_blocks = size // block_chars + 1
-    blocks = (
-        [items] if n_blocks == 1
-        else [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == k) for k in range(n_blocks)]
-    )
-    scans = [_scan(docs, [(r.item_id or "", r.text) for r in block.collect()], window) for block in blocks]
-    if n_blocks == 1:
-        return scans[0]
-    hits = scans[0].select("doc_id", "items", "spans")
-    for scan in scans[1:]:
-        hits = hits.unionByName(scan.select("doc_id", "items", "spans"))
-    merged = hits.where(F.size("items") > 0).groupBy("doc_id").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("_items"),
-        _merge(F.flatten(F.collect_list("spans"))).alias("_spans"),
-    )
-    rest = scans[0].drop("items", "spans")
-    return rest.join(merged, "doc_id", "left").select(
-        *[rest[c] for c in rest.columns],
-        F.coalesce("_items", F.array().cast("array<string>")).alias("items"),
-        F.coalesce("_spans", F.array().cast(merged.schema["_spans"].dataType)).alias("spans"),
-    )
+    if size <= block_chars:
+        known = [(r.item_id or "", r.text) for r in items.collect()]
+        return _scan(docs, lambda: known, window)
+
+    blocks = persist_table(spark, items.repartition(size // block_chars + 1, "item_id", "text"), "benchmark").inputFiles()
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    # Stored, so that every scan sees the same row numbers.
+    numbered = persist_table(spark, docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    scans = [_scan(numbered.select(row, "text"), partial(_stored_items, unquote(file)), window).drop("text") for file in blocks]
+    merged = reduce(DataFrame.unionByName, scans).groupBy(row).agg(
+        F.max("n_words").alias("n_words"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        _merge(F.flatten(F.collect_list("spans"))).alias("spans"))
+    others = numbered.drop(*merged.columns[1:])
+    return others.join(merged, row).drop(row)
 
 
 def hit_words(spans="spans"):
