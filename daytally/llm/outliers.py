@@ -4,7 +4,7 @@
 vector of statistics with its own kind (language and source) by Mahalanobis distance,
 with the minimum-covariance-determinant estimate of centre and covariance: starting
 from medians, each step keeps the three quarters of rows nearest to the centre and
-takes mean and covariance from them, which never raises the determinant.
+takes mean and covariance from them, until the determinant no longer falls.
 
 Null and empty texts have no words and all counts 0.  Null languages and sources
 count as a kind of their own.  Kinds with few rows are judged by the estimate for all
@@ -24,8 +24,10 @@ SOLID = r"[^\\x20\\x09-\\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 
 MIN_ROWS = 200
-STEPS = 3
 NEAREST = 0.75
+#: A step that lowers the logarithm of no kind's smallest determinant by more is the last.
+#: Quantiles are approximate, so the determinant never settles entirely.
+SETTLED = 0.01
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -132,12 +134,24 @@ def robust_distances(
           for i, c in enumerate(columns)],
     ).withColumns({f"l{i}_{j}": F.lit(0.0) for i in range(len(columns)) for j in range(i)})
     near = _distances(placed, spread, "_kind", columns, "distance")
-    for _ in range(STEPS):
+    log_determinant = 2 * sum((F.log(f"l{i}_{i}") for i in range(1, len(columns))), F.log("l0_0"))
+    smallest = None
+    falling = True
+    while falling:
         limit = near.groupBy("_kind").agg(F.percentile_approx("distance", NEAREST, 1000).alias("_limit"))
         kept = near.join(F.broadcast(limit), "_kind").where("distance <= _limit").drop("_limit")
         # The moments have one row per kind; written down so that steps don't nest.
         moments = persist_table(rows.sparkSession, _moments(kept, "_kind", columns, floors), "moments")
         near = _distances(placed, moments, "_kind", columns, "distance")
+        reached = moments.select("_kind", log_determinant.alias("_reached"))
+        if smallest is None:
+            falling = not moments.isEmpty()
+            smallest = reached
+        else:
+            compared = reached.join(smallest.withColumnRenamed("_reached", "_before"), "_kind")
+            falling = not compared.where(F.col("_reached") < F.col("_before") - SETTLED).isEmpty()
+            smallest = persist_table(rows.sparkSession, compared.select(
+                "_kind", F.least("_reached", "_before").alias("_reached")), "determinants")
     middle = near.groupBy("_kind").agg(F.percentile_approx("distance", 0.5, 1000).alias("_middle"))
     scale = F.greatest(F.col("_middle") / usual, F.lit(1.0))
     return near.where("_judged").join(F.broadcast(middle), "_kind").withColumn("distance", F.col("distance") / scale).drop(
@@ -152,10 +166,11 @@ VECTOR = {
     "_word_size": ("ln(word_chars / n_words)", 0.1),
     "_symbols": ("sqrt(n_symbols / word_chars)", 0.05),
     "_repeats": ("sqrt(n_repeat_words / n_words)", 0.1),
+    "_dup_lines": ("sqrt(n_dup_lines / n_words)", 0.05),
 }
-USUAL = 3.357
+USUAL = 4.351
 #: Squared distance beyond which a document is an outlier: six deviations, far
-#: outside what normal data of four dimensions reach.
+#: outside what normal data of five dimensions reach.
 CUTOFF = 36.0
 
 

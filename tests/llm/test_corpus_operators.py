@@ -214,8 +214,26 @@ def test_an_extreme_text_is_an_outlier(spark):
     rng = random.Random(3)
     rows = [(i, " ".join("".join(rng.choice("abcde") for _ in range(rng.randint(2, 7))) for _ in range(rng.randint(60, 90))), "en", "s") for i in range(250)]
     rows.append((999, " ".join(f"w{i}###%%%&&&" for i in range(70)), "en", "s"))
+    # Short lines that come again between different neighbours.
+    rows.append((998, "\n".join(f"{' '.join(r[1].split()[:2])}\nread more" for r in rows[:20]), "en", "s"))
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    assert [r.doc_id for r in outliers.screen_documents(table).where("not kept").collect()] == [999]
+    assert {r.doc_id for r in outliers.screen_documents(table).where("not kept").collect()} == {998, 999}
+
+
+def test_the_robust_estimate_settles_as_in_plain_numpy(spark):
+    rng = np.random.default_rng(6)
+    points = np.concatenate([rng.normal(0, 1, (700, 2)), rng.normal(6, 0.5, (300, 2))])
+    table = spark.createDataFrame([(i, "en", "s", *map(float, p)) for i, p in enumerate(points)], "doc_id long, lang string, source string, a double, b double")
+    got = {r.doc_id: r.distance for r in outliers.robust_distances(table, ["a", "b"], [0.1, 0.1], 1.386).collect()}
+    centre = np.median(points, axis=0)
+    spread = np.diag((1.4826 * np.median(abs(points - centre), axis=0) + 0.1) ** 2)
+    for _ in range(100):
+        away = points - centre
+        distance = np.einsum("ij,jk,ik->i", away, np.linalg.inv(spread), away)
+        near = points[distance <= np.quantile(distance, 0.75)]
+        centre, spread = near.mean(axis=0), np.cov(near.T, bias=True) + np.eye(2) * 0.01
+    distance = distance / max(np.median(distance) / 1.386, 1)
+    assert np.allclose([got[i] for i in range(1000)], distance, rtol=0.1, atol=0.1)
 
 
 def test_small_kinds_are_judged_by_all_rows_of_their_language(spark):
