@@ -1,8 +1,8 @@
 """Token ids of whole texts by a byte-level BPE tokenizer, with a memory of words.
 
-The tokenizer splits at every space that stands between two other characters, so
-a text's ids are those of its space-separated pieces in a row.  Each task keeps the
-ids of pieces it has met and sends only new ones to the tokenizer.
+The tokenizer splits before every space and around every line break that stands between
+two other characters, so a text's ids are those of the pieces between them in a row.
+Each task keeps the ids of pieces it has met and sends only new ones to the tokenizer.
 """
 
 from __future__ import annotations
@@ -12,9 +12,12 @@ from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, Split
 
 _WIDE_GAP = re.compile(r"\s\s")
-_INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: The word a piece starts with.  The tokenizer ends a word where a letter meets an ASCII
+#: character that is none.
+_LEADING_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^\x00-@\[-`{-\x7F])")
 #: Pieces in each of the two memories of a Python worker (about 200 bytes each).
 MEMORY = 500_000
 
@@ -28,11 +31,14 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
-        self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        # The same model without the search for words, which takes longer than the model.
+        self.word_tokenizer = Tokenizer(self.tokenizer.model)
+        self.word_tokenizer.pre_tokenizer = Sequence(
+            [Split("\n", "isolated"), ByteLevel(add_prefix_space=False, use_regex=False)])
         self.memory = memory
-        self.known: dict[str, bytes] = {}
+        self.fixed = {"": b"", "\n": self._ids("\n")}
+        self.known: dict[str, bytes] = dict(self.fixed)
         self.older: dict[str, bytes] = {}
-        self.marks = {m: self._ids(m) for m in ",."}
 
     @staticmethod
     def load(path: str) -> WordEncoder:
@@ -48,34 +54,40 @@ class WordEncoder:
         """Makes all pieces known.  Pieces used since the last change of memory stay in
         reach, so frequent words are learnt once."""
         if len(self.known) > self.memory:
-            self.known, self.older = {}, self.known
-        new = pieces.difference(self.known)
+            self.known, self.older = dict(self.fixed), self.known
         known, older = self.known, self.older
-        # A comma or full stop after a letter is a token of its own.
-        marked = [p for p in new if p[-1] in ",." and p[-2:-1].isalpha()]
-        new.difference_update(marked)
-        new.update([p[:-1] for p in marked])
-        unseen = []
-        for piece in new:
+        words, rests, joined = set(), set(), []
+        for piece in pieces.difference(known):
             if piece in older:
                 known[piece] = older[piece]
-            elif piece not in known:
-                unseen.append(piece)
-        if unseen:
-            self._learn(unseen)
-        for piece in marked:
-            known[piece] = known[piece[:-1]] + self.marks[piece[-1]]
+                continue
+            word = _LEADING_WORD.match(piece)
+            end = word.end() if word else 0
+            words.add(piece[:end])
+            if end < len(piece):
+                rests.add(piece[end:])
+                joined.append((piece, end))
+        self._learn(words, self.word_tokenizer)
+        self._learn(rests, self.tokenizer)
+        for piece, end in joined:
+            known[piece] = known[piece[:end]] + known[piece[end:]]
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encodes new pieces as one text, a line break after each."""
-        text = "\n".join(pieces) + "\n"
-        encoded = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+    def _learn(self, pieces: set[str], tokenizer: Tokenizer) -> None:
+        """Encodes the pieces not yet known as one text, a line break after each."""
+        unseen = []
+        for piece in pieces.difference(self.known):
+            if piece in self.older:
+                self.known[piece] = self.older[piece]
+            else:
+                unseen.append(piece)
+        if not unseen:
+            return
+        encoded = tokenizer.encode_batch_fast(["\n".join(unseen) + "\n"], add_special_tokens=False)[0]
         ids = np.array(encoded.ids, dtype="<u4")
-        breaks = np.flatnonzero(ids == self.newline[0])
-        ends = breaks[np.cumsum([1 + piece.count("\n") for piece in pieces]) - 1]
+        ends = np.flatnonzero(ids == np.frombuffer(self.fixed["\n"], "<u4")[0])
         starts = np.concatenate([[0], ends[:-1] + 1])
         raw = ids.tobytes()
-        for piece, start, end in zip(pieces, (starts * 4).tolist(), (ends * 4).tolist(), strict=True):
+        for piece, start, end in zip(unseen, (starts * 4).tolist(), (ends * 4).tolist(), strict=True):
             self.known[piece] = raw[start:end]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -91,13 +103,13 @@ class WordEncoder:
                 split.append([])
                 plain.append(text)
             else:
-                pieces = text.replace(" ", "\0 ").split("\0")
+                pieces = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
                 split.append(pieces)
                 plain.append("")
         self._recall(set(chain.from_iterable(split)))
         known = self.known
         return [
-            b"".join([known[p] for p in pieces]) if pieces
+            b"".join(map(known.__getitem__, pieces)) if pieces
             else self._ids(text)
             for pieces, text in zip(split, plain, strict=True)
         ]
