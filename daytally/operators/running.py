@@ -36,16 +36,3 @@ def running_sum(per_day: DataFrame, date_col: str, total_name: str, running_name
     """
     w = Window.orderBy(date_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_day.withColumn(running_name, F.sum(total_name).over(w).cast("bigint"))
-
-
-def attach_running_total(
-    df: DataFrame,
-    date_col: str = "date",
-    value_col: str = "local_count",
-    name: str = "local_cumulative",
-) -> DataFrame:
-    """Adds the running total of ``value_col`` over all rows, by date (SQL's
-    default ``RANGE`` frame: rows of one date share one value)."""
-    totals = daily_totals(df, date_col, value_col, "_day_total", name).drop("_day_total")
-    # One row per calendar day in the data: broadcast instead of shuffling the facts.
-    return df.join(F.broadcast(totals), date_col, "left")

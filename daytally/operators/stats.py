@@ -28,13 +28,6 @@ def column_kind(dtype: T.DataType) -> str:
     return "quantitative" if isinstance(dtype, _NUMERIC) else "qualitative"
 
 
-def split_by_kind(df: DataFrame) -> tuple[list[str], list[str]]:
-    """Column names split into (qualitative, quantitative)."""
-    qual = [f.name for f in df.schema.fields if column_kind(f.dataType) == "qualitative"]
-    quant = [f.name for f in df.schema.fields if column_kind(f.dataType) == "quantitative"]
-    return qual, quant
-
-
 def _inline(one_row: DataFrame, structs: list[Column]) -> DataFrame:
     return one_row.select(F.inline(F.array(*structs)))
 
@@ -308,12 +301,6 @@ def bin_fix(x: Column, guess: Column, lo: Column, w: Column, bins: int) -> Colum
             .otherwise(guess))
 
 
-def bin_index(x: Column, lo: Column, hi: Column, bins: int) -> Column:
-    """Bin 1..bins of ``x`` on equal-width edges from ``lo`` to ``hi``."""
-    w = (hi - lo) / bins
-    return bin_fix(x, bin_guess(x, lo, w, bins), lo, w, bins)
-
-
 def _binned(df: DataFrame, measures: Sequence[str], bins: int) -> DataFrame:
     """Bin columns ``_b{i}`` plus the bounds struct ``_b`` (fields ``_lo{i}``,
     ``_hi{i}``).  The bounds are one scalar subquery bound once per row, so the

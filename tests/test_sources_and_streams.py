@@ -6,7 +6,9 @@ import datetime as dt
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fixtures import COUNTRY, country_feed, town_feed
 from daytally.plans import cleaning
@@ -38,6 +40,17 @@ def test_jdbc_round_trip_with_nulls(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_jdbc_value_of_another_type_fails_the_read(spark):
+    url = "jdbc:derby:memory:daytally_types;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    write_table_jdbc(spark.createDataFrame([(1, "12"), (2, "x")], "ref bigint, v string"), url, "typed", props,
+                     text_type="VARCHAR(20)")
+    back = read_table_jdbc(spark, url, "typed", props, "ref", 1, schema=T.StructType.fromDDL("ref bigint, v bigint"))
+    assert back.where("ref = 1").first()["v"] == 12
+    with pytest.raises(Exception, match="cannot convert to bigint: x"):
+        back.collect()
+
+
 def test_jdbc_ranges_are_even_on_a_skewed_column(spark):
     """Most values lie close together, far from a few others; dates are skewed too."""
     url = "jdbc:derby:memory:daytally_skew;create=true"
