@@ -40,6 +40,13 @@ def single_id(dim: DataFrame, condition: Column, id_col: str, what: str) -> Colu
         F.raise_error(F.lit(f"expected exactly one {what}"))).alias("id")).scalar()
 
 
+def many_rows(facts: DataFrame) -> DataFrame:
+    """Facts as one side of a join that must not broadcast them.  Their Parquet files are
+    small for the number of rows, so the planner would take them for a small table, and
+    the driver would hold all of them in memory."""
+    return facts.hint("merge")
+
+
 def missing_keys(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Incoming rows whose key is not yet in ``existing`` (a left anti join), so
     that appending them twice adds nothing the second time."""

@@ -12,8 +12,10 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daytally.operators.keys import many_rows
 from daytally.operators.running import running_sum
 from daytally.plans.cleaning import clean_national_feed, kept_town_lines, read_national_feed, town_days
+from daytally.sources.tables import persist_table
 
 MAX_DELAY = 21
 
@@ -56,7 +58,7 @@ def department_delay(local_daily: DataFrame, national_daily: DataFrame, country:
     per_town = local_daily.groupBy("town_id", "date").agg(F.sum("number").alias("number"))
     places = town.select(F.col("id").alias("town_id"), "department_id").join(
         department.select(F.col("id").alias("department_id")), "department_id")
-    daily = per_town.join(places, "town_id").groupBy("department_id", "date").agg(F.sum("number").alias("deaths"))
+    daily = many_rows(per_town).join(places, "town_id").groupBy("department_id", "date").agg(F.sum("number").alias("deaths"))
     home = country.where(F.col("name") == home_country).select(F.col("id").alias("country_id"))
     national = national_daily.join(home, "country_id", "left_semi").groupBy("date").agg(F.max("number").alias("national"))
     shifted = daily.withColumn("delay", F.explode(F.sequence(F.lit(-max_delay), F.lit(max_delay)))).withColumn(
