@@ -31,6 +31,12 @@ def _facts(spark, name="number"):
         "CAST(date AS date) AS date", name, "town_id")
 
 
+def test_new_facts_do_not_broadcast_stored_ones(spark):
+    new = loading.build_local_facts(_facts(spark, "local_count"), _facts(spark))
+    assert _fact_joins(new) == {"SortMergeJoin"}
+    assert new.count() == 0
+
+
 def test_delays_do_not_broadcast_facts(spark):
     national = spark.createDataFrame([(9, 1)], "number bigint, country_id bigint").selectExpr("DATE'2020-03-14' AS date", "*")
     country = spark.createDataFrame([(1, COUNTRY)], "id bigint, name string")
