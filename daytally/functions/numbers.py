@@ -32,8 +32,15 @@ def _integer_of_number(c: Column) -> Column:
 def integer_value(c: Column) -> Column:
     """The text as a 64-bit integer when it is a decimal number equal to one (``6.0`` and
     ``1e1`` qualify), else null.  Pass a column reference: ``c`` is used several times."""
-    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint")).when(
-        c.rlike(_HAS_DIGIT) & c.rlike(NUMBER_PATTERN), _integer_of_number(c))
+    def other_text(text: Column) -> Column:
+        return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint")).when(
+            text.rlike(_HAS_DIGIT) & text.rlike(NUMBER_PATTERN), _integer_of_number(text))
+
+    # Nearly all cells are a single digit.  The long rule for all others is a function of
+    # its own: beside the fan-out to day rows it would make the code that Spark generates
+    # for a row too long for the JVM to compile.
+    return F.when(c.between("0", "9") & (F.length(c) == 1), (F.ascii(c) - 48).cast("bigint")).when(
+        c.isNotNull(), F.get(F.transform(F.array(c), other_text), F.lit(0)))
 
 
 def count_of_integer(v: Column) -> Column:

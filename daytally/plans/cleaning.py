@@ -130,10 +130,12 @@ def kept_town_lines(feed: DataFrame, year: str = "2020", order_col: str = "line_
 
 
 def _spread(lines: DataFrame, feed: DataFrame, order_col: str) -> DataFrame:
-    """A feed of many files is read by as many tasks and stays where it is; one in few
-    files is spread out before each line becomes one row per day column."""
-    parts = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return lines if len(feed.inputFiles()) >= parts else lines.repartition(parts, order_col)
+    """A feed with files for all cores stays where it is read, as its lines are wide; one in
+    fewer files is spread out before each line becomes one row per day column."""
+    spark = feed.sparkSession
+    if len(feed.inputFiles()) >= spark.sparkContext.defaultParallelism:
+        return lines
+    return lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), order_col)
 
 
 def numbered_lines(feed: DataFrame, order_col: str = "line_no", fill: bool = True) -> DataFrame:

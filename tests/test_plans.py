@@ -44,3 +44,16 @@ def test_delays_do_not_broadcast_facts(spark):
     town = spark.createDataFrame([(1, 1)], "id bigint, department_id bigint")
     delays = trends.department_delay(_facts(spark), national, country, town, department, COUNTRY)
     assert re.search(r"SortMergeJoin \[town_id", _plan(delays))
+
+
+def test_feed_with_files_for_all_cores_is_not_shuffled(spark, scratch):
+    lines = town_feed(spark)
+    for _ in range(spark.sparkContext.defaultParallelism):
+        lines.coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        plan = _plan(cleaning.clean_local_feed(spark.read.parquet(f"{scratch}/feed")))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert "REPARTITION" not in plan
