@@ -37,6 +37,18 @@ def test_new_facts_do_not_broadcast_stored_ones(spark):
     assert new.count() == 0
 
 
+def test_retries_do_not_broadcast_facts(spark):
+    rejected = spark.createDataFrame(
+        [(1, 1, 1, "bad_date", "Norte", "Lago", None), (2, 1, 1, "failed_batch", "Norte", "Lago", 3)],
+        "reject_id bigint, batch_id bigint, attempt int, reason string, department string, town string, day int",
+    ).selectExpr("* except (day)", "date_add(DATE'2020-03-11', day) AS date")
+    department = spark.createDataFrame([(1, "Norte")], "id bigint, name string")
+    town = spark.createDataFrame([(1, "Lago", 1)], "id bigint, name string, department_id bigint")
+    statuses = loading.replay_statuses(rejected, department, town, _facts(spark))
+    assert _fact_joins(statuses) == {"SortMergeJoin"}
+    assert {(r.reject_id, r.status) for r in statuses.collect()} == {(1, "quarantined"), (2, "already_loaded")}
+
+
 def test_delays_do_not_broadcast_facts(spark):
     national = spark.createDataFrame([(9, 1)], "number bigint, country_id bigint").selectExpr("DATE'2020-03-14' AS date", "*")
     country = spark.createDataFrame([(1, COUNTRY)], "id bigint, name string")
