@@ -58,6 +58,25 @@ def test_delays_do_not_broadcast_facts(spark):
     assert re.search(r"SortMergeJoin \[town_id", _plan(delays))
 
 
+@pytest.mark.parametrize("job", ["batch"])
+def test_changes_do_not_broadcast_facts(spark, scratch, monkeypatch, job):
+    module, purpose = (loads, "tried-rows") if job == "batch" else (corrections, "changed-facts")
+    stored = {}
+
+    def recorded(session, df, name, store=module.persist_table):
+        stored[name] = _fact_joins(df)
+        return store(session, df, name)
+
+    monkeypatch.setattr(module, "persist_table", recorded)
+    empty_warehouse(spark, f"{scratch}/tables")
+    warehouse = loads.open_tables(spark, f"{scratch}/warehouse", f"{scratch}/tables")
+    if job == "batch":
+        loads.load_feeds(town_feed(spark), country_feed(spark), warehouse, loads.LoadSettings(COUNTRY, 2020, 2, "batch"))
+    else:
+        corrections.refresh_towns(town_feed(spark), warehouse)
+    assert stored[purpose] == {"SortMergeJoin"}
+
+
 def test_feed_with_files_for_all_cores_is_not_shuffled(spark, scratch):
     lines = town_feed(spark)
     for _ in range(spark.sparkContext.defaultParallelism):
