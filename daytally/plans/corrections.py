@@ -12,7 +12,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.operators.keys import next_ids
+from daytally.operators.keys import many_rows, next_ids
 from daytally.plans.cleaning import clean_national_all_countries, day_headers, line_days, numbered_lines
 from daytally.sources.tables import ensure_checkpoint_dir, persist_table
 from daytally.sources.warehouse import Warehouse
@@ -52,10 +52,10 @@ def refresh_towns(town_feed: DataFrame, warehouse: Warehouse, year: int = 2020)
     counts = line_days(town_feed, places, once, fill=False).where("count is not null").select("town_id", "date", "count").unionByName(
         line_days(town_feed, places, again, fill=False).where("count is not null").groupBy("town_id", "date").agg(first))
     stored = change.table("local_daily")
-    changed = persist_table(spark, stored.join(counts.withColumnRenamed("count", "corrected"), ["town_id", "date"]).where(
+    changed = persist_table(spark, many_rows(stored).join(counts.withColumnRenamed("count", "corrected"), ["town_id", "date"]).where(
         "number <> corrected").groupBy("town_id", "date", "corrected").agg(F.count("*").alias("changed")), "changed-facts")
 
-    change.update("local_daily", ["town_id", "date"], changed.drop("changed"), {"number": F.col("corrected")})
+    change.update("local_daily", ["town_id", "date"], many_rows(changed.drop("changed")), {"number": F.col("corrected")})
     populations = matched.where("population_after <> population_before").select(F.col("town_id").alias("id"), "population_after")
     change.update("town", ["id"], populations, {"population": F.col("population_after")})
     before, after = stored, change.table("local_daily")

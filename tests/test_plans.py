@@ -58,7 +58,7 @@ def test_delays_do_not_broadcast_facts(spark):
     assert re.search(r"SortMergeJoin \[town_id", _plan(delays))
 
 
-@pytest.mark.parametrize("job", ["batch"])
+@pytest.mark.parametrize("job", ["batch", "refresh"])
 def test_changes_do_not_broadcast_facts(spark, scratch, monkeypatch, job):
     module, purpose = (loads, "tried-rows") if job == "batch" else (corrections, "changed-facts")
     stored = {}
