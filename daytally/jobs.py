@@ -37,6 +37,12 @@ def _dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
           for t in ("local_daily", "national_daily", "town", "department")])
 
 
+def _measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dataset.dataset_measures(
+        *[read_table(spark, tables_dir, t)
+          for t in ("local_daily", "national_daily", "town", "department")])
+
+
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dataset's rows without the running total, for jobs that only count them."""
     return dataset.dataset_facts(
@@ -119,7 +125,7 @@ def approx_distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def describe_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """count, mean, std, min, quartiles and max per measure and the date."""
-    return stats.describe(_dataset(spark, tables_dir), dataset.MEASURES, day_columns=["date"])
+    return stats.describe(_measures(spark, tables_dir), dataset.MEASURES, day_columns=["date"])
 
 
 def sample_skewness(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from daytally.operators.running import daily_totals
 from daytally.operators.stats import iqr_filter, range_filter
+from daytally.sources.tables import persist_table
 
 MEASURES = ("local_count", "national_count", "local_cumulative", "national_cumulative",
             "population")
@@ -57,10 +58,22 @@ def analysis_dataset(local_daily: DataFrame, national_daily: DataFrame, town: Da
     facts are planned twice, once for each side; that rescans three fact columns
     instead of shuffling or caching every fact row.
     """
-    facts = dataset_facts(local_daily, national_daily, town, department)
+    return _with_running_total(dataset_facts(local_daily, national_daily, town, department)).select(*DATASET_COLUMNS)
+
+
+def _with_running_total(facts: DataFrame) -> DataFrame:
     running = daily_totals(facts, "date", "local_count", "_day_total", "local_cumulative").drop(
         "_day_total")
-    return facts.join(F.broadcast(running), "date").select(*DATASET_COLUMNS)
+    return facts.join(F.broadcast(running), "date")
+
+
+def dataset_measures(local_daily: DataFrame, national_daily: DataFrame, town: DataFrame,
+                     department: DataFrame) -> DataFrame:
+    """The dataset's date and measures, for statistics that pass over them several times:
+    the facts are joined once and stored without names, which takes a few bytes a row."""
+    facts = dataset_facts(local_daily, national_daily, town, department).select(
+        "date", "local_count", "national_count", "national_cumulative", "population")
+    return _with_running_total(persist_table(local_daily.sparkSession, facts, "measures")).select("date", *MEASURES)
 
 
 def local_running_total(local_daily: DataFrame, national_daily: DataFrame, town: DataFrame,

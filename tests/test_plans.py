@@ -88,3 +88,12 @@ def test_feed_with_files_for_all_cores_is_not_shuffled(spark, scratch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert "REPARTITION" not in plan
+
+
+def test_measures_are_joined_once(spark):
+    national = spark.createDataFrame([(9, 9)], "number bigint, cumulative bigint").selectExpr("DATE'2020-03-14' AS date", "*")
+    department = spark.createDataFrame([(1, "Norte")], "id bigint, name string")
+    town = spark.createDataFrame([(1, "Lago", 50, 1)], "id bigint, name string, population bigint, department_id bigint")
+    rows = dataset.dataset_measures(_facts(spark), national, town, department)
+    assert "town_id" not in _plan(rows)
+    assert [tuple(r)[1:] for r in rows.collect()] == [(5, 9, 5, 9, 50)]
