@@ -150,7 +150,7 @@ def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def boxplot_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts per measure."""
-    return stats.boxplot_stats(_dataset(spark, tables_dir), dataset.MEASURES)
+    return stats.boxplot_stats(_measures(spark, tables_dir), dataset.MEASURES)
 
 
 # ---------------------------------------------------------------- trimmed analyses
