@@ -120,8 +120,9 @@ def forecast_department_deaths(town_feed: DataFrame, year: int = 2020, first_mon
     few deaths to tell.  Both are continued over the month on a logarithmic scale, fading.
     """
     lines, days = kept_town_lines(town_feed, str(year))
-    daily = town_days(lines, [day for day in days if day.date], ["department"]).groupBy("department", "date").agg(
-        F.sum("count").alias("deaths"))
+    # Stored, as five steps below need it and each would read every cell of the feed again.
+    daily = persist_table(town_feed.sparkSession, town_days(lines, [day for day in days if day.date], ["department"]).groupBy(
+        "department", "date").agg(F.sum("count").alias("deaths")), "department-days")
     in_month = F.trunc("date", "month")
     monthly = daily.groupBy("department", in_month.alias("month")).agg(F.sum("deaths").alias("deaths"))
     before = monthly.select("department", F.add_months("month", 1).alias("month"), F.col("deaths").alias("previous"))

@@ -90,6 +90,10 @@ def test_feed_with_files_for_all_cores_is_not_shuffled(spark, scratch):
     assert "REPARTITION" not in plan
 
 
+def test_forecast_reads_the_feed_once(spark):
+    assert "stack" not in _plan(trends.forecast_department_deaths(town_feed(spark)))
+
+
 def test_measures_are_joined_once(spark):
     national = spark.createDataFrame([(9, 9)], "number bigint, cumulative bigint").selectExpr("DATE'2020-03-14' AS date", "*")
     department = spark.createDataFrame([(1, "Norte")], "id bigint, name string")
