@@ -101,3 +101,10 @@ def test_measures_are_joined_once(spark):
     rows = dataset.dataset_measures(_facts(spark), national, town, department)
     assert "town_id" not in _plan(rows)
     assert [tuple(r)[1:] for r in rows.collect()] == [(5, 9, 5, 9, 50)]
+
+
+def test_csv_text_is_parsed_once(spark, scratch):
+    town_feed(spark).drop("line_no").coalesce(1).write.option("header", True).csv(f"{scratch}/csv")
+    feed = read_feed_csv(spark, f"{scratch}/csv")
+    assert "MapInArrow" not in _plan(feed)
+    assert feed.count() == 7
