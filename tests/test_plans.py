@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from daytally.plans import cleaning, corrections, dataset, loading, loads, trends
 from daytally.sources.feeds import read_feed_csv
+from daytally.sources.warehouse import Change
 from fixtures import COUNTRY, country_feed, empty_warehouse, town_feed
 
 FACTS = [("2020-03-14", 5, 1), ("2020-03-15", 7, 1)]
@@ -77,6 +78,25 @@ def test_changes_do_not_broadcast_facts(spark, scratch, monkeypatch, job):
     assert stored[purpose] == {"SortMergeJoin"}
 
 
+def test_loads_do_not_shuffle_new_facts(spark, scratch, monkeypatch):
+    plans = {}
+
+    def recorded(change, name, rows, append=Change.append):
+        plans[name] = _plan(rows)
+        return append(change, name, rows)
+
+    monkeypatch.setattr(Change, "append", recorded)
+    empty_warehouse(spark, f"{scratch}/tables")
+    _facts(spark).where("date = DATE'2020-03-14'").write.mode("append").parquet(f"{scratch}/tables/local_daily.parquet")
+    warehouse = loads.open_tables(spark, f"{scratch}/warehouse", f"{scratch}/tables")
+    settings = loads.LoadSettings(COUNTRY)
+    loads.load_feeds(town_feed(spark), country_feed(spark), warehouse, settings)
+    assert "SortMergeJoin" not in plans["local_daily"] and "Subquery" not in plans["local_daily"]
+    # Three towns on three days; one fact was stored.
+    assert warehouse.table("local_daily").groupBy("date", "town_id").count().count() == 9
+    assert warehouse.table("local_daily").count() == 9
+
+
 def test_feed_with_files_for_all_cores_is_not_shuffled(spark, scratch):
     lines = town_feed(spark)
     for _ in range(spark.sparkContext.defaultParallelism):
