@@ -92,6 +92,19 @@ def test_streamed_cleaning_equals_batch(spark, scratch):
     assert COUNTRY.lower() in got
 
 
+def test_streamed_town_lines_stay_out_of_the_state(spark, scratch):
+    feed = town_feed(spark)
+    landing, ckpt, changes = (os.path.join(scratch, p) for p in ("in", "ckpt", "out"))
+    for ids in ([7, 6, 5, 4], [3, 2], [2, 1], [1]):  # two lines arrive twice
+        feed.where(feed.line_no.isin(ids)).coalesce(1).write.mode("append").parquet(landing)
+    stream = streams.start_town_feed_cleaning(spark, landing, feed.schema, ckpt, changes, max_files_per_trigger=1,
+                                              snapshot_every=2)
+    stream.awaitTermination()
+    assert not stream.lastProgress["stateOperators"]
+    got = sorted(tuple(r) for r in streams.streamed_town_feed(spark, changes).collect())
+    assert got == sorted(tuple(r) for r in cleaning.clean_local_feed(feed).collect())
+
+
 def test_reads_touch_the_last_snapshot_and_later_changes_only(spark, scratch, capsys):
     landing, ckpt, changes = (os.path.join(scratch, p) for p in ("in", "ckpt", "out"))
     want: dict = {}
