@@ -409,7 +409,7 @@ def build_local_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     all_towns = town.select("id", "name", "department_id").unionByName(
         new_towns.select("id", "name", "department_id"))
     # Each line gets its town id before it fans out into one row per day.
-    lines, days = cleaning.kept_town_lines(feed, str(STUDY_YEAR))
+    lines, days = cleaning.kept_town_lines(feed, str(STUDY_YEAR), packed=True)
     ids = persist_table(spark, loading.resolve_town_ids(keys, all_deps, all_towns).select(
         "line_no", "town_id"), "town-ids")
     counts = cleaning.town_days(lines.join(ids, "line_no"), days, ["town_id"]).withColumnRenamed(

@@ -58,7 +58,7 @@ def merge_sources(town_feed: DataFrame, country_feed: DataFrame, country: str,
                   year: int = 2020) -> DataFrame:
     """``(department, town, population, date, local_count, date_reported,
     national_count, national_cumulative)``: one row per cleaned town-day."""
-    lines, days = kept_town_lines(town_feed, str(year))
+    lines, days = kept_town_lines(town_feed, str(year), packed=True)
     national = clean_national_feed(read_national_feed(country_feed), country, year)
     return merge_lines(lines, days, national).select(*MERGED_COLUMNS)
 

@@ -110,8 +110,15 @@ def test_feed_with_files_for_all_cores_is_not_shuffled(spark, scratch):
     assert "REPARTITION" not in plan
 
 
+def test_day_columns_are_packed_before_lines_become_daily_rows(spark):
+    merged = _plan(loading.merge_sources(town_feed(spark), country_feed(spark), COUNTRY))
+    assert "Generate posexplode(_cells" in merged
+    # Packed below the join that drops repeated towns, which then copies no day columns.
+    assert merged.index("LeftAnti") < merged.index("AS _cells")
+
+
 def test_forecast_reads_the_feed_once(spark):
-    assert "stack" not in _plan(trends.forecast_department_deaths(town_feed(spark)))
+    assert not re.search("stack|posexplode", _plan(trends.forecast_department_deaths(town_feed(spark))))
 
 
 def test_measures_are_joined_once(spark):
