@@ -412,7 +412,7 @@ def build_local_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, days = cleaning.kept_town_lines(feed, str(STUDY_YEAR), packed=True)
     ids = persist_table(spark, loading.resolve_town_ids(keys, all_deps, all_towns).select(
         "line_no", "town_id"), "town-ids")
-    counts = cleaning.town_days(lines.join(ids, "line_no"), days, ["town_id"]).withColumnRenamed(
+    counts = cleaning.town_days(cleaning.join_packed(lines, ids), days, ["town_id"]).withColumnRenamed(
         "count", "local_count")
     return loading.build_local_facts(counts, read_table(spark, tables_dir, "local_daily"))
 

@@ -164,16 +164,25 @@ def line_days(feed: DataFrame, lines: DataFrame, days: list[DayHeader], order_co
               fill: bool = True) -> DataFrame:
     """One row per line of ``lines`` (a small table with ``order_col``) and day column:
     the columns of ``lines``, day_header, day_index, date and count.  Only the given day
-    columns are read, and the feed's lines meet the small table where they are."""
+    columns are read."""
     if days:
         cells = lowercase_columns(feed).select(order_col, _packed_cells(days))
-        long = _spread_cells(_spread(cells, feed, order_col).join(lines, order_col), days, lines.columns)
+        long = _spread_cells(join_packed(_spread(cells, feed, order_col), lines, order_col), days, lines.columns)
     else:
         long = unpivot_days(lines, days, lines.columns)
     return with_counts(long, {"count": null_na_tokens(F.col("raw"))},
                        keep=[*lines.columns, "day_header", "day_index", "date"], fill=fill)
 
 
+def join_packed(packed: DataFrame, lines: DataFrame, order_col: str = "line_no") -> DataFrame:
+    """Lines with packed cells, joined with a table of few columns by ``order_col``.
+
+    The planner counts an array as one cell, so it would take hundreds of day columns for a
+    small table and send the whole feed through the driver.  Here both sides are dealt out
+    by line, and each task looks its lines up in its share of ``lines``."""
+    return packed.join(lines.hint("shuffle_hash"), order_col)
+
+
 def town_keys(feed: DataFrame, year: str = "2020", order_col: str = "line_no") -> DataFrame:
     """``(line_no, department, town, population)`` of the lines cleaning keeps."""
     lines, _ = kept_town_lines(feed, year, order_col)

@@ -232,7 +232,7 @@ def with_stored_days(places: DataFrame, local_daily: DataFrame, days: list[DayHe
 def new_local_facts(feed: DataFrame, places: DataFrame, local_daily: DataFrame, days: list[DayHeader]) -> DataFrame:
     """What :func:`build_local_facts` gives for day columns with a date, from the feed itself
     and a small table of its lines, ``places`` (``line_no``, ``town_id``)."""
-    # Stored, so that the planner knows its size and can leave the wide lines where they are.
+    # Stored, so that the day columns are read beside a finished table.
     lines = persist_table(feed.sparkSession, with_stored_days(places, local_daily, days), "stored-days")
     day = f"date_diff(date, DATE'{min(day.date for day in days)}')"
     is_stored = F.expr(f"get(stored, cast({day} div 64 as int)) & shiftleft(1L, pmod({day}, 64)) <> 0")

@@ -117,6 +117,12 @@ def test_day_columns_are_packed_before_lines_become_daily_rows(spark):
     assert merged.index("LeftAnti") < merged.index("AS _cells")
 
 
+def test_packed_day_columns_are_not_broadcast(spark):
+    feed = town_feed(spark)
+    days = cleaning.line_days(feed, cleaning.numbered_lines(feed), cleaning.day_headers(feed.columns))
+    assert set(re.findall(r"(\w+Join) \[line_no[^\n]*(Build\w+)", _plan(days))) == {("ShuffledHashJoin", "BuildRight")}
+
+
 def test_forecast_reads_the_feed_once(spark):
     assert not re.search("stack|posexplode", _plan(trends.forecast_department_deaths(town_feed(spark))))
 
