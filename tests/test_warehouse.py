@@ -9,6 +9,7 @@ import pytest
 from daytally import jobs
 from daytally.operators.batches import accepted_ranks, block_report, failed_runs
 from daytally.plans import loading_sql, loads
+from daytally.sources import warehouse as warehouse_module
 from daytally.sources.tables import WAREHOUSE_TABLES
 from fixtures import COUNTRY, country_feed, empty_warehouse, town_feed
 from oracle_compare import compare
@@ -70,3 +71,13 @@ def test_blocks_from_day_columns_match_rows(spark, lines, size):
     ranks = accepted_ranks(bad, lines, size)
     assert all((ranks[d][0] <= rank <= ranks[d][1]) == (block not in failed) for d, rank, block in rows)
     assert sum(last - first + 1 for first, last in failed_runs(bad, lines)) == 3 * lines
+
+
+def test_files_of_facts_hold_bounded_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "ROWS_PER_FILE", 2)
+    facts = spark.range(5).selectExpr("id AS number")
+    facts.limit(0).write.parquet(f"{scratch}/facts")
+    change = warehouse_module.Warehouse.create(spark, f"{scratch}/warehouse", {"facts": f"{scratch}/facts"}).begin()
+    assert change.append("facts", facts.coalesce(1)) == 5
+    assert len(change.files["facts"]) == 1 + 3
+    assert sorted(row.number for row in change.table("facts").collect()) == [0, 1, 2, 3, 4]
