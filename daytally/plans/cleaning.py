@@ -101,7 +101,8 @@ def day_headers(columns: list[str], year: str = "2020", order_col: str = "line_n
 # ---------------------------------------------------------------- town feed: lines
 
 
-def kept_town_lines(feed: DataFrame, year: str = "2020", order_col: str = "line_no", packed: bool = False):
+def kept_town_lines(feed: DataFrame, year: str = "2020", order_col: str = "line_no", packed: bool = False,
+                    later: DataFrame | None = None):
     """The town lines cleaning keeps, still wide and as text, and their day columns.
 
     Names are NA-nulled; the first line (lowest ``order_col``, which must be
@@ -111,29 +112,44 @@ def kept_town_lines(feed: DataFrame, year: str = "2020", order_col: str = "line_
     bad keys out of the shuffle.
     Returns ``(lines, days)`` where lines has ``order_col, department, town,
     poblacion`` and one text column per kept day.  With ``packed`` the cells are one array
-    as soon as they are read; for callers that need all days.
+    as soon as they are read; for callers that need all days.  ``later`` is what
+    :func:`later_lines` gives for the feed, for callers that have it already.
     """
     f = drop_columns(lowercase_columns(feed), *CODE_COLUMNS)
     days = day_headers(f.columns, year, order_col)
-    lines = f.select(
+    lines = _named_lines(
+        f, order_col, F.col(POPULATION), *([_packed_cells(days)] if packed and days else [h.name for h in days]))
+    firsts = first_lines(lines, order_col) if later is None else lines.join(later, order_col, "left_anti")
+    return _spread(firsts, feed, order_col), days
+
+
+def _named_lines(feed: DataFrame, order_col: str, *others: Column | str) -> DataFrame:
+    """The lines of a feed with lower-case headers whose names are valid, repeated towns included."""
+    return feed.select(
         F.col(order_col), null_na_tokens(F.col(DEPARTMENT)).alias("department"),
-        null_na_tokens(F.col(TOWN)).alias("town"), F.col(POPULATION),
-        *([_packed_cells(days)] if packed and days else [h.name for h in days]),
+        null_na_tokens(F.col(TOWN)).alias("town"), *others,
     ).where(_valid_name(F.col("department")) & _valid_name(F.col("town")))
-    return _spread(first_lines(lines, order_col), feed, order_col), days
+
+
+def later_lines(feed: DataFrame, order_col: str = "line_no") -> DataFrame:
+    """``order_col`` of the lines that repeat an earlier line's town, as a stored table."""
+    return _later_lines(_named_lines(lowercase_columns(feed), order_col), order_col)
 
 
 def first_lines(lines: DataFrame, *order: str) -> DataFrame:
     """The first line of each (department, town) by ``order``, which must tell all lines
     apart.  The wide lines stay where they are."""
+    return lines.join(_later_lines(lines, *order), list(order), "left_anti")
+
+
+def _later_lines(lines: DataFrame, *order: str) -> DataFrame:
     by_town = lines.groupBy("department", "town").agg(
         F.min(F.struct(*order)).alias("_first"), F.count(F.lit(1)).alias("_lines"))
     # Few lines repeat a town.  They are stored, so that the planner knows their size
     # and can broadcast them instead of shuffling the wide lines.
     repeated = by_town.where("_lines > 1").drop("_lines")
-    later = persist_table(lines.sparkSession, lines.join(repeated, ["department", "town"]).where(
+    return persist_table(lines.sparkSession, lines.join(repeated, ["department", "town"]).where(
         F.struct(*order) > F.col("_first")).select(*order), "repeated-towns")
-    return lines.join(later, list(order), "left_anti")
 
 
 def _spread(lines: DataFrame, feed: DataFrame, order_col: str) -> DataFrame:
@@ -149,10 +165,7 @@ def numbered_lines(feed: DataFrame, order_col: str = "line_no", fill: bool = Tru
     """``(line_no, department, town, population, line_rank)`` of the lines cleaning
     keeps, ranked from 1 in file order, as a stored table.  No day cell is read.  A
     population that is no valid count is 0, or null without ``fill``."""
-    keys = lowercase_columns(feed).select(
-        F.col(order_col), null_na_tokens(F.col(DEPARTMENT)).alias("department"),
-        null_na_tokens(F.col(TOWN)).alias("town"), F.col(POPULATION).alias("cell"),
-    ).where(_valid_name(F.col("department")) & _valid_name(F.col("town")))
+    keys = _named_lines(lowercase_columns(feed), order_col, F.col(POPULATION).alias("cell"))
     firsts = keys.groupBy("department", "town").agg(F.min(F.struct(order_col, "cell")).alias("first"))
     ranked = with_positions(firsts.select("department", "town", "first.*"), [order_col], name="line_rank")
     return persist_table(feed.sparkSession, with_counts(

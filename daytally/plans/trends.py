@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 
 from daytally.operators.keys import many_rows
 from daytally.operators.running import running_sum
-from daytally.plans.cleaning import clean_national_feed, kept_town_lines, read_national_feed, town_days
+from daytally.plans.cleaning import (
+    CODE_COLUMNS,
+    IDENTITY_COLUMNS,
+    clean_national_feed,
+    day_headers,
+    kept_town_lines,
+    later_lines,
+    read_national_feed,
+    town_days,
+)
 from daytally.sources.tables import persist_table
 
 MAX_DELAY = 21
@@ -72,6 +81,16 @@ def department_delay(local_daily: DataFrame, national_daily: DataFrame, country:
         names, "department_id").select("department_id", "delay", "department", "pairs", "corr", "best")
 
 
+def _daily_counts(town_feed: DataFrame, headers: set[str], year: int, later: DataFrame) -> DataFrame:
+    """``line_no``, ``date`` and ``count`` of kept lines in some of the day columns.  No other
+    day column is read.  ``later`` has the lines that repeat a town."""
+    wanted = {"line_no", *IDENTITY_COLUMNS, *CODE_COLUMNS, *headers}
+    lines, days = kept_town_lines(
+        town_feed.drop(*[c for c in town_feed.columns if c.lower() not in wanted]), str(year), packed=True,
+        later=later)
+    return town_days(lines, days, ["line_no"]).select("line_no", "date", "count")
+
+
 def compare_sources(town_feed: DataFrame, country_feed: DataFrame, country: str, year: int = 2020) -> DataFrame:
     """``(date, local_count, national_count, gap, local_cumulative, national_cumulative,
     national_running, cumulative_error)`` per date that either source has.
@@ -80,12 +99,15 @@ def compare_sources(town_feed: DataFrame, country_feed: DataFrame, country: str,
     how far the reported national total exceeds the sum of its daily figures.  Both are
     null on dates where a side is missing.  If two day columns name one date, each line
     counts with the larger of its two cells."""
-    lines, days = kept_town_lines(town_feed, str(year))
-    named = Counter(day.date for day in days if day.date)
-    once, again = ([day for day in days if day.date and (named[day.date] > 1) == repeated] for repeated in (False, True))
-    larger = town_days(lines, again, ["line_no"]).groupBy("line_no", "date").agg(F.max("count").alias("count"))
-    local = town_days(lines, once, ["line_no"]).select("date", "count").unionByName(larger.select("date", "count")).groupBy(
-        "date").agg(F.sum("count").alias("local_count"))
+    days = [day for day in day_headers(town_feed.columns, str(year)) if day.date]
+    named = Counter(day.date for day in days)
+    once, again = ({day.name for day in days if (named[day.date] > 1) == repeated} for repeated in (False, True))
+    later = later_lines(town_feed)
+    counts = _daily_counts(town_feed, once, year, later).select("date", "count")
+    if again:
+        larger = _daily_counts(town_feed, again, year, later).groupBy("line_no", "date").agg(F.max("count").alias("count"))
+        counts = counts.unionByName(larger.select("date", "count"))
+    local = counts.groupBy("date").agg(F.sum("count").alias("local_count"))
     national = clean_national_feed(read_national_feed(country_feed), country, year).select(
         F.col("date_reported").alias("date"), F.col("new_deaths").alias("national_count"),
         F.col("cumulative_deaths").alias("national_cumulative"))

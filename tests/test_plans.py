@@ -117,6 +117,11 @@ def test_day_columns_are_packed_before_lines_become_daily_rows(spark):
     assert merged.index("LeftAnti") < merged.index("AS _cells")
 
 
+def test_compared_sources_pack_day_columns_first(spark):
+    compared = _plan(trends.compare_sources(town_feed(spark), country_feed(spark), COUNTRY))
+    assert compared.index("LeftAnti") < compared.index("AS _cells")
+
+
 def test_packed_day_columns_are_not_broadcast(spark):
     feed = town_feed(spark)
     days = cleaning.line_days(feed, cleaning.numbered_lines(feed), cleaning.day_headers(feed.columns))
