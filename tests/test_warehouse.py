@@ -40,7 +40,7 @@ def test_a_stopped_load_changes_nothing_and_can_run_again(spark, scratch, monkey
         raise ConnectionError("stopped after the places")
 
     with monkeypatch.context() as patched:
-        patched.setattr(loads, "build_local_facts", stop)
+        patched.setattr(loads, "new_local_facts", stop)
         with pytest.raises(ConnectionError):
             loads.load_feeds(*feeds, warehouse, settings)
     assert warehouse.latest() == 0 and _rows(warehouse) == before
